@@ -36,8 +36,8 @@ def json_object(value: Column | str) -> Column:
     """The value as a variant object, or null unless it is exactly one standard JSON object."""
     v = _col(value)
     wrapped = F.try_parse_json(F.concat(F.lit("["), v, F.lit("]")))
-    first = F.try_variant_get(wrapped, "$[0]")
-    one_element = F.try_variant_get(wrapped, "$[1]").isNull()
+    first = F.try_variant_get(wrapped, "$[0]", "variant")
+    one_element = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
     is_object = F.schema_of_variant(first).startswith("OBJECT")
     no_tail = F.when(
         F.instr(v, "]") > 0,
@@ -48,7 +48,7 @@ def json_object(value: Column | str) -> Column:
 
 def json_type(obj: Column, field: str) -> Column:
     """Variant type name of a top-level field (``STRING``, ``BIGINT``, ``DECIMAL(p,s)``...)."""
-    return F.schema_of_variant(F.try_variant_get(obj, f"$.{field}"))
+    return F.schema_of_variant(F.try_variant_get(obj, f"$.{field}", "variant"))
 
 
 def json_string(obj: Column, field: str) -> Column:

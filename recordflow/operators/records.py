@@ -40,14 +40,16 @@ def flat_map_values(
     )
 
 
-def peek(df: DataFrame, name: str = "peek") -> tuple[DataFrame, Observation]:
-    """Pass records through unchanged while counting them as a metric of the running job.
+def peek(df: DataFrame, name: str = "peek", *metrics: Column) -> tuple[DataFrame, Observation]:
+    """Pass records through unchanged while measuring them as metrics of the running job.
 
-    Returns the DataFrame to keep using and the :class:`Observation` whose
-    ``get`` holds ``{"records": n}`` once an action over it has finished.
+    ``metrics`` are aggregate expressions; by default the record count as
+    ``records``. Returns the DataFrame to keep using and the
+    :class:`Observation` whose ``get`` holds the metrics once an action over
+    it has finished.
     """
     obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("records")), obs
+    return df.observe(obs, *(metrics or (F.count(F.lit(1)).alias("records"),))), obs
 
 
 def filter_contains(df: DataFrame, needle: str = ",", value: str = "value") -> DataFrame:

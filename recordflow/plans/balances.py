@@ -14,7 +14,7 @@ consumer does; the quarantined job writes invalid records aside and goes on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.jsonfields import (
@@ -68,11 +68,18 @@ def strict_movements(records: DataFrame) -> DataFrame:
     return checked.drop("valid")
 
 
+def last_arrived(field: str = "time", order: str = "seq") -> Column:
+    """Aggregate: ``field`` of the record with the largest ``order``; among records
+    sharing that order, the greatest ``field``, so the result never depends on
+    how rows were shuffled."""
+    return F.max(F.struct(F.col(order), F.col(field))).getField(field)
+
+
 def balances(movements: DataFrame) -> DataFrame:
     """``name, amount, time``: 64-bit sum and last-arrived time text per name."""
     return movements.groupBy("name").agg(
         F.sum("amount").cast("bigint").alias("amount"),
-        F.max_by("time", "seq").alias("time"),
+        last_arrived("time").alias("time"),
     )
 
 

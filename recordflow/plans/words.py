@@ -29,18 +29,26 @@ def line_tokens(records: DataFrame) -> DataFrame:
 
 
 def token_positions(records: DataFrame) -> DataFrame:
-    """``seq, pos, word``: one row per token of each non-null record, ``pos`` 0-based."""
-    lines = filter_not_null(distinct_records(records, "value"))
-    split = lines.select("seq", tokens(lowercase("value")).alias("value"))
+    """``seq, pos, word``: one row per token of each distinct non-null record, ``pos`` 0-based."""
+    return line_token_positions(distinct_records(records, "value"))
+
+
+def line_token_positions(lines: DataFrame) -> DataFrame:
+    """``seq, pos, word`` for lines taken as given (one row per line, no de-duplication)."""
+    split = filter_not_null(lines).select("seq", tokens(lowercase("value")).alias("value"))
     return flat_map_values(split, F.col("value"), value="word", position="pos").select(
         "seq", "pos", "word"
     )
 
 
 def count_words(records: DataFrame) -> DataFrame:
-    """``word, n``: occurrences of each word over all non-null records."""
-    lines = filter_not_null(distinct_records(records, "value"))
-    words = lines.select(F.explode(tokens(lowercase("value"))).alias("word"))
+    """``word, n``: occurrences of each word over all distinct non-null records."""
+    return count_line_words(distinct_records(records, "value"))
+
+
+def count_line_words(lines: DataFrame) -> DataFrame:
+    """``word, n`` over lines taken as given (one row per line, no de-duplication)."""
+    words = filter_not_null(lines).select(F.explode(tokens(lowercase("value"))).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
