@@ -69,7 +69,8 @@ def fold_by_key(
         for text in pdf["_state"]:
             state = combine(state, json.loads(text))
         final = combine(dict(initial), state)
-        return pd.DataFrame({key: [pdf[key].iloc[0]], out: [json.dumps(final)]})
+        text = json.dumps(final, separators=(",", ":"), ensure_ascii=False)
+        return pd.DataFrame({key: [pdf[key].iloc[0]], out: [text]})
 
     return partial.groupBy(key).applyInPandas(fold_key, f"`{key}` string, `{out}` string")
 

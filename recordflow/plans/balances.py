@@ -25,6 +25,7 @@ from recordflow.functions.jsonfields import (
     movement_fields,
     movement_json,
 )
+from recordflow.functions.duckdb_fragments import MOVEMENTS_CTE, json_records_cte, local_time_sql
 from recordflow.functions.times import format_millis, parse_local_time
 from recordflow.operators.running import running_aggregate
 from recordflow.sources.topics import distinct_records
@@ -176,3 +177,124 @@ def merge_balances(snapshot: DataFrame, movements: DataFrame) -> DataFrame:
         (F.coalesce(F.col("amount"), F.lit(0)) + F.coalesce(F.col("_add"), F.lit(0))).cast("bigint").alias("amount"),
         F.when(F.col("_add").isNotNull(), F.col("_time")).otherwise(F.col("time")).alias("time"),
     )
+
+
+# Reference queries in DuckDB SQL over the raw ``movements`` and ``balance_log``
+# tables, used by the tests to check the Spark plans above.
+
+MOVEMENTS_TYPED_SQL = f"WITH {MOVEMENTS_CTE} SELECT seq, valid, name, amount, time FROM m"
+
+INVALID_MOVEMENTS_SQL = f"WITH {MOVEMENTS_CTE} SELECT seq, key, value FROM m WHERE NOT valid"
+
+VALID_MOVEMENTS_SQL = f"WITH {MOVEMENTS_CTE} SELECT seq, name, amount, time FROM m WHERE valid"
+
+QUARANTINED_BALANCES_SQL = f"""
+WITH v AS ({VALID_MOVEMENTS_SQL})
+SELECT name, CAST(sum(amount) AS BIGINT) AS amount, arg_max(time, seq) AS time FROM v GROUP BY name
+"""
+
+INT32_BALANCES_SQL = f"""
+WITH v AS ({VALID_MOVEMENTS_SQL}),
+s AS (SELECT name, CAST(sum(amount) AS HUGEINT) AS total, arg_max(time, seq) AS time FROM v GROUP BY name)
+SELECT name, CAST(((total + 2147483648) % 4294967296 + 4294967296) % 4294967296 - 2147483648 AS INTEGER) AS amount,
+       time
+FROM s
+"""
+
+NEWEST_TIME_BALANCES_SQL = f"""
+WITH v AS ({VALID_MOVEMENTS_SQL}),
+s AS (SELECT name, CAST(sum(amount) AS BIGINT) AS amount, max({local_time_sql('time')}) AS newest FROM v GROUP BY name)
+SELECT name, amount,
+       strftime(newest, '%Y-%m-%dT%H:%M:%S') || '.' || lpad(CAST(millisecond(newest) % 1000 AS VARCHAR), 3, '0') AS time
+FROM s
+"""
+
+SUM_BY_NAME_SQL = f"SELECT name, amount FROM ({QUARANTINED_BALANCES_SQL})"
+
+LAST_TIME_BY_NAME_SQL = f"SELECT name, time FROM ({QUARANTINED_BALANCES_SQL})"
+
+BALANCE_RECORDS_SQL = f"""
+SELECT name AS key, CAST(json_object('amount', amount, 'time', time) AS VARCHAR) AS value
+FROM ({QUARANTINED_BALANCES_SQL})
+"""
+
+FOLDED_BALANCES_SQL = f"""
+SELECT name, CAST(json_object('amount', amount, 'time', time) AS VARCHAR) AS value
+FROM ({QUARANTINED_BALANCES_SQL})
+"""
+
+PUBLISHED_MOVEMENTS_SQL = f"""
+SELECT seq, CAST(NULL AS VARCHAR) AS key,
+       CAST(json_object('Name', name, 'amount', amount, 'time', time) AS VARCHAR) AS value
+FROM ({VALID_MOVEMENTS_SQL})
+"""
+
+RUNNING_BALANCE_SQL = f"""
+SELECT seq, name,
+       CAST(sum(amount) OVER (PARTITION BY name ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            AS BIGINT) AS amount,
+       time
+FROM ({VALID_MOVEMENTS_SQL})
+"""
+
+LATE_MOVEMENTS_SQL = f"""
+WITH p AS (SELECT seq, name, time, {local_time_sql('time')} AS parsed FROM ({VALID_MOVEMENTS_SQL})),
+w AS (SELECT seq, name, time, parsed,
+             max(parsed) OVER (PARTITION BY name ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+      FROM p WHERE parsed IS NOT NULL)
+SELECT seq, name, time, CAST(epoch_us(prev) - epoch_us(parsed) AS BIGINT) AS behind_us FROM w WHERE prev > parsed
+"""
+
+BALANCE_CHANGELOG_SQL = f"""
+WITH v AS ({VALID_MOVEMENTS_SQL}),
+r AS (SELECT DISTINCT seq FROM movements),
+b AS (SELECT min(seq) AS lo, max(seq) AS hi FROM r),
+p AS (SELECT CAST((3 * (CAST(seq AS HUGEINT) - lo)) // (hi - lo + 1) AS INTEGER) AS batch_id, seq, name, amount, time
+      FROM v, b),
+g AS (SELECT batch_id, name, sum(amount) AS s, arg_max(time, seq) AS t, max(seq) AS last_seq
+      FROM p GROUP BY batch_id, name)
+SELECT batch_id, name, CAST(sum(s) OVER (PARTITION BY name ORDER BY batch_id) AS BIGINT) AS amount, t AS time
+FROM g
+"""
+
+EXACTLY_ONCE_BALANCES_SQL = f"""
+SELECT name, max_by(amount, batch_id) AS amount, CAST(count(*) AS BIGINT) AS updates
+FROM ({BALANCE_CHANGELOG_SQL}) GROUP BY name
+"""
+
+INGESTED_MOVEMENTS_SQL = VALID_MOVEMENTS_SQL
+
+MOVEMENT_PEEK_COUNT_SQL = f"""
+WITH {MOVEMENTS_CTE}
+SELECT CAST(count(*) AS BIGINT) AS records, CAST(count(*) FILTER (WHERE valid) AS BIGINT) AS valid FROM m
+"""
+
+BALANCE_VALUES_SQL = f"""
+WITH {json_records_cte('balance_log', with_name=False)}
+SELECT seq, key, valid, amount, time FROM m WHERE value IS NOT NULL
+"""
+
+BALANCE_SNAPSHOT_SQL = """
+WITH r AS (SELECT DISTINCT seq, key, value FROM balance_log WHERE key IS NOT NULL),
+o AS (SELECT key, value, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn FROM r),
+l AS (SELECT key, value FROM o WHERE rn = 1 AND value IS NOT NULL),
+j AS (SELECT key, CASE WHEN json_valid(value) THEN value END AS js FROM l),
+d AS (SELECT key, CASE WHEN json_type(js) = 'OBJECT'
+                        AND len(json_keys(js)) = len(list_distinct(json_keys(js))) THEN js END AS jv FROM j),
+t AS (SELECT key, jv, json_type(jv, '$."amount"') AS ta, json_type(jv, '$."time"') AS tt FROM d),
+ok AS (SELECT key, jv, COALESCE(ta IN ('BIGINT', 'UBIGINT') AND tt = 'VARCHAR'
+                               AND TRY_CAST(json_extract(jv, '$."amount"') AS BIGINT) IS NOT NULL, false) AS good
+       FROM t)
+SELECT key AS name,
+       CASE WHEN good THEN TRY_CAST(json_extract(jv, '$."amount"') AS BIGINT) END AS amount,
+       CASE WHEN good THEN json_extract_string(jv, '$."time"') END AS time
+FROM ok
+"""
+
+MERGED_BALANCES_SQL = f"""
+WITH s AS ({BALANCE_SNAPSHOT_SQL}), n AS ({QUARANTINED_BALANCES_SQL})
+SELECT COALESCE(s.name, n.name) AS name,
+       CAST(COALESCE(s.amount, 0) + COALESCE(n.amount, 0) AS BIGINT) AS amount,
+       CASE WHEN n.name IS NOT NULL THEN n.time ELSE s.time END AS time
+FROM s FULL OUTER JOIN n ON s.name = n.name
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions.duckdb_fragments import lower_sql
 from recordflow.functions.jsonfields import drop_field, movement_fields
 from recordflow.functions.text import ALLOWED_COLORS, after_first, before_first, lowercase
 from recordflow.operators import aggregates, records as rec
@@ -328,3 +329,43 @@ def movement_peek_count(spark: SparkSession, root: str) -> DataFrame:
 def read_records(spark: SparkSession, root: str, topic: str = "movements") -> DataFrame:
     """One raw topic as records, one per seq; ordering by seq gives arrival order."""
     return distinct_records(_topic(spark, root, topic), "ts", "key", "value")
+
+
+# Reference queries in DuckDB SQL over the raw topic tables for the record
+# operators above, used by the tests to check their Spark plans.
+
+VOTES_WITH_COMMA_SQL = "SELECT DISTINCT seq, key, value FROM vote_lines WHERE strpos(value, ',') > 0"
+
+VOTES_WITHOUT_KEY_SQL = "SELECT DISTINCT seq, key, value FROM vote_lines WHERE key IS NULL"
+
+VOTES_NOT_NULL_SQL = "SELECT DISTINCT seq, key, value FROM vote_lines WHERE value IS NOT NULL"
+
+VOTES_WITHOUT_COMMA_SQL = "SELECT DISTINCT seq, key, value FROM vote_lines WHERE strpos(value, ',') = 0"
+
+ALLOWED_FAVORITES_SQL = (
+    "SELECT DISTINCT seq, key, value FROM favorite_log WHERE value IN ('red', 'green', 'blue')"
+)
+
+WRITES_PER_KEY_SQL = """
+SELECT key, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT DISTINCT seq, key, value FROM favorite_log) WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key
+"""
+
+WRITES_PER_VALUE_SQL = """
+SELECT value, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT DISTINCT seq, key, value FROM favorite_log) WHERE value IS NOT NULL GROUP BY value
+"""
+
+LOWERCASE_VOTES_SQL = f"""
+SELECT seq, key, {lower_sql('value')} AS value
+FROM (SELECT DISTINCT seq, key, value FROM vote_lines) WHERE value IS NOT NULL
+"""
+
+VOTES_BY_VOTER_SQL = f"""
+SELECT seq, {lower_sql("split_part(value, ',', 1)")} AS key, value
+FROM ({VOTES_WITH_COMMA_SQL})
+"""
+
+VOTER_PART_SQL = f"SELECT seq, split_part(value, ',', 1) AS part FROM ({VOTES_WITH_COMMA_SQL})"
+
+COLOR_PART_SQL = f"SELECT seq, substr(value, strpos(value, ',') + 1) AS part FROM ({VOTES_WITH_COMMA_SQL})"

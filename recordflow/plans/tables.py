@@ -26,3 +26,17 @@ def latest_table(log: DataFrame, keep_deletes: bool = False) -> DataFrame:
 def value_counts(table: DataFrame, value: str = "value") -> DataFrame:
     """``value, n``: how many keys of a table hold each value."""
     return table.groupBy(value).agg(F.count(F.lit(1)).alias("n"))
+
+
+# Reference queries in DuckDB SQL over the raw ``favorite_log`` table, used by
+# the tests to check the Spark plans above.
+
+LATEST_TABLE_CHANGELOG_SQL = """
+WITH r AS (SELECT DISTINCT seq, key, value FROM favorite_log WHERE key IS NOT NULL),
+o AS (SELECT key, value, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn FROM r)
+SELECT key, value FROM o WHERE rn = 1
+"""
+
+LATEST_TABLE_SQL = f"SELECT key, value FROM ({LATEST_TABLE_CHANGELOG_SQL}) WHERE value IS NOT NULL"
+
+FAVORITE_COLOR_COUNTS_SQL = f"SELECT value, CAST(count(*) AS BIGINT) AS n FROM ({LATEST_TABLE_SQL}) GROUP BY value"

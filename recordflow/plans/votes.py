@@ -18,6 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.functions.duckdb_fragments import VOTES_CTE
 from recordflow.functions.text import ALLOWED_COLORS, after_first, before_first, lowercase
 from recordflow.operators.running import running_aggregate
 from recordflow.sources.sinks import count_records
@@ -104,3 +105,57 @@ def per_record_changelog_window(votes: DataFrame) -> DataFrame:
     """The same running count as one window per color; for small inputs and checks."""
     w = Window.partitionBy("color").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     return votes.select("seq", "color", F.count(F.lit(1)).over(w).alias("n"))
+
+
+# Reference queries in DuckDB SQL over the raw ``vote_lines`` table, used by
+# the tests to check the Spark plans above.
+
+COLOR_VOTES_SQL = f"WITH {VOTES_CTE} SELECT seq, voter, color FROM v WHERE valid"
+
+COLOR_COUNT_SQL = f"WITH {VOTES_CTE} SELECT color, CAST(count(*) AS BIGINT) AS n FROM v WHERE valid GROUP BY color"
+
+WRITE_COUNTS_SQL = f"""
+WITH {VOTES_CTE}, totals AS (SELECT color, count(*) AS n FROM v WHERE valid GROUP BY color)
+SELECT color AS key, from_hex(lpad(hex(CAST(n AS BIGINT)), 16, '0')) AS value FROM totals
+"""
+
+VOTE_REJECTS_SQL = f"WITH {VOTES_CTE} SELECT seq, key, value FROM v WHERE NOT valid"
+
+VOTES_PER_VOTER_SQL = f"WITH {VOTES_CTE} SELECT voter, CAST(count(*) AS BIGINT) AS n FROM v WHERE valid GROUP BY voter"
+
+LATEST_VOTE_PER_VOTER_SQL = f"""
+WITH {VOTES_CTE}, o AS (
+  SELECT voter, color, row_number() OVER (PARTITION BY voter ORDER BY seq DESC) AS rn FROM v WHERE valid)
+SELECT voter, color FROM o WHERE rn = 1
+"""
+
+CURRENT_FAVORITE_COUNT_SQL = f"""
+WITH lv AS ({LATEST_VOTE_PER_VOTER_SQL})
+SELECT color, CAST(count(*) AS BIGINT) AS n FROM lv GROUP BY color
+"""
+
+CURRENT_FAVORITE_COUNT_STREAM_SQL = f"""
+WITH {VOTES_CTE},
+colors AS (SELECT DISTINCT color FROM v WHERE valid),
+o AS (SELECT voter, color, row_number() OVER (PARTITION BY voter ORDER BY seq DESC) AS rn FROM v WHERE valid),
+cur AS (SELECT color, count(*) AS n FROM o WHERE rn = 1 GROUP BY color)
+SELECT colors.color, CAST(COALESCE(cur.n, 0) AS BIGINT) AS n FROM colors LEFT JOIN cur USING (color)
+"""
+
+PER_RECORD_CHANGELOG_SQL = f"""
+WITH {VOTES_CTE}
+SELECT seq, color, CAST(row_number() OVER (PARTITION BY color ORDER BY seq) AS BIGINT) AS n FROM v WHERE valid
+"""
+
+TABLE_CHANGELOG_SQL = f"""
+WITH {VOTES_CTE},
+b AS (SELECT min(seq) AS lo, max(seq) AS hi FROM r),
+g AS (SELECT CAST((3 * (CAST(seq AS HUGEINT) - lo)) // (hi - lo + 1) AS INTEGER) AS batch_id, color, count(*) AS c
+      FROM v, b WHERE valid GROUP BY ALL)
+SELECT batch_id, color, CAST(sum(c) OVER (PARTITION BY color ORDER BY batch_id) AS BIGINT) AS n FROM g
+"""
+
+COLOR_FAN_OUT_SQL = f"""
+WITH {VOTES_CTE}, totals AS (SELECT color, CAST(count(*) AS BIGINT) AS n FROM v WHERE valid GROUP BY color)
+SELECT 'records' AS sink, color, n FROM totals UNION ALL SELECT 'counts' AS sink, color, n FROM totals
+"""

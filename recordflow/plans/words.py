@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions.duckdb_fragments import lower_sql, tokens_sql
 from recordflow.functions.text import lowercase, tokens
 from recordflow.operators.records import filter_not_null, flat_map_values
 from recordflow.sources.sinks import count_records, save_table
@@ -73,3 +74,46 @@ def run_word_count(records: DataFrame, out_dir: str) -> DataFrame:
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """The ``text_lines`` topic under ``root``."""
     return read_topic(spark, root, "text_lines")
+
+
+# Reference queries in DuckDB SQL over the raw ``text_lines`` table, used by
+# the tests to check the Spark plans above.
+
+_LINES = "SELECT DISTINCT seq, value FROM text_lines"
+
+WORD_COUNT_SQL = f"""
+WITH r AS ({_LINES}),
+t AS (SELECT unnest({tokens_sql(lower_sql('value'))}) AS word FROM r WHERE value IS NOT NULL)
+SELECT word, CAST(count(*) AS BIGINT) AS n FROM t GROUP BY word
+"""
+
+WORD_COUNT_OUTPUT_RECORDS_SQL = f"""
+WITH c AS ({WORD_COUNT_SQL})
+SELECT word AS key, from_hex(lpad(hex(n), 16, '0')) AS value FROM c
+"""
+
+TOKEN_POSITIONS_SQL = f"""
+WITH r AS ({_LINES}),
+a AS (SELECT seq, {tokens_sql(lower_sql('value'))} AS toks FROM r WHERE value IS NOT NULL)
+SELECT seq, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS word FROM a
+"""
+
+TOKENIZE_SQL = f"""
+WITH r AS ({_LINES})
+SELECT seq, {tokens_sql(lower_sql('value'))} AS tokens FROM r WHERE value IS NOT NULL
+"""
+
+LOWERCASE_SQL = f"""
+WITH r AS ({_LINES})
+SELECT seq, {lower_sql('value')} AS value FROM r
+"""
+
+WORD_COUNT_CHANGELOG_SQL = f"""
+WITH r AS ({_LINES}),
+b AS (SELECT min(seq) AS lo, max(seq) AS hi FROM r),
+t AS (SELECT CAST((3 * (CAST(seq AS HUGEINT) - lo)) // (hi - lo + 1) AS INTEGER) AS batch_id,
+             unnest({tokens_sql(lower_sql('value'))}) AS word
+      FROM r, b WHERE value IS NOT NULL),
+g AS (SELECT batch_id, word, count(*) AS c FROM t GROUP BY batch_id, word)
+SELECT batch_id, word, CAST(sum(c) OVER (PARTITION BY word ORDER BY batch_id) AS BIGINT) AS n FROM g
+"""

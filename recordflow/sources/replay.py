@@ -19,10 +19,15 @@ from recordflow.sources.topics import RECORD_SCHEMA
 
 
 def part_of(order: str, lo: int, hi: int, parts: int):
-    """Part number ``floor(parts * (order - lo) / (hi - lo + 1))`` of each record."""
-    return F.floor(
-        F.lit(parts) * (F.col(order) - F.lit(lo)) / F.lit(hi - lo + 1)
-    ).cast("int")
+    """Part number ``floor(parts * (order - lo) / (hi - lo + 1))`` of each record.
+
+    Computed in exact decimal arithmetic: order values are large 64-bit
+    numbers, and a floating-point division would misplace records next to a
+    part boundary.
+    """
+    return F.expr(
+        f"CAST(({parts} * (CAST(`{order}` AS DECIMAL(38,0)) - {lo})) div {hi - lo + 1} AS INT)"
+    )
 
 
 class Replay:

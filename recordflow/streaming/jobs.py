@@ -79,7 +79,10 @@ def _favorite_moves(key, chunks, state):
     """Per voter: move them from their previous current color to their latest one.
 
     Emits ``(old, -1)`` and ``(new, +1)`` when the latest vote of the batch
-    changes the voter's current color; state holds the color and its ``seq``.
+    changes the voter's current color, and ``(color, 0)`` for the other colors
+    the voter named in the batch, so that every voted color gets a total even
+    when its votes were overtaken within one micro-batch. State holds the
+    current color and its ``seq``.
     """
     batch = pd.concat(list(chunks), ignore_index=True)
     last = batch.loc[batch["seq"].idxmax()]
@@ -87,12 +90,15 @@ def _favorite_moves(key, chunks, state):
     if old_seq is not None and int(last["seq"]) <= old_seq:
         return
     state.update((last["color"], int(last["seq"])))
-    if old_color == last["color"]:
-        return
-    moves = [(last["color"], 1)]
-    if old_color is not None:
-        moves.insert(0, (old_color, -1))
-    yield pd.DataFrame(moves, columns=["color", "delta"])
+    moves = []
+    if old_color != last["color"]:
+        moves.append((last["color"], 1))
+        if old_color is not None:
+            moves.append((old_color, -1))
+    touched = {color for color, _ in moves}
+    moves.extend((color, 0) for color in sorted(set(batch["color"])) if color not in touched)
+    if moves:
+        yield pd.DataFrame(moves, columns=["color", "delta"])
 
 
 def current_favorite_updates(records: DataFrame) -> DataFrame:
@@ -282,11 +288,23 @@ def run_exactly_once_balance(run: StreamRun, parts: int = 3, fail_batch: int = 1
     return read_batches(run.spark, out)
 
 
-def read_state_table(spark: SparkSession, checkpoint: str, operator_id: int) -> DataFrame:
+def aggregate_operator_id(spark: SparkSession, checkpoint: str) -> int:
+    """Operator id of the streaming aggregate's state in a checkpoint, from its state metadata."""
+    meta = spark.read.format("state-metadata").load(checkpoint)
+    row = meta.filter(F.col("operatorName") == "stateStoreSave").select("operatorId").first()
+    if row is None:
+        raise ValueError(f"no aggregate state in checkpoint {checkpoint}")
+    return int(row[0])
+
+
+def read_state_table(spark: SparkSession, checkpoint: str, operator_id: int | None = None) -> DataFrame:
     """Read the state kept by a stateful operator of a streaming query, as a table.
 
     Works on the checkpoint alone, while the query runs or after it stopped.
+    Without ``operator_id`` the aggregate's state is read.
     """
+    if operator_id is None:
+        operator_id = aggregate_operator_id(spark, checkpoint)
     return spark.read.format("statestore").option("operatorId", operator_id).load(checkpoint)
 
 
@@ -300,11 +318,12 @@ def run_word_count_stream(
 def materialized_counts(run: StreamRun, parts: int = 3, name: str = "word_count") -> DataFrame:
     """Run the streaming word count, then read its named count state from the checkpoint.
 
-    The count state belongs to the query's second stateful operator (after
-    the copy filter); the read is a separate batch job over the checkpoint.
+    The count state is the query's aggregate state, found through the
+    checkpoint's state metadata; the read is a separate batch job over the
+    checkpoint.
     """
     run_word_count_stream(run, parts=parts, name=name)
-    state = read_state_table(run.spark, run.path(f"checkpoints/{name}"), 1)
+    state = read_state_table(run.spark, run.path(f"checkpoints/{name}"))
     value_field = state.schema["value"].dataType.fieldNames()[0]
     return state.select(
         F.col("key.word").alias("word"), F.col(f"value.{value_field}").cast("bigint").alias("n")

@@ -176,3 +176,15 @@ def read_records(spark: SparkSession, root: str, topic: str = "movements") -> Da
     once midway, as delivered to a sink."""
     run = _run(spark, root, topic, f"read_{topic}")
     return run_append_copy(run, f"read_{topic}", ["seq", "ts", "key", "value"])
+
+
+# Reference queries in DuckDB SQL over the raw topic tables for the record
+# sinks above, used by the tests to check what they land.
+
+READ_MOVEMENTS_SQL = "SELECT DISTINCT seq, ts, key, value FROM movements"
+
+WRITTEN_FAVORITES_SQL = "SELECT DISTINCT seq, key, value FROM favorite_log"
+
+LANDED_RECORDS_SQL = " UNION ALL ".join(
+    f"SELECT DISTINCT '{topic}' AS topic, seq, ts, key, value FROM {topic}" for topic in TOPICS
+)
