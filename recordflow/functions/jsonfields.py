@@ -21,7 +21,9 @@ second parse only runs for the rare values holding a ``]``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INT32_MIN = -(2**31)
@@ -152,3 +154,63 @@ def drop_field(value: Column | str, field: str) -> Column:
     """
     fields = F.from_json(_col(value), "map<string,variant>")
     return F.to_json(F.map_filter(fields, lambda k, _: k != F.lit(field)))
+
+
+# Field readers of the two record shapes, in output order.
+MOVEMENT_READERS: dict[str, Callable[[Column, str], Column]] = {
+    "name": lambda obj, _: json_string(obj, "Name"),
+    "amount": json_int32,
+    "time": json_string,
+}
+BALANCE_READERS: dict[str, Callable[[Column, str], Column]] = {"amount": json_int32, "time": json_string}
+BALANCE_STATE_READERS: dict[str, Callable[[Column, str], Column]] = {
+    "amount": json_integer,
+    "time": json_string,
+}
+
+
+def with_json_fields(
+    df: DataFrame,
+    readers: dict[str, Callable[[Column, str], Column]],
+    value: str = "value",
+    valid: str | None = "valid",
+) -> DataFrame:
+    """Add one column per reader, holding its field of the JSON object in ``value``,
+    and ``valid``; every field is null unless all of them were read.
+
+    The parse is done in stages that reference the previous stage's columns
+    several times, so the optimizer keeps them as separate projections: the
+    value is parsed once per row and each field read once, instead of
+    repeating the parse inside every field's expression. That keeps the
+    generated code small enough for the JVM to compile.
+    """
+    obj = "_json_obj"
+    staged = df.withColumn(obj, json_object(value))
+    raw = {f: f"_json_{f}" for f in readers}
+    staged = staged.select(
+        *df.columns, *[read(F.col(obj), f).alias(raw[f]) for f, read in readers.items()]
+    )
+    ok = F.lit(True)
+    for f in readers:
+        ok = ok & F.col(raw[f]).isNotNull()
+    ok = F.coalesce(ok, F.lit(False))
+    rest = [c for c in df.columns if c not in readers and c != valid]
+    out = [F.when(ok, F.col(raw[f])).alias(f) for f in readers]
+    if valid:
+        out.insert(0, ok.alias(valid))
+    return staged.select(*rest, *out)
+
+
+def with_movement_fields(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``valid, name, amount, time`` read from movement values (see :func:`movement_fields`)."""
+    return with_json_fields(df, MOVEMENT_READERS, value)
+
+
+def with_balance_fields(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``valid, amount, time`` read from published balance values (see :func:`balance_fields`)."""
+    return with_json_fields(df, BALANCE_READERS, value)
+
+
+def with_balance_state_fields(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``amount, time`` read from balance table values (see :func:`balance_state_fields`)."""
+    return with_json_fields(df, BALANCE_STATE_READERS, value, valid=None)

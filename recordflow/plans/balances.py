@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.jsonfields import (
-    balance_fields,
     balance_json,
-    balance_state_fields,
     drop_field,
-    movement_fields,
     movement_json,
+    with_balance_fields,
+    with_balance_state_fields,
+    with_movement_fields,
 )
 from recordflow.functions.duckdb_fragments import MOVEMENTS_CTE, json_records_cte, local_time_sql
 from recordflow.functions.times import format_millis, parse_local_time
@@ -36,9 +36,7 @@ TYPED_COLUMNS = ["seq", "valid", "name", "amount", "time"]
 def typed_movements(records: DataFrame) -> DataFrame:
     """``seq, valid, name, amount, time``: one row per distinct record, fields null when invalid."""
     recs = distinct_records(records, "value")
-    return recs.select("seq", movement_fields("value").alias("m")).select(
-        "seq", "m.valid", "m.name", "m.amount", "m.time"
-    )
+    return with_movement_fields(recs).select("seq", "valid", "name", "amount", "time")
 
 
 def valid_movements(records: DataFrame) -> DataFrame:
@@ -49,7 +47,7 @@ def valid_movements(records: DataFrame) -> DataFrame:
 def invalid_movements(records: DataFrame) -> DataFrame:
     """``seq, key, value`` of every distinct record that is not a valid movement."""
     recs = distinct_records(records, "key", "value")
-    return recs.filter(~movement_fields("value").getField("valid")).select("seq", "key", "value")
+    return with_movement_fields(recs).filter(~F.col("valid")).select("seq", "key", "value")
 
 
 def strict_movements(records: DataFrame) -> DataFrame:
@@ -116,8 +114,8 @@ def publish_records(movements: DataFrame) -> DataFrame:
 def drop_name(records: DataFrame) -> DataFrame:
     """``seq, key, value``: valid movements re-keyed by Name, Name removed from the JSON."""
     recs = distinct_records(records, "value")
-    m = recs.select("seq", "value", movement_fields("value").alias("m")).filter("m.valid")
-    return m.select("seq", F.col("m.name").alias("key"), drop_field("value", "Name").alias("value"))
+    m = with_movement_fields(recs).filter("valid")
+    return m.select("seq", F.col("name").alias("key"), drop_field("value", "Name").alias("value"))
 
 
 def running_balance(movements: DataFrame, rows_per_block: int = 1 << 20) -> DataFrame:
@@ -149,19 +147,15 @@ def late_movements(movements: DataFrame, rows_per_block: int = 1 << 20) -> DataF
 def extract_balance_values(records: DataFrame) -> DataFrame:
     """``seq, key, valid, amount, time`` for each published balance record that is not a delete."""
     recs = distinct_records(records, "key", "value").filter(F.col("value").isNotNull())
-    return recs.select("seq", "key", balance_fields("value").alias("b")).select(
-        "seq", "key", "b.valid", "b.amount", "b.time"
-    )
+    return with_balance_fields(recs).select("seq", "key", "valid", "amount", "time")
 
 
 def balance_snapshot(balance_log: DataFrame) -> DataFrame:
     """``name, amount, time``: each account's latest published balance; deletes honoured."""
     recs = distinct_records(balance_log, "key", "value").filter(F.col("key").isNotNull())
     latest = recs.groupBy("key").agg(F.max_by("value", "seq").alias("value"))
-    state = latest.filter(F.col("value").isNotNull()).select(
-        F.col("key").alias("name"), balance_state_fields("value").alias("s")
-    )
-    return state.select("name", F.col("s.amount").alias("amount"), F.col("s.time").alias("time"))
+    state = with_balance_state_fields(latest.filter(F.col("value").isNotNull()))
+    return state.select(F.col("key").alias("name"), "amount", "time")
 
 
 def merge_balances(snapshot: DataFrame, movements: DataFrame) -> DataFrame:

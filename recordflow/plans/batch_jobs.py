@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.duckdb_fragments import lower_sql
-from recordflow.functions.jsonfields import drop_field, movement_fields
+from recordflow.functions.jsonfields import drop_field, with_movement_fields
 from recordflow.functions.text import ALLOWED_COLORS, after_first, before_first, lowercase
 from recordflow.operators import aggregates, records as rec
 from recordflow.operators.fold import (
@@ -307,14 +307,14 @@ def movement_peek_count(spark: SparkSession, root: str) -> DataFrame:
     observation on its input, so no second pass over the movements is made.
     """
     recs = distinct_records(_topic(spark, root, "movements"), "value")
-    typed = recs.select("seq", "value", movement_fields("value").alias("m"))
+    typed = with_movement_fields(recs)
     observed, obs = rec.peek(
         typed, "movement_peek",
         F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("m.valid"), F.lit(1))).alias("valid"),
+        F.count(F.when(F.col("valid"), F.lit(1))).alias("valid"),
     )
-    rekeyed = observed.filter("m.valid").select(
-        "seq", F.col("m.name").alias("key"), drop_field("value", "Name").alias("value")
+    rekeyed = observed.filter("valid").select(
+        "seq", F.col("name").alias("key"), drop_field("value", "Name").alias("value")
     )
     rekeyed.write.mode("overwrite").parquet(run_folder(spark, "rekeyed_movements"))
     metrics = obs.get

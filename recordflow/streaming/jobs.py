@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from recordflow.functions.jsonfields import movement_fields
+from recordflow.functions.jsonfields import with_movement_fields
 from recordflow.functions.text import lowercase, tokens
 from recordflow.plans.votes import clean_votes
 from recordflow.sources.replay import Replay, median_distinct
@@ -56,9 +56,7 @@ def color_count_updates(records: DataFrame) -> DataFrame:
 def typed_movement_stream(records: DataFrame) -> DataFrame:
     """``seq, key, value, valid, name, amount, time`` for a stream of raw movements, copies dropped."""
     recs = distinct_stream_records(records, "key", "value")
-    return recs.select("seq", "key", "value", movement_fields("value").alias("m")).select(
-        "seq", "key", "value", "m.valid", "m.name", "m.amount", "m.time"
-    )
+    return with_movement_fields(recs).select("seq", "key", "value", "valid", "name", "amount", "time")
 
 
 def balance_updates(records: DataFrame) -> DataFrame:
