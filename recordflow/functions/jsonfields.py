@@ -178,18 +178,18 @@ def with_json_fields(
     """Add one column per reader, holding its field of the JSON object in ``value``,
     and ``valid``; every field is null unless all of them were read.
 
-    The parse is done in stages that reference the previous stage's columns
-    several times, so the optimizer keeps them as separate projections: the
-    value is parsed once per row and each field read once, instead of
-    repeating the parse inside every field's expression. That keeps the
+    The value is parsed once per row and each field read once. The parse is
+    a projection referenced several times, which the optimizer keeps as its
+    own step; the field reads come out of a one-element ``inline``, so a later
+    filter on ``valid`` or a field stays above them instead of being pushed
+    down with the whole parse copied into its condition. Both keep the
     generated code small enough for the JVM to compile.
     """
     obj = "_json_obj"
     staged = df.withColumn(obj, json_object(value))
     raw = {f: f"_json_{f}" for f in readers}
-    staged = staged.select(
-        *df.columns, *[read(F.col(obj), f).alias(raw[f]) for f, read in readers.items()]
-    )
+    fields = F.struct(*[read(F.col(obj), f).alias(raw[f]) for f, read in readers.items()])
+    staged = staged.select(*df.columns, F.inline(F.array(fields)))
     ok = F.lit(True)
     for f in readers:
         ok = ok & F.col(raw[f]).isNotNull()
