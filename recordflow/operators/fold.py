@@ -2,13 +2,17 @@
 
 The step is arbitrary Python, so it runs in pandas workers. To keep a hot key
 from landing in one task, each key's records are cut into blocks of its order
-column (see :mod:`recordflow.operators.running`); every ``(key, block)`` group
+column (see :mod:`recordflow.operators.running`); every ``(key, block)`` run
 is folded from ``zero`` in order, and the per-block states are then combined
 in block order with ``combine``. This is exact when ``combine`` joins the
 states of two consecutive runs of records the way folding both runs would:
-true of folds made of sums, counts, maxima and last-value updates. The number
-of partial states per key is its number of blocks, so no group grows with the
-data beyond one block.
+true of folds made of sums, counts, maxima and last-value updates.
+
+Both phases shuffle on their keys, sort within each partition and stream the
+sorted rows through ``mapInPandas``: a partition holds many keys, each key's
+rows are contiguous, and the running state is carried from Arrow batch to
+Arrow batch. So no group is ever held in memory whole, and thousands of small
+keys cost one Python call per batch rather than one per key.
 
 States are JSON objects, carried between the phases as text.
 """
@@ -16,7 +20,7 @@ States are JSON objects, carried between the phases as text.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pandas as pd
@@ -28,6 +32,25 @@ from recordflow.operators.running import BLOCK, block_width, with_block
 State = dict[str, Any]
 
 
+def _runs(batches: Iterator[pd.DataFrame], group: Sequence[str], values: Sequence[str]):
+    """Yield ``(group values, [row values...])`` for each run of equal ``group`` columns
+    in sorted batches, rows as tuples of ``values``, carrying runs across batches."""
+    current, rows = None, []
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        keys = list(zip(*[pdf[g].tolist() for g in group]))
+        data = list(zip(*[pdf[v].tolist() for v in values]))
+        for k, row in zip(keys, data):
+            if k != current:
+                if current is not None:
+                    yield current, rows
+                current, rows = k, []
+            rows.append(row)
+    if current is not None:
+        yield current, rows
+
+
 def fold_by_key(
     df: DataFrame,
     key: str,
@@ -45,34 +68,53 @@ def fold_by_key(
     state as JSON text: ``combine(initial, fold(zero, records))``.
 
     ``step(state, record)`` gets a record as a dict of ``fields`` and returns
-    the next state; it must not change its arguments.
+    the next state; it must not change its arguments. Records with a null key
+    belong to no key and are skipped.
     """
     fields = list(fields)
     w = width or block_width(df, order, rows_per_block)
-    blocks = with_block(df.select(key, order, *fields), w, order)
-    schema = f"`{key}` string, {BLOCK} bigint, _state string"
-
-    def fold_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        state = dict(zero)
-        for rec in pdf[fields].to_dict("records"):
-            state = step(state, rec)
-        return pd.DataFrame(
-            {key: [pdf[key].iloc[0]], BLOCK: [int(pdf[BLOCK].iloc[0])], "_state": [json.dumps(state)]}
-        )
-
-    partial = blocks.groupBy(key, BLOCK).applyInPandas(fold_block, schema)
-
-    def fold_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(BLOCK, kind="stable")
-        state = dict(zero)
-        for text in pdf["_state"]:
-            state = combine(state, json.loads(text))
-        final = combine(dict(initial), state)
-        text = json.dumps(final, separators=(",", ":"), ensure_ascii=False)
-        return pd.DataFrame({key: [pdf[key].iloc[0]], out: [text]})
-
-    return partial.groupBy(key).applyInPandas(fold_key, f"`{key}` string, `{out}` string")
+    keyed = df.filter(F.col(key).isNotNull()).select(key, order, *fields)
+    blocks = with_block(keyed, w, order)
+    partitions = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+
+    def fold_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out_rows = []
+        for (k, block), rows in _runs(batches, [key, BLOCK], fields):
+            state = dict(zero)
+            for values in rows:
+                state = step(state, dict(zip(fields, values)))
+            out_rows.append((k, block, json.dumps(state)))
+            if len(out_rows) >= 10000:
+                yield pd.DataFrame(out_rows, columns=[key, BLOCK, "_state"])
+                out_rows = []
+        if out_rows:
+            yield pd.DataFrame(out_rows, columns=[key, BLOCK, "_state"])
+
+    partial = (
+        blocks.repartition(int(partitions), key, BLOCK)
+        .sortWithinPartitions(key, BLOCK, order)
+        .mapInPandas(fold_blocks, f"`{key}` string, {BLOCK} bigint, _state string")
+    )
+
+    def combine_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out_rows = []
+        for (k,), rows in _runs(batches, [key], ["_state"]):
+            state = dict(zero)
+            for (text,) in rows:
+                state = combine(state, json.loads(text))
+            final = combine(dict(initial), state)
+            out_rows.append((k, json.dumps(final, separators=(",", ":"), ensure_ascii=False)))
+            if len(out_rows) >= 10000:
+                yield pd.DataFrame(out_rows, columns=[key, out])
+                out_rows = []
+        if out_rows:
+            yield pd.DataFrame(out_rows, columns=[key, out])
+
+    return (
+        partial.repartition(int(partitions), key)
+        .sortWithinPartitions(key, BLOCK)
+        .mapInPandas(combine_blocks, f"`{key}` string, `{out}` string")
+    )
 
 
 # The balance fold: start from amount 0 at the earliest time, add each

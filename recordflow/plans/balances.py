@@ -123,15 +123,19 @@ def drop_name(records: DataFrame) -> DataFrame:
     return m.select("seq", F.col("name").alias("key"), drop_field("value", "Name").alias("value"))
 
 
-def running_balance(movements: DataFrame, rows_per_block: int = 1 << 20) -> DataFrame:
+def running_balance(
+    movements: DataFrame, rows_per_block: int = 1 << 20, width: int | None = None
+) -> DataFrame:
     """``seq, name, amount, time``: each valid movement with its account's balance after it."""
     return running_aggregate(
         movements.select("seq", "name", "amount", "time"), ["name"], F.col("amount"), "balance",
-        "sum", rows_per_block=rows_per_block,
+        "sum", rows_per_block=rows_per_block, width=width,
     ).select("seq", "name", F.col("balance").alias("amount"), "time")
 
 
-def late_movements(movements: DataFrame, rows_per_block: int = 1 << 20) -> DataFrame:
+def late_movements(
+    movements: DataFrame, rows_per_block: int = 1 << 20, width: int | None = None
+) -> DataFrame:
     """``seq, name, time, behind_us``: movements older than a time seen earlier for their name.
 
     The latest earlier time is a running maximum over the name's earlier
@@ -143,7 +147,7 @@ def late_movements(movements: DataFrame, rows_per_block: int = 1 << 20) -> DataF
     micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', at)")
     with_prev = running_aggregate(
         parsed.withColumn("_us", micros), ["name"], F.col("_us"), "_prev_us", "max",
-        include_current=False, rows_per_block=rows_per_block,
+        include_current=False, rows_per_block=rows_per_block, width=width,
     )
     behind = F.col("_prev_us") - F.col("_us")
     return with_prev.filter(behind > 0).select("seq", "name", "time", behind.cast("bigint").alias("behind_us"))

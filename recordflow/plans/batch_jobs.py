@@ -23,6 +23,7 @@ from recordflow.operators.fold import (
     balance_step,
     fold_by_key,
 )
+from recordflow.operators.running import block_width
 from recordflow.plans import balances as bal
 from recordflow.plans import tables, votes, words
 from recordflow.sources.sinks import save_table
@@ -34,6 +35,12 @@ def _topic(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_topic(spark, root, name)
 
 
+def _block_width(spark: SparkSession, root: str, name: str) -> int:
+    """Block width for running aggregates, measured on the raw topic's ``seq`` column
+    alone so that sizing the blocks does not parse the records a second time."""
+    return block_width(_topic(spark, root, name).select("seq"))
+
+
 def _distinct(spark: SparkSession, root: str, name: str) -> DataFrame:
     return distinct_records(_topic(spark, root, name), "key", "value")
 
@@ -176,7 +183,9 @@ def current_favorite_count(spark: SparkSession, root: str) -> DataFrame:
 
 def per_record_changelog(spark: SparkSession, root: str) -> DataFrame:
     """After each valid vote, its color's count so far."""
-    return votes.per_record_changelog(votes.color_votes(_topic(spark, root, "vote_lines")))
+    return votes.per_record_changelog(
+        votes.color_votes(_topic(spark, root, "vote_lines")), width=_block_width(spark, root, "vote_lines")
+    )
 
 
 # --- keyed tables -------------------------------------------------------------
@@ -281,18 +290,18 @@ def fold_balances(spark: SparkSession, root: str) -> DataFrame:
     """Each account's JSON state folded over its valid movements in arrival order."""
     return fold_by_key(
         _valid(spark, root), "name", ["amount", "time"], BALANCE_ZERO, balance_step,
-        balance_combine, BALANCE_INITIAL,
+        balance_combine, BALANCE_INITIAL, width=_block_width(spark, root, "movements"),
     )
 
 
 def running_balance(spark: SparkSession, root: str) -> DataFrame:
     """Each valid movement with its account's balance right after it."""
-    return bal.running_balance(_valid(spark, root))
+    return bal.running_balance(_valid(spark, root), width=_block_width(spark, root, "movements"))
 
 
 def late_movements(spark: SparkSession, root: str) -> DataFrame:
     """Valid movements older than a time already seen for their account."""
-    return bal.late_movements(_valid(spark, root))
+    return bal.late_movements(_valid(spark, root), width=_block_width(spark, root, "movements"))
 
 
 def movement_drop_name(spark: SparkSession, root: str) -> DataFrame:

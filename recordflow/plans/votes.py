@@ -88,7 +88,9 @@ def current_favorite_count(votes: DataFrame) -> DataFrame:
     return color_count(latest_vote_per_voter(votes))
 
 
-def per_record_changelog(votes: DataFrame, rows_per_block: int = 1 << 20) -> DataFrame:
+def per_record_changelog(
+    votes: DataFrame, rows_per_block: int = 1 << 20, width: int | None = None
+) -> DataFrame:
     """``seq, color, n``: after each valid vote, its color's count so far.
 
     A plain running window would put all votes of one color (a third of the
@@ -97,7 +99,7 @@ def per_record_changelog(votes: DataFrame, rows_per_block: int = 1 << 20) -> Dat
     """
     return running_aggregate(
         votes.select("seq", "color"), ["color"], F.lit(1).cast("bigint"), "n", "sum",
-        rows_per_block=rows_per_block,
+        rows_per_block=rows_per_block, width=width,
     ).select("seq", "color", "n")
 
 
