@@ -58,6 +58,11 @@ def word_count_output_records(spark: SparkSession, root: str) -> DataFrame:
     return words.word_count_records(words.count_words(_topic(spark, root, "text_lines")))
 
 
+def cached_word_count_updates(spark: SparkSession, root: str) -> DataFrame:
+    """The word count's output records as a cached changelog publishes them at each commit."""
+    return words.cached_count_updates(_topic(spark, root, "text_lines"))
+
+
 def token_positions(spark: SparkSession, root: str) -> DataFrame:
     """Every token of every text line with its 0-based position."""
     return words.token_positions(_topic(spark, root, "text_lines"))

@@ -8,12 +8,13 @@ so the only shuffle carries at most one row per (word, map task).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.duckdb_fragments import lower_sql, tokens_sql
 from recordflow.functions.text import lowercase, tokens
 from recordflow.operators.records import filter_not_null, flat_map_values
+from recordflow.functions.codec import count_to_bytes
 from recordflow.sources.sinks import count_records, save_table
 from recordflow.sources.topics import distinct_records, read_topic
 
@@ -71,6 +72,37 @@ def run_word_count(records: DataFrame, out_dir: str) -> DataFrame:
     return counts
 
 
+def cached_count_updates(records: DataFrame, commit_interval_seconds: int = 30) -> DataFrame:
+    """``commit, first_seq, key, value``: the word count's output records as a cached
+    changelog emits them.
+
+    A record cache merges the updates of a key between two commits and
+    publishes one record per changed key at each commit. Commits are modelled
+    every ``commit_interval_seconds`` of append time ``ts``, counted from the
+    first record, with a cache large enough never to evict early. Each commit
+    publishes every word that occurred since the previous one with its total so
+    far, in the order the words were first touched in that interval
+    (``first_seq``); ``value`` is the total as 8 big-endian bytes.
+
+    Per (word, interval) counts are a partial aggregate; the running total is
+    a window per word over at most one row per interval, so even the most
+    frequent word's window stays bounded by the number of commits.
+    """
+    lines = filter_not_null(distinct_records(records, "ts", "value"))
+    start = lines.agg(F.min(F.unix_micros("ts"))).first()[0]
+    if start is None:
+        return lines.sparkSession.createDataFrame([], "commit bigint, first_seq bigint, key string, value binary")
+    elapsed = F.unix_micros("ts") - F.lit(start)
+    commit = F.floor(elapsed / F.lit(commit_interval_seconds * 1_000_000)).cast("bigint")
+    words = lines.select("seq", commit.alias("commit"), F.explode(tokens(lowercase("value"))).alias("word"))
+    per_commit = words.groupBy("word", "commit").agg(
+        F.count(F.lit(1)).alias("c"), F.min("seq").alias("first_seq")
+    )
+    so_far = Window.partitionBy("word").orderBy("commit").rowsBetween(Window.unboundedPreceding, 0)
+    totals = per_commit.withColumn("n", F.sum("c").over(so_far))
+    return totals.select("commit", "first_seq", F.col("word").alias("key"), count_to_bytes("n").alias("value"))
+
+
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """The ``text_lines`` topic under ``root``."""
     return read_topic(spark, root, "text_lines")
