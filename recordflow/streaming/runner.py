@@ -21,6 +21,20 @@ from pyspark.sql import DataFrame, SparkSession
 from recordflow.sources.sinks import batch_writer
 
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a state store.
+
+    Word, color and account state never expires, so it grows with the
+    vocabulary and the accounts; RocksDB keeps it on local disk with only a
+    cache in memory, instead of holding every key in the executor heap. The
+    choice is fixed in a checkpoint when its query first starts.
+    """
+    if spark.conf.get(STATE_STORE, None) is None:
+        spark.conf.set(STATE_STORE, ROCKSDB_STATE_STORE)
 
 
 class FailOnce:
@@ -62,6 +76,7 @@ def run_until_done(
     With ``data_batches_only`` no micro-batch runs without new input, so batch
     numbers follow the parts of the input as they arrived.
     """
+    use_disk_state(spark)
     previous = spark.conf.get(NO_DATA_BATCHES, None)
     if data_batches_only:
         spark.conf.set(NO_DATA_BATCHES, "false")
