@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from recordflow.functions.jsonfields import (
     balance_json,
     drop_field,
+    json_int32,
+    json_object,
+    json_string,
     movement_json,
     with_balance_fields,
     with_balance_state_fields,
@@ -55,6 +58,35 @@ def invalid_movements(records: DataFrame) -> DataFrame:
     return with_movement_fields(recs).filter(~F.col("valid")).select("seq", "key", "value")
 
 
+def invalid_movement_reasons(records: DataFrame) -> DataFrame:
+    """``reason, n``: distinct invalid movement records per first failing rule.
+
+    The rules are checked in order: a null value, not exactly one standard
+    JSON object, ``Name`` missing or not a string, ``amount`` missing or not
+    an integer in the 32-bit range, ``time`` missing or not a string.
+    """
+    recs = distinct_records(records, "value").withColumn("_obj", json_object("value"))
+    obj = F.col("_obj")
+    checks = F.struct(
+        obj.isNotNull().alias("is_object"),
+        json_string(obj, "Name").isNotNull().alias("has_name"),
+        json_int32(obj, "amount").isNotNull().alias("has_amount"),
+        json_string(obj, "time").isNotNull().alias("has_time"),
+    )
+    staged = recs.select("value", F.inline(F.array(checks)))
+    reason = (
+        F.when(F.col("value").isNull(), F.lit("null value"))
+        .when(~F.col("is_object"), F.lit("not one JSON object"))
+        .when(~F.col("has_name"), F.lit("Name missing or not a string"))
+        .when(~F.col("has_amount"), F.lit("amount missing, not an integer or out of range"))
+        .when(~F.col("has_time"), F.lit("time missing or not a string"))
+    )
+    return (
+        staged.select(reason.alias("reason")).filter(F.col("reason").isNotNull())
+        .groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
 def strict_movements(records: DataFrame) -> DataFrame:
     """Valid movements, raising an error when the input holds any invalid record.
 
@@ -301,3 +333,15 @@ SELECT COALESCE(s.name, n.name) AS name,
        CASE WHEN n.name IS NOT NULL THEN n.time ELSE s.time END AS time
 FROM s FULL OUTER JOIN n ON s.name = n.name
 """
+
+INVALID_MOVEMENT_REASONS_SQL = f"""
+WITH {MOVEMENTS_CTE},
+why AS (SELECT CASE WHEN value IS NULL THEN 'null value'
+                    WHEN jv IS NULL THEN 'not one JSON object'
+                    WHEN tn IS DISTINCT FROM 'VARCHAR' THEN 'Name missing or not a string'
+                    WHEN amt IS NULL OR amt NOT BETWEEN -2147483648 AND 2147483647
+                      THEN 'amount missing, not an integer or out of range'
+                    WHEN tt IS DISTINCT FROM 'VARCHAR' THEN 'time missing or not a string' END AS reason
+        FROM a)
+SELECT reason, CAST(count(*) AS BIGINT) AS n FROM why WHERE reason IS NOT NULL GROUP BY reason
+"""

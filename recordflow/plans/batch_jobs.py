@@ -171,6 +171,11 @@ def vote_rejects(spark: SparkSession, root: str) -> DataFrame:
     return votes.vote_rejects(_topic(spark, root, "vote_lines"))
 
 
+def vote_reject_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected vote records counted per first failing rule."""
+    return votes.vote_reject_reasons(_topic(spark, root, "vote_lines"))
+
+
 def votes_per_voter(spark: SparkSession, root: str) -> DataFrame:
     """Valid votes per voter."""
     return votes.votes_per_voter(votes.color_votes(_topic(spark, root, "vote_lines")))
@@ -241,6 +246,11 @@ def invalid_movements(spark: SparkSession, root: str) -> DataFrame:
     return bal.invalid_movements(_topic(spark, root, "movements"))
 
 
+def invalid_movement_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid movement records counted per first failing rule."""
+    return bal.invalid_movement_reasons(_topic(spark, root, "movements"))
+
+
 def account_balance(spark: SparkSession, root: str) -> DataFrame:
     """Balances over all movements, failing on any invalid one; publishes balance records."""
     b = bal.balances(bal.strict_movements(_topic(spark, root, "movements")))

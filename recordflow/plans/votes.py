@@ -58,6 +58,30 @@ def vote_rejects(records: DataFrame, allowed: Iterable[str] = ALLOWED_COLORS) ->
     return recs.filter(~vote_test(F.col("key"), F.col("value"), allowed))
 
 
+def reject_reason(key: Column, value: Column, allowed: Iterable[str] = ALLOWED_COLORS) -> Column:
+    """Why a record is not a valid vote, as the first failing rule; null for a valid vote."""
+    low = lowercase(value)
+    color = after_first(low)
+    return (
+        F.when(key.isNotNull(), F.lit("keyed"))
+        .when(value.isNull(), F.lit("null value"))
+        .when(~low.contains(","), F.lit("no comma"))
+        .when(color.contains(","), F.lit("several commas"))
+        .when(~color.isin(list(allowed)), F.lit("color not allowed"))
+    )
+
+
+def vote_reject_reasons(records: DataFrame, allowed: Iterable[str] = ALLOWED_COLORS) -> DataFrame:
+    """``reason, n``: distinct rejected vote records per first failing rule.
+
+    One pass and a partial count per reason, so finding which producers or
+    formats go wrong costs about as much as counting the votes.
+    """
+    recs = distinct_records(records, "key", "value")
+    reasons = recs.select(reject_reason(F.col("key"), F.col("value"), allowed).alias("reason"))
+    return reasons.filter(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
+
+
 def user_color_records(votes: DataFrame) -> DataFrame:
     """Vote output records: ``key`` the voter, ``value`` the color."""
     return votes.select("seq", F.col("voter").alias("key"), F.col("color").alias("value"))
@@ -161,3 +185,14 @@ COLOR_FAN_OUT_SQL = f"""
 WITH {VOTES_CTE}, totals AS (SELECT color, CAST(count(*) AS BIGINT) AS n FROM v WHERE valid GROUP BY color)
 SELECT 'records' AS sink, color, n FROM totals UNION ALL SELECT 'counts' AS sink, color, n FROM totals
 """
+
+VOTE_REJECT_REASONS_SQL = f"""
+WITH {VOTES_CTE},
+why AS (SELECT CASE WHEN key IS NOT NULL THEN 'keyed'
+                    WHEN value IS NULL THEN 'null value'
+                    WHEN color IS NULL THEN 'no comma'
+                    WHEN strpos(color, ',') > 0 THEN 'several commas'
+                    WHEN color NOT IN ('red', 'green', 'blue') THEN 'color not allowed' END AS reason
+        FROM v)
+SELECT reason, CAST(count(*) AS BIGINT) AS n FROM why WHERE reason IS NOT NULL GROUP BY reason
+"""

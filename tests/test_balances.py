@@ -134,3 +134,14 @@ def test_snapshot_and_merge(spark):
     merged = as_dict(bal.merge_balances(bal.balance_snapshot(log), bal.valid_movements(movements(spark, MOVES))))
     assert merged["Ana"] == (130, "2024-01-15T09:00:05") and merged["Cy"][0] == 2147483655
     assert merged["Dee"] == (0, None)
+
+
+def test_invalid_reasons(spark):
+    got = {r.reason: r.n for r in bal.invalid_movement_reasons(movements(spark, MOVES + BAD)).collect()}
+    assert got == {
+        "null value": 1,
+        "not one JSON object": 7,
+        "Name missing or not a string": 3,
+        "amount missing, not an integer or out of range": 4,
+        "time missing or not a string": 1,
+    }

@@ -26,6 +26,8 @@ BATCH = [
     (batch_jobs.balance_log_snapshot, balances.BALANCE_SNAPSHOT_SQL),
     (batch_jobs.balance_merge, balances.MERGED_BALANCES_SQL),
     (batch_jobs.vote_rejects, votes.VOTE_REJECTS_SQL),
+    (batch_jobs.vote_reject_reasons, votes.VOTE_REJECT_REASONS_SQL),
+    (batch_jobs.invalid_movement_reasons, balances.INVALID_MOVEMENT_REASONS_SQL),
     (batch_jobs.color_votes, votes.COLOR_VOTES_SQL),
     (batch_jobs.color_count, votes.COLOR_COUNT_SQL),
     (batch_jobs.write_counts, votes.WRITE_COUNTS_SQL),

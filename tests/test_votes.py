@@ -59,3 +59,8 @@ def test_count_records_are_eight_big_endian_bytes(spark):
     got = {r.key: bytes(r.value) for r in votes.color_count_records(counts).collect()}
     for key, n in [("a", 1), ("b", 258), ("c", -1), ("d", 2**40)]:
         assert got[key] == n.to_bytes(8, "big", signed=True)
+
+
+def test_reject_reasons(spark):
+    got = {r.reason: r.n for r in votes.vote_reject_reasons(vote_records(spark)).collect()}
+    assert got == {"keyed": 2, "no comma": 1, "several commas": 2, "color not allowed": 3, "null value": 1}
