@@ -59,7 +59,7 @@ def json_string(obj: Column, field: str) -> Column:
 
 
 def json_int32(obj: Column, field: str) -> Column:
-    """A top-level field read as the reference reads a balance amount, as bigint.
+    """A top-level field read as a movement or balance amount, as bigint.
 
     A JSON number is truncated toward zero; a JSON string must be an optional
     minus and ASCII digits. The result must lie in the signed 32-bit range;

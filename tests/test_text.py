@@ -9,7 +9,7 @@ from recordflow.plans import words
 from recordflow.sources.topics import read_topic
 
 
-def java_tokens(line: str) -> list[str]:
+def plain_tokens(line: str) -> list[str]:
     """Tokens as a split at single spaces that drops trailing empty pieces, written plainly."""
     if line == "":
         return [""]
@@ -30,7 +30,7 @@ def test_token_edge_cases(spark):
     cases = ["", "   ", " a  b ", "a", "a \n", "x\t y", None]
     df = spark.createDataFrame([(c,) for c in cases], "v string")
     got = [r.t for r in df.select(tokens("v").alias("t")).collect()]
-    assert got == [java_tokens(c) if c is not None else None for c in cases]
+    assert got == [plain_tokens(c) if c is not None else None for c in cases]
 
 
 def test_lowercase_special_letters(spark):
@@ -47,7 +47,7 @@ def test_lowercase_and_tokens_match_plain_python_over_whole_table(spark, sf_smal
     for r in raw.select("seq", "value").collect():
         low = None if r.value is None else r.value.lower()
         assert got[r.seq][0] == low
-        assert got[r.seq][1] == (None if low is None else java_tokens(low))
+        assert got[r.seq][1] == (None if low is None else plain_tokens(low))
 
 
 def test_delimiters(spark):
