@@ -39,12 +39,11 @@ TYPED_COLUMNS = ["seq", "valid", "name", "amount", "time"]
 def typed_movements(records: DataFrame) -> DataFrame:
     """``seq, valid, name, amount, time``: one row per distinct record, fields null when invalid.
 
-    Copies of a record are exact, so they parse to equal rows: the parse runs
-    before the de-duplication, whose shuffle then carries the compact typed
-    columns instead of the raw JSON text.
+    Copies are removed first, so each record is parsed once, spread over the
+    shuffle's partitions rather than over however many splits the export has.
     """
-    parsed = with_movement_fields(records.select("seq", "value"))
-    return parsed.select("seq", "valid", "name", "amount", "time").distinct()
+    recs = distinct_records(records, "value")
+    return with_movement_fields(recs).select("seq", "valid", "name", "amount", "time")
 
 
 def checked_movements(records: DataFrame) -> DataFrame:
