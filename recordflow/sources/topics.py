@@ -71,6 +71,16 @@ def read_kafka_topic(
         .option("startingOffsets", starting_offsets)
         .load()
     )
+    return kafka_records(raw)
+
+
+def kafka_records(raw: DataFrame) -> DataFrame:
+    """Records ``seq, ts, key, value`` from rows shaped as Spark's Kafka source gives them
+    (``partition``, ``offset``, ``timestamp``, binary ``key`` and ``value``).
+
+    ``seq`` is the partition in its top bits and the offset below, so it is
+    unique and rises with arrival inside a partition.
+    """
     return raw.select(
         (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("seq"),
         F.col("timestamp").alias("ts"),
