@@ -8,15 +8,15 @@ so the only shuffle carries at most one row per (word, map task).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.functions.codec import count_to_bytes
 from recordflow.functions.duckdb_fragments import lower_sql, tokens_sql
 from recordflow.functions.text import lowercase, tokens
 from recordflow.operators.records import filter_not_null, flat_map_values
-from recordflow.functions.codec import count_to_bytes
 from recordflow.sources.sinks import count_records, save_table
-from recordflow.sources.topics import distinct_records, read_topic
+from recordflow.sources.topics import distinct_records
 
 
 def lowered_lines(records: DataFrame) -> DataFrame:
@@ -103,11 +103,6 @@ def cached_count_updates(records: DataFrame, commit_interval_seconds: int = 30)
     return totals.select("commit", "first_seq", F.col("word").alias("key"), count_to_bytes("n").alias("value"))
 
 
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The ``text_lines`` topic under ``root``."""
-    return read_topic(spark, root, "text_lines")
-
-
 # Reference queries in DuckDB SQL over the raw ``text_lines`` table, used by
 # the tests to check the Spark plans above.
 

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.sources.topics import RECORD_SCHEMA
 
 
 def part_of(order: str, lo: int, hi: int, parts: int):
@@ -71,8 +70,3 @@ def median_distinct(table: DataFrame, order: str = "seq") -> int:
     bounded sketch per task instead of gathering all values in one place.
     """
     return table.select(order).distinct().agg(F.percentile_approx(order, 0.5, 10000)).first()[0]
-
-
-def record_stream_schema() -> str:
-    """Schema every replayed record stream is read with."""
-    return RECORD_SCHEMA

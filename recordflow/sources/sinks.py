@@ -72,8 +72,3 @@ def last_update(df: DataFrame, keys: list[str], order: str = "batch_id") -> Data
     rest = [c for c in df.columns if c not in keys and c != order]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(order)).alias("_u"))
     return latest.select(*keys, *[F.col(f"_u.{c}").alias(c) for c in rest])
-
-
-def key_column(c: Column | str) -> Column:
-    """A key column as text."""
-    return (c if isinstance(c, Column) else F.col(c)).cast("string")

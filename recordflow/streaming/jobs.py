@@ -371,8 +371,3 @@ def run_latest_upsert(run: StreamRun, parts: int = 3, name: str = "latest_upsert
     changelog = run_changelog_job(run, latest_value_updates, name, parts=parts)
     table = final_values(changelog, ["key"])
     return table if keep_deletes else table.filter(F.col("value").isNotNull())
-
-
-def median_split(table: DataFrame) -> int:
-    """Split point used for stop-and-resume runs."""
-    return median_distinct(table)
