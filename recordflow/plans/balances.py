@@ -47,14 +47,15 @@ def typed_movements(records: DataFrame) -> DataFrame:
 
 
 def checked_movements(records: DataFrame) -> DataFrame:
-    """``seq, valid, name, amount, time, key, value``: every record parsed once, copies
-    included, with the raw ``key`` and ``value`` kept only for invalid records.
+    """``seq, valid, name, amount, time, key, value``: every distinct record parsed once,
+    with the raw ``key`` and ``value`` kept only for invalid records.
 
     Written once, it feeds both the balances (its valid rows) and the
     quarantine (its invalid rows) without parsing the JSON a second time, and
-    the kept columns stay compact because valid records drop their raw text.
+    it stays compact because valid records drop their raw text.
     """
-    parsed = with_movement_fields(records.select("seq", "key", "value").withColumn("_raw", F.col("value")))
+    recs = distinct_records(records, "key", "value").withColumn("_raw", F.col("value"))
+    parsed = with_movement_fields(recs)
     return parsed.select(
         "seq", "valid", "name", "amount", "time",
         F.when(~F.col("valid"), F.col("key")).alias("key"),

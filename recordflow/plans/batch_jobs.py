@@ -264,9 +264,10 @@ def account_balance_quarantined(spark: SparkSession, root: str) -> DataFrame:
     """Balances over valid movements, invalid records written to a quarantine table."""
     out = run_folder(spark, "account_balance")
     checked = save_table(bal.checked_movements(_topic(spark, root, "movements")), f"{out}/checked")
-    quarantine = checked.filter(~F.col("valid")).select("seq", "key", "value").distinct()
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    valid = checked.filter("valid").select("seq", "name", "amount", "time").distinct()
+    checked.filter(~F.col("valid")).select("seq", "key", "value").write.mode("overwrite").parquet(
+        f"{out}/quarantine"
+    )
+    valid = checked.filter("valid").select("seq", "name", "amount", "time")
     result = save_table(bal.balances(valid), f"{out}/balances")
     bal.balance_records(result).write.mode("overwrite").parquet(f"{out}/output")
     return result
