@@ -82,19 +82,28 @@ def _favorite_moves(key, chunks, state):
     when its votes were overtaken within one micro-batch. State holds the
     current color and its ``seq``.
     """
-    batch = pd.concat(list(chunks), ignore_index=True)
-    last = batch.loc[batch["seq"].idxmax()]
+    # Chunks are read one at a time: only the latest vote and the colors named are kept.
+    last_seq, last_color, named = None, None, set()
+    for chunk in chunks:
+        if chunk.empty:
+            continue
+        top = chunk["seq"].idxmax()
+        if last_seq is None or int(chunk.at[top, "seq"]) > last_seq:
+            last_seq, last_color = int(chunk.at[top, "seq"]), chunk.at[top, "color"]
+        named.update(chunk["color"].unique().tolist())
+    if last_seq is None:
+        return
     old_color, old_seq = state.get if state.exists else (None, None)
-    if old_seq is not None and int(last["seq"]) <= old_seq:
+    if old_seq is not None and last_seq <= old_seq:
         return
-    state.update((last["color"], int(last["seq"])))
+    state.update((last_color, last_seq))
     moves = []
-    if old_color != last["color"]:
-        moves.append((last["color"], 1))
+    if old_color != last_color:
+        moves.append((last_color, 1))
         if old_color is not None:
             moves.append((old_color, -1))
     touched = {color for color, _ in moves}
-    moves.extend((color, 0) for color in sorted(set(batch["color"])) if color not in touched)
+    moves.extend((color, 0) for color in sorted(named) if color not in touched)
     if moves:
         yield pd.DataFrame(moves, columns=["color", "delta"])
 

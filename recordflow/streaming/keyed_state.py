@@ -1,0 +1,176 @@
+"""Streaming jobs whose per-key state is kept as a table, folded with batch operators.
+
+``applyInPandasWithState`` hands a key's whole micro-batch to one Python
+call, so a key holding a third of the input becomes a third of a micro-batch
+in one task's memory. Jobs that need records in order within a key (a fold,
+a count per record) instead run each micro-batch with the skew-safe batch
+operators of :mod:`recordflow.operators`, inside ``foreachBatch``:
+
+- the state after micro-batch ``N`` is a table ``state/batch_id=N`` holding
+  every key's state (the previous table merged with the batch's per-key
+  results), written with ``overwrite``;
+- micro-batch ``N`` reads the state of ``N - 1`` and writes its output rows to
+  ``output/batch_id=N``, also with ``overwrite``.
+
+A micro-batch replayed after a failure reads the same earlier state and
+rewrites the same two folders, so output and state are exactly-once together
+with the checkpoint. Each micro-batch rewrites the state of every key: one
+shuffle of the state table per micro-batch, which stays small next to the
+input while keys are far fewer than records.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from recordflow.operators.fold import State, fold_by_key
+from recordflow.operators.running import running_aggregate
+from recordflow.sources.sinks import read_batches
+from recordflow.sources.workspace import path_exists
+from recordflow.streaming.runner import run_until_done
+
+# step(batch, previous state or None) -> (next state, output rows given the written next state)
+BatchStep = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, Callable[[DataFrame], DataFrame]]]
+
+
+def state_before(spark: SparkSession, states: str, batch_id: int) -> DataFrame | None:
+    """The state table after micro-batch ``batch_id - 1``; None before the first."""
+    if batch_id == 0:
+        return None
+    path = f"{states}/batch_id={batch_id - 1}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        raise RuntimeError(f"state of micro-batch {batch_id - 1} is missing at {path}")
+    return spark.read.parquet(path)
+
+
+def keyed_state_writer(step: BatchStep, out: str, states: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function running ``step`` against the previous state table."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            spark = batch.sparkSession
+            prior = state_before(spark, states, batch_id)
+            state, rows_of = step(batch, prior)
+            path = f"{states}/batch_id={batch_id}"
+            state.write.mode("overwrite").parquet(path)
+            rows_of(spark.read.parquet(path)).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return apply
+
+
+def start_keyed_state(rows: DataFrame, step: BatchStep, name: str, out: str, states: str, checkpoint: str):
+    """Start a query feeding each micro-batch of ``rows`` to ``step``, until the input is drained."""
+    return (
+        rows.writeStream.queryName(name).outputMode("append")
+        .foreachBatch(keyed_state_writer(step, out, states))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True).start()
+    )
+
+
+# --- steps -------------------------------------------------------------------------
+
+
+def running_count_step(key: str, order: str = "seq", out: str = "n", rows_per_block: int = 1 << 20) -> BatchStep:
+    """Per record: its key's count of records so far, ``order, key, out``.
+
+    State is ``key, n``. Records must be free of copies; a null key counts as
+    no key.
+    """
+
+    def step(batch: DataFrame, prior: DataFrame | None):
+        keyed = batch.filter(F.col(key).isNotNull()).select(order, key)
+        within = running_aggregate(
+            keyed, [key], F.lit(1), "_n", how="sum", order=order, rows_per_block=rows_per_block
+        )
+        totals = keyed.groupBy(key).agg(F.count(F.lit(1)).cast("bigint").alias("_added"))
+        if prior is None:
+            state = totals.select(key, F.col("_added").alias("n"))
+            return state, lambda _: within.select(order, key, F.col("_n").alias(out))
+        state = prior.join(totals, on=key, how="full").select(
+            key, (F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.col("_added"), F.lit(0))).cast("bigint").alias("n")
+        )
+
+        def rows_of(_: DataFrame) -> DataFrame:
+            return within.join(prior, on=key, how="left").select(
+                order, key, (F.coalesce(F.col("n"), F.lit(0)) + F.col("_n")).cast("bigint").alias(out)
+            )
+
+        return state, rows_of
+
+    return step
+
+
+def fold_step(
+    key: str,
+    fields: Sequence[str],
+    zero: State,
+    step_fn: Callable[[State, dict[str, Any]], State],
+    combine: Callable[[State, State], State],
+    initial: State,
+    order: str = "seq",
+    rows_per_block: int = 1 << 20,
+) -> BatchStep:
+    """The keyed fold over a stream: ``key, value`` per key changed in the micro-batch,
+    ``value`` being ``combine(initial, fold of all its records so far)`` as JSON.
+
+    Each micro-batch is folded with the blocked batch fold from ``zero`` (which
+    must leave a state unchanged under ``combine``), then joined onto the
+    previous state with ``combine``. Equal to the batch fold when micro-batches
+    arrive in ``order``. State is ``key, state, value``: the fold so far as
+    JSON text, and the published value for the keys the micro-batch changed.
+    """
+    fields = list(fields)
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            states, values = [], []
+            for before, added in zip(pdf["_before"].tolist(), pdf["_added"].tolist()):
+                current = json.loads(before) if before is not None else dict(zero)
+                if added is not None:
+                    current = combine(current, json.loads(added))
+                states.append(json.dumps(current))
+                values.append(
+                    None if added is None
+                    else json.dumps(combine(dict(initial), current), separators=(",", ":"), ensure_ascii=False)
+                )
+            yield pd.DataFrame({key: pdf[key], "state": states, "value": values})
+
+    def step(batch: DataFrame, prior: DataFrame | None):
+        added = fold_by_key(
+            batch, key, fields, zero, step_fn, combine, zero, order=order, out="_added", rows_per_block=rows_per_block
+        )
+        before = prior.select(key, F.col("state").alias("_before")) if prior is not None else None
+        joined = (
+            added.withColumn("_before", F.lit(None).cast("string")) if before is None
+            else before.join(added, on=key, how="full")
+        )
+        state = joined.select(key, "_before", "_added").mapInPandas(
+            merge, f"`{key}` string, state string, value string"
+        )
+        return state, lambda written: written.filter(F.col("value").isNotNull()).select(key, "value")
+
+    return step
+
+
+# --- replayed runs -----------------------------------------------------------------
+
+
+def run_keyed_state_job(run, prepare: Callable[[DataFrame], DataFrame], step: BatchStep, name: str, parts: int = 3) -> DataFrame:
+    """Land ``run``'s input part by part, run ``step`` on the prepared stream after each
+    part, and return the output rows with their ``batch_id``."""
+    out, states = run.path("output"), run.path("state")
+    ckpt = run.path(f"checkpoints/{name}")
+    for part in run.replay.split_even(parts):
+        run.replay.land(part)
+        run_until_done(run.spark, lambda: start_keyed_state(prepare(run.stream()), step, name, out, states, ckpt))
+    return read_batches(run.spark, out)

@@ -1,0 +1,62 @@
+"""Keyed state kept as a table: per-batch results equal a brute-force fold, replays included."""
+
+from __future__ import annotations
+
+import json
+import tempfile
+
+from recordflow.operators.fold import BALANCE_INITIAL, BALANCE_ZERO, balance_combine, balance_step
+from recordflow.sources.sinks import read_batches
+from recordflow.streaming.keyed_state import fold_step, keyed_state_writer, running_count_step
+
+# Made-up movements: account "hot" holds most records, one record has no account,
+# and "solo" first appears in the last batch.
+MOVEMENTS = [
+    (1, "hot", 5, "t01"), (2, "cold", 7, "t02"), (3, "hot", -2, "t03"), (4, None, 9, "t04"),
+    (5, "hot", 1, "t05"), (6, "hot", 4, "t00"), (7, "cold", 1, "t07"), (8, "hot", 3, "t08"),
+    (9, "hot", -6, "t09"), (10, "solo", 2, "t10"), (11, "hot", 8, "t11"), (12, "hot", 1, "t12"),
+]
+BATCHES = [(1, 5), (6, 9), (10, 12)]
+
+
+def _batches(spark):
+    df = spark.createDataFrame(MOVEMENTS, "seq long, name string, amount long, time string")
+    return [df.filter(f"seq between {lo} and {hi}") for lo, hi in BATCHES]
+
+
+def _run(spark, step, replay: int):
+    base = tempfile.mkdtemp(prefix="keyed-state-")
+    write = keyed_state_writer(step, f"{base}/out", f"{base}/state")
+    batches = _batches(spark)
+    for batch_id, batch in enumerate(batches):
+        write(batch, batch_id)
+        if batch_id == replay:
+            write(batch, batch_id)
+    return read_batches(spark, f"{base}/out")
+
+
+def test_fold_step_equals_brute_force_per_batch(spark):
+    step = fold_step(
+        "name", ["amount", "time"], BALANCE_ZERO, balance_step, balance_combine, BALANCE_INITIAL, rows_per_block=2
+    )
+    got = {(r.batch_id, r.name): json.loads(r.value) for r in _run(spark, step, replay=1).collect()}
+    want, states = {}, {}
+    for batch_id, (lo, hi) in enumerate(BATCHES):
+        for seq, name, amount, time in MOVEMENTS[lo - 1:hi]:
+            if name is None:
+                continue
+            state = states.get(name, dict(BALANCE_ZERO))
+            states[name] = balance_step(state, {"amount": amount, "time": time})
+            want[(batch_id, name)] = balance_combine(dict(BALANCE_INITIAL), states[name])
+    assert got == want
+
+
+def test_running_count_step_numbers_every_record_once(spark):
+    rows = _run(spark, running_count_step("name", rows_per_block=2), replay=2)
+    got = sorted((r.seq, r.name, r.n) for r in rows.collect())
+    seen, want = {}, []
+    for seq, name, _, _ in MOVEMENTS:
+        if name is not None:
+            seen[name] = seen.get(name, 0) + 1
+            want.append((seq, name, seen[name]))
+    assert got == want
