@@ -337,6 +337,26 @@ def materialized_counts(run: StreamRun, parts: int = 3, name: str = "word_count"
     )
 
 
+# Largest number of changed keys per micro-batch that is broadcast to pick
+# their rows out of a base table; above it the base table is joined by shuffle.
+BROADCAST_KEYS = 1_000_000
+
+
+def base_rows_of(base: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """The rows of ``base`` whose ``key`` occurs in ``updates``.
+
+    A micro-batch changes few keys next to a large table. When the changed keys
+    are at most ``BROADCAST_KEYS`` (counted, not estimated) they are broadcast
+    and the base table is filtered where it lies, with no shuffle of it; the
+    result then holds at most that many rows, since ``base`` has one row per
+    key. Otherwise the filter is a shuffled semi join.
+    """
+    keys = updates.select(key).distinct()
+    if keys.count() <= BROADCAST_KEYS:
+        return base.join(F.broadcast(keys), on=key, how="left_semi")
+    return base.join(keys, on=key, how="left_semi")
+
+
 def run_balance_upsert(
     run: StreamRun, base_table: DataFrame, parts: int = 3, name: str = "balance_upsert"
 ) -> DataFrame:
@@ -353,12 +373,17 @@ def run_balance_upsert(
     ckpt = run.path(f"checkpoints/{name}")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.alias("u").join(base.alias("b"), on="name", how="left").select(
-            "name",
-            (F.coalesce(F.col("b.amount"), F.lit(0)) + F.col("u.amount")).cast("bigint").alias("amount"),
-            F.col("u.time").alias("time"),
-        )
-        rows.write.mode("overwrite").parquet(f"{deltas}/batch_id={batch_id}")
+        batch.persist()
+        try:
+            changed = base_rows_of(base, batch, "name")
+            rows = batch.alias("u").join(changed.alias("b"), on="name", how="left").select(
+                "name",
+                (F.coalesce(F.col("b.amount"), F.lit(0)) + F.col("u.amount")).cast("bigint").alias("amount"),
+                F.col("u.time").alias("time"),
+            )
+            rows.write.mode("overwrite").parquet(f"{deltas}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     def start():
         return (
