@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import pairwise
 
 import numpy as np
 
@@ -11,10 +12,15 @@ import numpy as np
 END_ID = 2
 #: Words kept per task before the cache starts anew; bounds memory only.
 MAX_CACHED_WORDS = 500_000
+#: Words encoded in one call.
+WORDS_AT_ONCE = 5_000
 
-# A space that touches other white space; byte-level tokenizers may join such runs into one token.
-_RUN_OF_SPACE = re.compile(r" \s|[^\S ] ")
+# Runs of white space may become one token, so only a space between two other characters splits a text.
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_RUNS = ("  ", " \n", "\n ", *re.findall(r"[^\S \n]", "".join(map(chr, range(0x3001)))))
+# A word with punctuation or one line end inside, in runs of letters and what stands between them.
+_WITH_MARKS = re.compile(r"[^\W\d_]+(?:(?:[^\w\s']+\n?|\n)[^\W\d_]+)*(?:[^\w\s']+)?")
+_LETTERS = re.compile(r"([^\W\d_]+)")
 
 
 def default_tokenizer_path() -> str:
@@ -50,28 +56,59 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
         self._end = b"" if end_id is None else np.array([end_id], dtype="<u4").tobytes()
-        self._words: dict[str, bytes] = {}
-
-    def _encode_all(self, texts: list[str]) -> list[bytes]:
+        self._words: dict[str, bytes] = {}  # after a space
+        self._inner: dict[str, bytes] = {}  # elsewhere
+        # Ids of the tokens that start with a space, which this kind of vocabulary writes as a letter.
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
+        self._spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._spaced[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encodings]
 
+    def _learn(self, new: list[str]) -> None:
+        """Caches the ids of words as they are after a space."""
+        simple, marked, odd = [], [], []
+        for word in new:
+            if word.isalpha():
+                simple.append(word)
+            elif _WITH_MARKS.fullmatch(word):
+                marked.append(_LETTERS.split(word))
+            else:
+                odd.append(word)
+        self._words.update(zip(odd, self._encode_each([" " + word for word in odd])))
+        # Letters and marks never share a token, so marked words reuse the ids of their letters.
+        simple = dict.fromkeys(simple)
+        simple.update(dict.fromkeys(parts[1] for parts in marked if parts[1] not in self._words))
+        simple = list(simple)
+        for at in range(0, len(simple), WORDS_AT_ONCE):
+            # Encoded as one text and told apart by the spaces that start them.
+            words = simple[at : at + WORDS_AT_ONCE]
+            (held,) = self._encode_each([" " + " ".join(words)])
+            cuts = [*(4 * np.flatnonzero(self._spaced[np.frombuffer(held, "<u4")])).tolist(), len(held)]
+            self._words.update(zip(words, [held[a:b] for a, b in pairwise(cuts)], strict=True))
+        inner = {part for parts in marked for part in parts[2:] if part and part not in self._inner}
+        self._inner.update(zip(inner, self._encode_each(list(inner))))
+        for parts in marked:
+            rest = [self._inner[part] for part in parts[2:] if part]
+            self._words["".join(parts)] = self._words[parts[1]] + b"".join(rest)
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text and the end id, as little-endian unsigned 32-bit integers."""
         split = []
         for text in texts:
             text = text or ""
-            split.append(_LONE_SPACE.split(text) if _RUN_OF_SPACE.search(text) else text.split(" "))
+            split.append(_LONE_SPACE.split(text) if any(run in text for run in _RUNS) else text.split(" "))
         if len(self._words) > MAX_CACHED_WORDS:
             self._words.clear()
+            self._inner.clear()
         words = self._words
         new = set()
         for parts in split:
             new.update(parts[1:])
-        new = [word for word in new if word not in words]
-        words.update(zip(new, self._encode_all([" " + word for word in new])))
-        first = self._encode_all([parts[0] for parts in split])
+        self._learn([word for word in new if word not in words])
+        starts = self._encode_each([parts[0] for parts in split])
         return [
-            start + b"".join(map(words.__getitem__, parts[1:])) + self._end
-            for start, parts in zip(first, split)
+            start + b"".join(map(words.__getitem__, parts[1:])) + self._end for start, parts in zip(starts, split)
         ]
