@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm import mixing, packing, simhash, token_files, tokens
+from recordflow.llm import licenses, mixing, packing, simhash, token_files, tokens, toxicity
 from recordflow.sources.workspace import run_folder
 
 
@@ -38,3 +38,23 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its fingerprint and its group of near copies."""
     return simhash.near_duplicate_groups(documents(spark, folder))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names or carries a notice of."""
+    return licenses.scan_licenses(documents(spark, folder))
+
+
+def is_held_out(doc_id: str = "doc_id") -> Column:
+    """A fifth of all documents, by a checksum of their ids, that no model is fitted on."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, from a model fitted on four fifths of the labels."""
+    docs = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~is_held_out())
+    model = toxicity.fit_toxicity(docs, labels)
+    return toxicity.score_toxicity(docs.select("doc_id", "text"), model).select(
+        "doc_id", is_held_out().alias("held_out"), "score", "predicted"
+    )

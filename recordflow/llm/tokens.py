@@ -74,13 +74,13 @@ class TextEncoder:
             if word.isalpha():
                 simple.append(word)
             elif _WITH_MARKS.fullmatch(word):
-                marked.append(_LETTERS.split(word))
+                marked.append((word, _LETTERS.split(word)[1:]))
             else:
                 odd.append(word)
         self._words.update(zip(odd, self._encode_each([" " + word for word in odd])))
         # Letters and marks never share a token, so marked words reuse the ids of their letters.
         simple = dict.fromkeys(simple)
-        simple.update(dict.fromkeys(parts[1] for parts in marked if parts[1] not in self._words))
+        simple.update(dict.fromkeys(parts[0] for _, parts in marked if parts[0] not in self._words))
         simple = list(simple)
         for at in range(0, len(simple), WORDS_AT_ONCE):
             # Encoded as one text and told apart by the spaces that start them.
@@ -88,11 +88,16 @@ class TextEncoder:
             (held,) = self._encode_each([" " + " ".join(words)])
             cuts = [*(4 * np.flatnonzero(self._spaced[np.frombuffer(held, "<u4")])).tolist(), len(held)]
             self._words.update(zip(words, [held[a:b] for a, b in pairwise(cuts)], strict=True))
-        inner = {part for parts in marked for part in parts[2:] if part and part not in self._inner}
-        self._inner.update(zip(inner, self._encode_each(list(inner))))
-        for parts in marked:
-            rest = [self._inner[part] for part in parts[2:] if part]
-            self._words["".join(parts)] = self._words[parts[1]] + b"".join(rest)
+        inner = set()
+        for _, parts in marked:
+            inner.update(parts[1:])
+        inner = list(inner - self._inner.keys())
+        self._inner.update(zip(inner, self._encode_each(inner)))
+        for word, parts in marked:
+            ids = self._words[parts[0]]
+            for part in parts[1:]:
+                ids += self._inner[part]
+            self._words[word] = ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text and the end id, as little-endian unsigned 32-bit integers."""

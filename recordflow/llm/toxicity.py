@@ -19,7 +19,7 @@ NGRAM_SIZES = (4, 5, 6)
 #: N-grams are hashed into 2 ** HASH_BITS features.
 HASH_BITS = 18
 #: Labelled texts of each class that the model is fitted on, at most.
-MOST_PER_CLASS = 4_000
+MOST_PER_CLASS = 3_000
 EPOCHS, BATCH, RATE, DECAY = 12, 64, 0.05, 1e-4
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -58,6 +58,7 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, seed: int = 7) -> tuple[n
     ratio = np.log(totals[1] / totals[0])
     # What only a text or two holds says nothing about others.
     ratio[counts[0] + counts[1] < 5] = 0
+    features = [held[ratio[held] != 0] for held in features]
 
     weights, squares = np.zeros(size), np.full(size, 1e-8)
     intercept, intercept_squares = 0.0, 1e-8
@@ -72,10 +73,9 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, seed: int = 7) -> tuple[n
             row = np.repeat(np.arange(len(rows)), sizes)
             sums = np.bincount(row, weights[flat] * ratio[flat], minlength=len(rows)) + intercept
             error = 1 / (1 + np.exp(-np.clip(sums, -30, 30))) - toxic[rows]
-            used, back = np.unique(flat, return_inverse=True)
-            slope = np.bincount(back, error[row] * ratio[flat]) / len(rows) + DECAY * weights[used]
-            squares[used] += slope**2
-            weights[used] -= RATE * slope / np.sqrt(squares[used])
+            slope = np.bincount(flat, error[row], minlength=size) * ratio / len(rows) + DECAY * weights
+            squares += slope**2
+            weights -= RATE * slope / np.sqrt(squares)
             intercept_squares += error.mean() ** 2
             intercept -= RATE * error.mean() / np.sqrt(intercept_squares)
     return weights * ratio, intercept
