@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm import licenses, mixing, packing, simhash, token_files, tokens, toxicity
+from recordflow.llm import licenses, mixing, packing, projections, simhash, token_files, tokens, toxicity
 from recordflow.sources.workspace import run_folder
 
 
@@ -58,3 +58,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_toxicity(docs.select("doc_id", "text"), model).select(
         "doc_id", is_held_out().alias("held_out"), "score", "predicted"
     )
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its near copies' group and number of links."""
+    return projections.near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))

@@ -161,8 +161,11 @@ class LicenseScanner:
         line = b" ".join([b"", *words, b""]).decode("utf-8", "surrogatepass")
         starts, base, found = [], set(), []
         word = at = 0
-        hits = sorted((end + 1 - size, value) for end, (size, value) in self._phrases.iter(line))
-        for start, (label, is_base) in hits:
+        hits = sorted((end + 1 - size, size, *value) for end, (size, value) in self._phrases.iter(line))
+        longest = {start: size for start, size, _, _ in hits}
+        for start, size, label, is_base in hits:
+            if size < longest[start] and not is_base:
+                continue  # the beginning of a longer notice
             # The number of spaces before a phrase is the number of its first word.
             word += line.count(" ", at, start)
             at = start

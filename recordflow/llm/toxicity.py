@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 #: Lengths of the character n-grams, in bytes of UTF-8.
 NGRAM_SIZES = (4, 5, 6)
@@ -152,5 +153,5 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFram
             )
 
     kept = docs.drop("score", "predicted")
-    schema = kept.schema.add("score", "double").add("predicted", "int")
+    schema = StructType([*kept.schema.fields, StructField("score", DoubleType()), StructField("predicted", IntegerType())])
     return kept.mapInArrow(scores, schema)
