@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm import licenses, mixing, packing, projections, simhash, token_files, tokens, toxicity
+from recordflow.llm import language, licenses, mixing, packing, projections, simhash, surrogates, token_files, tokens, toxicity
 from recordflow.sources.workspace import run_folder
 
 
@@ -63,3 +63,30 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding with its near copies' group and number of links."""
     return projections.near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document and every web page.
+
+    Documents have their source as host; pages have an address and markup. The
+    texts' likelihoods are learned from four fifths of the labelled documents.
+    """
+    docs = documents(spark, folder)
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    items = docs.select("doc_id", "text", F.col("source").alias("host")).unionByName(
+        pages.select(
+            "page_id", "html", language.declared_language(F.col("html")).alias("declared"), language.host_of(F.col("url")).alias("host")
+        ),
+        allowMissingColumns=True,
+    )
+    return language.identify_languages(items, language.fit_languages(docs.where(~is_held_out())))
+
+
+def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with surrogates for personal data, under the session's key."""
+    return surrogates.replace_personal_data(documents(spark, folder), surrogate_key(spark))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret that surrogates depend on, from ``spark.recordflow.surrogates.key``."""
+    return spark.conf.get("spark.recordflow.surrogates.key", "recordflow")
