@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm import language, licenses, mixing, packing, projections, simhash, surrogates, token_files, tokens, toxicity
+from recordflow.llm import language, licenses, mixing, packing, phrases, projections, simhash, surrogates, token_files, tokens, toxicity
 from recordflow.sources.workspace import run_folder
 
 
@@ -90,3 +90,8 @@ def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def surrogate_key(spark: SparkSession) -> str:
     """The secret that surrogates depend on, from ``spark.recordflow.surrogates.key``."""
     return spark.conf.get("spark.recordflow.surrogates.key", "recordflow")
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents, and how alike they stay when half of a text is replaced."""
+    return phrases.compare_with_edits(documents(spark, folder))

@@ -64,33 +64,16 @@ def source_targets(
     )
 
 
-def mix_sources(
-    docs: DataFrame,
-    *,
-    weights: tuple[int, ...] = WEIGHTS,
-    share: float = SHARE,
-    repeats: int = MOST_REPEATS,
-    seed: int = 0,
-) -> DataFrame:
-    """How much of each document of ``docs`` (doc_id, text, source) the mix takes.
+def _hash(seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - LEVELS * LEVEL_BITS)
 
-    Returns doc_id, size (words), source_size, target, taken (words, repeats
-    counted), copies (times the document is taken) and source. A null text has
-    size 0; a null source is a source of its own. Documents are taken whole, so
-    a source may miss its target by up to half the document at its threshold.
-    Rows that repeat a doc_id share their hash and are taken together. An empty
-    table stays empty.
+
+def _mix_plan(sized: DataFrame, weights: tuple[int, ...], share: float, repeats: int) -> DataFrame:
+    """One row per source: its target, how often it takes all documents, and the hash below which once more.
+
+    ``sized`` has source, size and _hash of every document.
     """
     hash_bits = LEVELS * LEVEL_BITS
-    sized = staged(
-        docs.select(
-            "doc_id",
-            "source",
-            word_count(F.col("text")).alias("size"),
-            F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - hash_bits).alias("_hash"),
-        ),
-        "mix-sizes",
-    )
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     whole = F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0))
     targets = staged(
@@ -129,14 +112,54 @@ def mix_sources(
     # The last bucket is taken if that comes nearer to the target.
     nearer = (2 * F.col("_left") > F.col("_held")).cast("long")
     thresholds = at.select("_of", (F.col("_bucket") + nearer).alias("_threshold"))
-    plan = staged(
+    return staged(
         targets.drop("_left").join(thresholds, F.col("source").eqNullSafe(F.col("_of")), "left").drop("_of")
         .withColumnRenamed("source", "_of"),
         "mix-plan",
     )
+
+
+def _copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """Adds the plan's columns and ``copies`` to documents with a source and a _hash."""
     once_more = F.coalesce(F.col("_hash") < F.col("_threshold"), F.lit(False)).cast("long")
-    return (
-        sized.join(plan, F.col("source").eqNullSafe(F.col("_of")))
-        .withColumn("copies", F.col("_whole") + once_more)
-        .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", "source")
+    return docs.join(plan, F.col("source").eqNullSafe(F.col("_of"))).withColumn("copies", F.col("_whole") + once_more)
+
+
+def mix_sources(
+    docs: DataFrame,
+    *,
+    weights: tuple[int, ...] = WEIGHTS,
+    share: float = SHARE,
+    repeats: int = MOST_REPEATS,
+    seed: int = 0,
+) -> DataFrame:
+    """How much of each document of ``docs`` (doc_id, text, source) the mix takes.
+
+    Returns doc_id, size (words), source_size, target, taken (words, repeats
+    counted), copies (times the document is taken) and source. A null text has
+    size 0; a null source is a source of its own. Documents are taken whole, so
+    a source may miss its target by up to half the document at its threshold.
+    Rows that repeat a doc_id share their hash and are taken together. An empty
+    table stays empty.
+    """
+    sized = staged(
+        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _hash(seed).alias("_hash")), "mix-sizes"
+    )
+    return _copies(sized, _mix_plan(sized, weights, share, repeats)).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", "source"
     )
+
+
+def mixed_documents(
+    docs: DataFrame,
+    *,
+    weights: tuple[int, ...] = WEIGHTS,
+    share: float = SHARE,
+    repeats: int = MOST_REPEATS,
+    seed: int = 0,
+) -> DataFrame:
+    """The mix itself: the rows of ``docs``, each as many times as :func:`mix_sources` takes it."""
+    sized = staged(docs.select("source", word_count(F.col("text")).alias("size"), _hash(seed).alias("_hash")), "mix-sizes")
+    plan = _mix_plan(sized, weights, share, repeats)
+    chosen = _copies(docs.withColumn("_hash", _hash(seed)), plan).where("copies > 0")
+    return chosen.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(*docs.columns)
