@@ -147,7 +147,7 @@ def _slices(columns: list[list]) -> Iterator[list[list]]:
 
 
 COMPARED_SCHEMA = (
-    "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+    "doc_id long, n_chars long, edited_sha256 string, fingerprint binary, edited_fingerprint binary, "
     "near_edited double, near_next double"
 )
 
@@ -165,8 +165,8 @@ def _compared(ids: list[int | None], texts: list[str]) -> pa.RecordBatch:
             pa.array(ids[:-1], pa.int64()),
             pa.array([len(text) for text in texts[:-1]], pa.int64()),
             pa.array([sha256(text.encode("utf-8", "surrogatepass")).hexdigest() for text in edited]),
-            pa.array([row.tobytes().hex() for row in own[:-1]]),
-            pa.array([row.tobytes().hex() for row in other]),
+            pa.array([row.tobytes() for row in own[:-1]], pa.binary()),
+            pa.array([row.tobytes() for row in other], pa.binary()),
             pa.array(likeness(own[:-1], other)),
             pa.array(likeness(own[:-1], own[1:])),
         ],
@@ -234,8 +234,9 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         .join(edge.where("place = 'first'").select(F.col("part").alias("_after"), F.col("text").alias("_following")), "_after")
         .select("doc_id", "text", "_following")
     )
-    return done.where("result is not null").select("result.*").union(pairs.mapInArrow(across, COMPARED_SCHEMA))
+    compared = done.where("result is not null").select("result.*").union(pairs.mapInArrow(across, COMPARED_SCHEMA))
+    return compared.withColumns({name: F.lower(F.hex(name)) for name in ("fingerprint", "edited_fingerprint")})
 
 
 def _as_fields(schema: str) -> str:
-    return schema.replace(" long", ":bigint").replace(" string", ":string").replace(" double", ":double")
+    return schema.replace(" long", ":bigint").replace(" string", ":string").replace(" binary", ":binary").replace(" double", ":double")

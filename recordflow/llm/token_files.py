@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ from recordflow.llm.tokens import END_ID, TextEncoder, vocabulary_size
 
 #: Ids after which a block is closed; a longer document has a block of its own.
 BLOCK_IDS = 1 << 18
-#: Texts encoded at once.
-BATCH_CHARS = 4_000_000
+#: Bytes of text encoded at once, or one text.
+BATCH_BYTES = 1_000_000
 
 BLOCK_SCHEMA = (
     "part int, start long, doc_ids array<long>, offsets array<long>, bits int, payload binary"
@@ -64,13 +65,13 @@ def unpack_ids(payload: bytes, bits: int, start: int, count: int) -> np.ndarray:
 
 
 def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of a bounded number of characters or one row."""
+    """The same rows in slices of a bounded number of bytes of text or one row."""
     for batch in batches:
-        sizes = np.cumsum([len(t) if t else 0 for t in batch.column("text").to_pylist()])
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64))
         done = 0
         while done < batch.num_rows:
             before = sizes[done - 1] if done else 0
-            end = max(done + 1, int(np.searchsorted(sizes, before + BATCH_CHARS, side="right")))
+            end = max(done + 1, int(np.searchsorted(sizes, before + BATCH_BYTES, side="right")))
             yield batch.slice(done, end - done)
             done = end
 
