@@ -11,19 +11,20 @@ right JSON types:
 
 Field names are case-sensitive and other fields are ignored.
 
-``try_parse_json`` rejects single quotes, duplicate names, trailing commas and
-other non-standard text, but it stops after the first value and so ignores
-text after it. Two wrappings make the check exact: ``[v]`` must parse as an
-array of exactly one object, which rules out anything after the object except
-a closing ``]``; and ``{"":v}`` must parse, which rules out that ``]``. The
-second parse only runs for the rare values holding a ``]``.
+``try_parse_json`` rejects single quotes, trailing commas and other
+non-standard text, but it stops after the first value and so ignores text
+after it. Two wrappings make the check exact: ``[v]`` must parse as an array of
+exactly one object, which rules out anything after the object except a closing
+``]``; and ``{"":v}`` must parse, which rules out that ``]``. The second parse
+only runs for the rare values holding a ``]``. Names may repeat inside nested
+fields, so the parser accepts repeated names and the top level is tested apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 INT32_MIN = -(2**31)
@@ -34,8 +35,16 @@ def _col(c: Column | str) -> Column:
     return c if isinstance(c, Column) else F.col(c)
 
 
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let the session's JSON parser accept names that repeat inside an object."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def json_object(value: Column | str) -> Column:
-    """The value as a variant object, or null unless it is exactly one standard JSON object."""
+    """The value as a variant object, or null unless it is exactly one standard JSON object.
+
+    The session must allow repeated names in variants (see :func:`allow_repeated_names`).
+    """
     v = _col(value)
     wrapped = F.try_parse_json(F.concat(F.lit("["), v, F.lit("]")))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
@@ -45,7 +54,9 @@ def json_object(value: Column | str) -> Column:
         F.instr(v, "]") > 0,
         F.try_parse_json(F.concat(F.lit('{"":'), v, F.lit("}"))).isNotNull(),
     ).otherwise(F.lit(True))
-    return F.when(wrapped.isNotNull() & one_element & is_object & no_tail, first)
+    names = F.json_object_keys(v)
+    no_repeat = F.size(names) == F.size(F.array_distinct(names))
+    return F.when(wrapped.isNotNull() & one_element & is_object & no_tail & no_repeat, first)
 
 
 def json_type(obj: Column, field: str) -> Column:
@@ -66,14 +77,11 @@ def json_int32(obj: Column, field: str) -> Column:
     anything else gives null.
     """
     t = json_type(obj, field)
-    number = F.try_variant_get(obj, f"$.{field}", "decimal(38,9)")
+    number = F.try_variant_get(obj, f"$.{field}", "bigint")
     is_number = (t == "BIGINT") | (t == "DOUBLE") | (t == "FLOAT") | t.startswith("DECIMAL")
-    from_number = F.when(
-        is_number & (number > F.lit(INT32_MIN - 1)) & (number < F.lit(INT32_MAX + 1)),
-        number.cast("bigint"),
-    )
+    from_number = F.when(is_number & number.between(INT32_MIN, INT32_MAX), number)
     text = F.try_variant_get(obj, f"$.{field}", "string")
-    parsed = F.when((t == "STRING") & text.rlike("^-?[0-9]+$"), text.try_cast("bigint"))
+    parsed = F.when((t == "STRING") & text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
     from_text = F.when(parsed.between(INT32_MIN, INT32_MAX), parsed)
     return F.coalesce(from_number, from_text)
 
@@ -83,53 +91,6 @@ def json_integer(obj: Column, field: str) -> Column:
     return F.when(json_type(obj, field) == "BIGINT", F.try_variant_get(obj, f"$.{field}", "bigint"))
 
 
-def movement_fields(value: Column | str) -> Column:
-    """Parse a movement value into ``struct<valid, name, amount, time>``.
-
-    ``valid`` is never null; ``name``, ``amount`` and ``time`` are null for an
-    invalid value.
-    """
-    obj = json_object(value)
-    name = json_string(obj, "Name")
-    amount = json_int32(obj, "amount")
-    time = json_string(obj, "time")
-    valid = F.coalesce(name.isNotNull() & amount.isNotNull() & time.isNotNull(), F.lit(False))
-    return F.struct(
-        valid.alias("valid"),
-        F.when(valid, name).alias("name"),
-        F.when(valid, amount).alias("amount"),
-        F.when(valid, time).alias("time"),
-    )
-
-
-def balance_fields(value: Column | str) -> Column:
-    """Parse a published balance value into ``struct<valid, amount, time>``.
-
-    The rules are the movement rules without ``Name``: ``amount`` a JSON number
-    truncated toward zero or an integer string in the 32-bit range, ``time`` a
-    JSON string.
-    """
-    obj = json_object(value)
-    amount = json_int32(obj, "amount")
-    time = json_string(obj, "time")
-    valid = F.coalesce(amount.isNotNull() & time.isNotNull(), F.lit(False))
-    return F.struct(
-        valid.alias("valid"),
-        F.when(valid, amount).alias("amount"),
-        F.when(valid, time).alias("time"),
-    )
-
-
-def balance_state_fields(value: Column | str) -> Column:
-    """Read a balance table value: ``struct<amount, time>`` with a JSON integer
-    ``amount`` and a JSON string ``time``, both null unless the value is such an object."""
-    obj = json_object(value)
-    amount = json_integer(obj, "amount")
-    time = json_string(obj, "time")
-    ok = amount.isNotNull() & time.isNotNull()
-    return F.struct(F.when(ok, amount).alias("amount"), F.when(ok, time).alias("time"))
-
-
 def balance_json(amount: Column | str, time: Column | str) -> Column:
     """The published balance value ``{"amount": <integer>, "time": <string>}``."""
     return F.to_json(F.struct(_col(amount).cast("bigint").alias("amount"), _col(time).alias("time")))
@@ -185,6 +146,7 @@ def with_json_fields(
     down with the whole parse copied into its condition. Both keep the
     generated code small enough for the JVM to compile.
     """
+    allow_repeated_names(df.sparkSession)
     obj = "_json_obj"
     staged = df.withColumn(obj, json_object(value))
     raw = {f: f"_json_{f}" for f in readers}
@@ -202,15 +164,15 @@ def with_json_fields(
 
 
 def with_movement_fields(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``valid, name, amount, time`` read from movement values (see :func:`movement_fields`)."""
+    """Add ``valid, name, amount, time`` read from movement values."""
     return with_json_fields(df, MOVEMENT_READERS, value)
 
 
 def with_balance_fields(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``valid, amount, time`` read from published balance values (see :func:`balance_fields`)."""
+    """Add ``valid, amount, time`` read from published balance values."""
     return with_json_fields(df, BALANCE_READERS, value)
 
 
 def with_balance_state_fields(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``amount, time`` read from balance table values (see :func:`balance_state_fields`)."""
+    """Add ``amount, time`` read from balance table values."""
     return with_json_fields(df, BALANCE_STATE_READERS, value, valid=None)

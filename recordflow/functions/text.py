@@ -13,31 +13,14 @@ from pyspark.sql import functions as F
 ALLOWED_COLORS = ("red", "green", "blue")
 
 
-# Letters that have case, and characters that case mapping looks through
-# (combining marks, format characters, modifier letters and symbols, and the
-# in-word punctuation apostrophe, period, colon, middle dot and their kin).
-_CASED = r"[\p{Lu}\p{Ll}\p{Lt}]"
-_CASE_IGNORABLE = (
-    r"[\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:\u00B7\u00AD\u0387\u05F4"
-    r"\u2018\u2019\u2024\u2027\uFE13\uFE52\uFE55\uFF07\uFF0E\uFF1A]"
-)
-# A capital sigma ending a word: a cased letter before it (looking through up
-# to 16 case-ignorable characters) and no cased letter after it.
-_FINAL_SIGMA = f"(?<={_CASED}{_CASE_IGNORABLE}{{0,16}})\u03A3(?!{_CASE_IGNORABLE}*{_CASED})"
-
 
 def lowercase(col: Column | str) -> Column:
-    """Lower-case text with the locale-independent Unicode mapping.
+    """Lower-case text with the full Unicode mapping, whatever the machine's locale.
 
-    Spark's ``lower`` applies the full Unicode mapping independent of the
-    machine's locale (a dotted capital I becomes ``i`` followed by U+0307) but
-    not the context rule for a word-final capital sigma, which must become
-    ``ς``. That rule is applied first, and only to text holding a capital
-    sigma, so other text costs one substring test. Nulls stay null.
+    A dotted capital I becomes ``i`` and U+0307, a capital sigma that ends a word
+    ``ς``. Nulls stay null.
     """
-    c = col if isinstance(col, Column) else F.col(col)
-    sigma = F.when(F.instr(c, "\u03A3") > 0, F.regexp_replace(c, _FINAL_SIGMA, "\u03C2")).otherwise(c)
-    return F.lower(sigma)
+    return F.lower(col)
 
 
 def tokens(col: Column | str) -> Column:

@@ -13,14 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted shape of a local date-time text; the calendar is checked by the cast.
-LOCAL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?$"
-
-# Output format of a parsed time: milliseconds, cut rather than rounded.
-MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
-
-# Output format of a generated time: microseconds.
-MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-
+LOCAL_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?\z"
 
 def parse_local_time(text: Column | str) -> Column:
     """``timestamp_ntz`` of an accepted time text, null for any other text."""
@@ -28,11 +21,11 @@ def parse_local_time(text: Column | str) -> Column:
     return F.when(t.rlike(LOCAL_TIME_PATTERN), t.try_cast("timestamp_ntz"))
 
 
-def format_millis(ts: Column | str) -> Column:
-    """A time as ``yyyy-MM-ddTHH:mm:ss.SSS``."""
-    return F.date_format(ts if isinstance(ts, Column) else F.col(ts), MILLIS_FORMAT)
-
+def format_local_time(time: Column | str, digits: int = 3) -> Column:
+    """A ``timestamp_ntz`` as ``yyyy-MM-ddTHH:mm:ss.`` and ``digits`` fraction digits, cut off.
 
-def format_micros(ts: Column | str) -> Column:
-    """A time as ``yyyy-MM-ddTHH:mm:ss.SSSSSS``."""
-    return F.date_format(ts if isinstance(ts, Column) else F.col(ts), MICROS_FORMAT)
+    Built from the time's own text, so no time zone can shift it.
+    """
+    text = (time if isinstance(time, Column) else F.col(time)).cast("timestamp_ntz").cast("string")
+    fraction = F.rpad(F.substring(text, 21, digits), digits, "0")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."), fraction)

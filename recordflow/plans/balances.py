@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.jsonfields import (
+    allow_repeated_names,
     balance_json,
     drop_field,
     json_int32,
@@ -29,11 +30,10 @@ from recordflow.functions.jsonfields import (
     with_movement_fields,
 )
 from recordflow.functions.duckdb_fragments import MOVEMENTS_CTE, json_records_cte, local_time_sql
-from recordflow.functions.times import format_millis, parse_local_time
+from recordflow.functions.times import format_local_time, parse_local_time
 from recordflow.operators.running import running_aggregate
 from recordflow.sources.topics import distinct_records
 
-TYPED_COLUMNS = ["seq", "valid", "name", "amount", "time"]
 
 
 def typed_movements(records: DataFrame) -> DataFrame:
@@ -81,6 +81,7 @@ def invalid_movement_reasons(records: DataFrame) -> DataFrame:
     JSON object, ``Name`` missing or not a string, ``amount`` missing or not
     an integer in the 32-bit range, ``time`` missing or not a string.
     """
+    allow_repeated_names(records.sparkSession)
     recs = distinct_records(records, "value").withColumn("_obj", json_object("value"))
     obj = F.col("_obj")
     checks = F.struct(
@@ -146,7 +147,7 @@ def balances_newest_time(movements: DataFrame) -> DataFrame:
     """Balances whose time is the newest parsed movement time, as milliseconds text."""
     return movements.groupBy("name").agg(
         F.sum("amount").cast("bigint").alias("amount"),
-        format_millis(F.max(parse_local_time("time"))).alias("time"),
+        format_local_time(F.max(parse_local_time("time"))).alias("time"),
     )
 
 

@@ -58,11 +58,6 @@ def word_count_output_records(spark: SparkSession, root: str) -> DataFrame:
     return words.word_count_records(words.count_words(_topic(spark, root, "text_lines")))
 
 
-def cached_word_count_updates(spark: SparkSession, root: str) -> DataFrame:
-    """The word count's output records as a cached changelog publishes them at each commit."""
-    return words.cached_count_updates(_topic(spark, root, "text_lines"))
-
-
 def token_positions(spark: SparkSession, root: str) -> DataFrame:
     """Every token of every text line with its 0-based position."""
     return words.token_positions(_topic(spark, root, "text_lines"))
@@ -353,11 +348,6 @@ def movement_peek_count(spark: SparkSession, root: str) -> DataFrame:
 # --- reading topics -------------------------------------------------------------
 
 
-def read_records(spark: SparkSession, root: str, topic: str = "movements") -> DataFrame:
-    """One raw topic as records, one per seq; ordering by seq gives arrival order."""
-    return distinct_records(_topic(spark, root, topic), "ts", "key", "value")
-
-
 # Reference queries in DuckDB SQL over the raw topic tables for the record
 # operators above, used by the tests to check their Spark plans.
 

@@ -27,11 +27,6 @@ def count_records(df: DataFrame, key: str, n: str = "n") -> DataFrame:
     return df.select(F.col(key).cast("string").alias("key"), count_to_bytes(n).alias("value"))
 
 
-def write_records(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write records to a sink folder as Parquet."""
-    df.write.mode(mode).parquet(path)
-
-
 def save_table(df: DataFrame, path: str) -> DataFrame:
     """Write a table to ``path`` (replacing it) and return it read back.
 

@@ -101,15 +101,12 @@ def distinct_records(df: DataFrame, *columns: str) -> DataFrame:
     return df.select(*keep).distinct()
 
 
-def distinct_stream_records(
-    df: DataFrame, *columns: str, late_after: str = "10 minutes"
-) -> DataFrame:
-    """Streaming form of :func:`distinct_records` with bounded state.
+def distinct_stream_records(df: DataFrame, *columns: str) -> DataFrame:
+    """Streaming form of :func:`distinct_records`.
 
-    The stream arrives in ``seq`` order and ``ts`` rises with ``seq``, so a
-    record's first copy is never behind the watermark. State only holds the
-    ``seq`` of records newer than ``late_after`` behind the latest ``ts``; an
-    older copy is behind the watermark and dropped as the repeat it is.
+    State holds the ``seq`` of every record seen, so a record counts once
+    however late it or its copy arrives. Use a state store on disk, such as
+    RocksDB, for long streams.
     """
     keep = ["seq", "ts", *[c for c in columns if c not in ("seq", "ts")]] if columns else df.columns
-    return df.select(*keep).withWatermark("ts", late_after).dropDuplicatesWithinWatermark(["seq"])
+    return df.select(*keep).dropDuplicates(["seq"])

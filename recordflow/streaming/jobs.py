@@ -5,12 +5,9 @@ updates its job publishes; the ``run_*`` functions replay a topic export into
 a landing folder part by part and run the job after each part on one
 checkpoint, exactly as a long-running job resumes after stops.
 
-Copies of a record share its ``seq`` and ``ts``. Streams drop them with
-``dropDuplicatesWithinWatermark`` on ``seq``: state only holds the ``seq`` of
-recent records, and a copy arriving after the watermark is dropped as late,
-which is right because its first copy was already applied. Jobs whose result
-does not change when a record is applied twice (latest value per key) skip
-this step.
+Copies of a record share its ``seq``, whose values the streams keep as state, so
+that no copy counts twice and no late record is lost. Jobs whose result does not
+change when a record is applied twice (latest value per key) skip this step.
 
 Aggregates keep state per key with no timeout or watermark on the aggregate,
 since expiring a word, color or account would change totals; for large
@@ -337,26 +334,6 @@ def materialized_counts(run: StreamRun, parts: int = 3, name: str = "word_count"
     )
 
 
-# Largest number of changed keys per micro-batch that is broadcast to pick
-# their rows out of a base table; above it the base table is joined by shuffle.
-BROADCAST_KEYS = 1_000_000
-
-
-def base_rows_of(base: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """The rows of ``base`` whose ``key`` occurs in ``updates``.
-
-    A micro-batch changes few keys next to a large table. When the changed keys
-    are at most ``BROADCAST_KEYS`` (counted, not estimated) they are broadcast
-    and the base table is filtered where it lies, with no shuffle of it; the
-    result then holds at most that many rows, since ``base`` has one row per
-    key. Otherwise the filter is a shuffled semi join.
-    """
-    keys = updates.select(key).distinct()
-    if keys.count() <= BROADCAST_KEYS:
-        return base.join(F.broadcast(keys), on=key, how="left_semi")
-    return base.join(keys, on=key, how="left_semi")
-
-
 def run_balance_upsert(
     run: StreamRun, base_table: DataFrame, parts: int = 3, name: str = "balance_upsert"
 ) -> DataFrame:
@@ -375,8 +352,7 @@ def run_balance_upsert(
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            changed = base_rows_of(base, batch, "name")
-            rows = batch.alias("u").join(changed.alias("b"), on="name", how="left").select(
+            rows = batch.alias("u").join(base.alias("b"), on="name", how="left").select(
                 "name",
                 (F.coalesce(F.col("b.amount"), F.lit(0)) + F.col("u.amount")).cast("bigint").alias("amount"),
                 F.col("u.time").alias("time"),

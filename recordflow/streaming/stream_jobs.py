@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.operators.fold import BALANCE_INITIAL, BALANCE_ZERO, balance_combine, balance_step
 from recordflow.plans.balances import balance_snapshot
 from recordflow.sources.topics import TOPICS, read_topic
 from recordflow.sources.workspace import run_folder
@@ -32,10 +31,7 @@ from recordflow.streaming.jobs import (
     run_latest_upsert,
     run_movement_ingest,
     run_word_count_stream,
-    typed_movement_stream,
-    vote_stream,
 )
-from recordflow.streaming.keyed_state import fold_step, run_keyed_state_job, running_count_step
 
 
 def _run(spark: SparkSession, root: str, topic: str, name: str) -> StreamRun:
@@ -98,13 +94,6 @@ def current_favorite_count_stream(spark: SparkSession, root: str) -> DataFrame:
     return final_values(changelog, ["color"]).select("color", "n")
 
 
-def per_record_changelog_stream(spark: SparkSession, root: str) -> DataFrame:
-    """``seq, color, n``: one update per valid vote from the stream, each color's count so far."""
-    run = _run(spark, root, "vote_lines", "per_record_changelog_stream")
-    rows = run_keyed_state_job(run, vote_stream, running_count_step("color"), "color_steps")
-    return rows.select("seq", "color", "n")
-
-
 # --- keyed tables ---------------------------------------------------------------
 
 
@@ -141,18 +130,6 @@ def account_balance_exactly_once(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def fold_by_key_stream(spark: SparkSession, root: str) -> DataFrame:
-    """``name, value``: each account's JSON state from the streaming keyed fold, last update per name."""
-    run = _run(spark, root, "movements", "fold_stream")
-
-    def valid(stream: DataFrame) -> DataFrame:
-        return typed_movement_stream(stream).filter("valid").select("seq", "name", "amount", "time")
-
-    step = fold_step("name", ["amount", "time"], BALANCE_ZERO, balance_step, balance_combine, BALANCE_INITIAL)
-    changelog = run_keyed_state_job(run, valid, step, "balance_fold")
-    return final_values(changelog, ["name"]).select("name", "value")
-
-
 def resume_balance(spark: SparkSession, root: str) -> DataFrame:
     """``name, amount, time``: the streaming balance job stopped at the median ``seq`` and resumed."""
     run = _run(spark, root, "movements", "resume_balance")

@@ -59,20 +59,3 @@ def test_drop_name_equals_plain_json_over_whole_table(spark, topics):
             fields = json.loads(r.value)
             name = fields.pop("Name")
             assert got[r.seq] == (name, fields)
-
-
-def test_changed_rows_are_picked_from_the_base_table_without_shuffling_it(spark):
-    from recordflow.streaming.jobs import base_rows_of
-
-    base = spark.createDataFrame(
-        [("alice", 5), ("bob", 7), ("carol", None), ("dave", 1)], "name string, amount bigint"
-    )
-    updates = spark.createDataFrame(
-        [("bob", 1), ("bob", 2), ("erin", 3), (None, 4)], "name string, amount bigint"
-    )
-    picked = base_rows_of(base, updates, "name")
-    plan = physical(spark, picked)
-    assert sorted(picked.collect()) == [("bob", 7)]
-    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
-    assert "BroadcastExchange" in plan
-    assert plan.count("Exchange hashpartitioning") == 1  # the distinct of the changed keys only

@@ -57,28 +57,3 @@ def test_delimiters(spark):
     assert [(r.b, r.a) for r in rows] == [
         ("u", "red"), ("u", "x,red"), ("u", "red,"), ("", "red"), ("u", ""), ("nocomma", None)
     ]
-
-
-def test_cached_updates_end_at_the_word_count(spark):
-    import datetime as dt
-
-    from recordflow.functions.codec import bytes_to_count
-
-    t0 = dt.datetime(2026, 3, 1)
-    rows = [(i, t0 + dt.timedelta(seconds=7 * i), None, v)
-            for i, v in enumerate(["a b", "b", "A  c", None, "b", "c c", "", "a"])]
-    rows.append(rows[1])  # an at-least-once copy
-    df = spark.createDataFrame(rows, "seq bigint, ts timestamp, key string, value string")
-    updates = words.cached_count_updates(df, commit_interval_seconds=20)
-    got = [(r.commit, r.first_seq, r.key, r.n) for r in updates.select(
-        "commit", "first_seq", "key", bytes_to_count("value").alias("n")).orderBy("commit", "first_seq", "key").collect()]
-    # seconds 0, 7, 14 -> commit 0; 21 (null), 28, 35 -> commit 1; 42, 49 -> commit 2
-    assert got == [
-        (0, 0, "a", 2), (0, 0, "b", 2), (0, 2, "", 1), (0, 2, "c", 1),
-        (1, 4, "b", 3), (1, 5, "c", 3),
-        (2, 6, "", 2), (2, 7, "a", 3),
-    ]
-    final = {}
-    for commit, _, key, n in got:
-        final[key] = n
-    assert final == {r.word: r.n for r in words.count_words(df.drop("ts")).collect()}
