@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.staging import staged
+from recordflow.llm.staging import in_small_batches, staged
 
 #: Character n-grams of these many bytes, hashed into 2 ** HASH_BITS counters.
 NGRAM_SIZES = (2, 3, 4)
@@ -131,7 +131,7 @@ def text_evidence(items: DataFrame, model: tuple[list[str], np.ndarray]) -> Data
                 [*kept.columns, pa.array(found, pa.list_(pa.float64()))], names=[*kept.schema.names, "likelihoods"]
             )
 
-    kept = items.drop("text", "html")
+    kept = in_small_batches(items).drop("text", "html")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields)
     return items.select(*kept.columns, "text", "html").mapInArrow(run, f"{schema}, likelihoods array<double>")
 

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.llm.staging import in_small_batches
+
 #: Phrases whose places and labels are always reported, as words.
 BASE_PHRASES = {
     "mit license": "mit",
@@ -224,4 +226,4 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
                 names=["doc_id", *(name for name, _ in RESULT_FIELDS)],
             )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, RESULT_SCHEMA)
+    return in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, RESULT_SCHEMA)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.llm.staging import staged
+from recordflow.llm.staging import in_small_batches, staged
 from recordflow.llm.token_files import text_batches
 from recordflow.llm.tokens import END_ID, TextEncoder
 
@@ -129,7 +129,7 @@ def token_pieces(
             )
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pieces, schema)
+    return in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pieces, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.staging import staged
+from recordflow.llm.staging import in_small_batches, staged
 
 #: Levels whose phrase names a fingerprint samples, the first being phrases of characters.
 LEVELS = (2, 3)
@@ -130,7 +130,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
                 prints = [row.tobytes().hex() for row in fingerprints(texts)]
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(prints)], names=["doc_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, fingerprint string")
+    return in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, fingerprint string")
 
 
 def _slices(columns: list[list]) -> Iterator[list[list]]:
@@ -211,7 +211,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     edges = pa.struct([("part", pa.int32()), ("place", pa.string()), ("doc_id", pa.int64()), ("text", pa.string())])
     result = pa.struct([*_compared([None, None], ["", ""]).schema])
     done = staged(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+        in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         .repartitionByRange(F.desc_nulls_last("doc_id"))
         .sortWithinPartitions(F.desc_nulls_last("doc_id"), "text")
         .mapInArrow(run, f"result struct<{_as_fields(COMPARED_SCHEMA)}>, edge struct<part:int,place:string,doc_id:bigint,text:string>"),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm.components import connected_components
-from recordflow.llm.staging import staged
+from recordflow.llm.staging import in_small_batches, staged
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -79,7 +79,7 @@ def fingerprints(docs: DataFrame, words_each: int = SHINGLE_WORDS) -> DataFrame:
                     [part.column("doc_id"), pa.array(prints.view(np.int64))], names=["doc_id", "fingerprint"]
                 )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+    return in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run, "doc_id long, fingerprint long"
     )
 

@@ -19,3 +19,20 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: Texts handed to a Python worker at once.
+TEXTS_PER_BATCH = 1_000
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """``texts`` itself; its session now hands Python workers fewer rows at once.
+
+    Spark's default of 10,000 rows takes much memory where rows hold whole
+    documents. The setting stays, since it takes effect when a query runs.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    conf = texts.sparkSession.conf
+    if not 0 < int(conf.get(name)) <= TEXTS_PER_BATCH:
+        conf.set(name, str(TEXTS_PER_BATCH))
+    return texts

@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.llm.staging import in_small_batches
 from recordflow.llm.tokens import END_ID, TextEncoder, vocabulary_size
 
 #: Ids after which a block is closed; a longer document has a block of its own.
@@ -122,7 +123,7 @@ def write_token_files(
             yield block()
 
     (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+        in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(blocks, BLOCK_SCHEMA)

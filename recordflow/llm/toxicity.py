@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from recordflow.llm.staging import in_small_batches
+
 #: Lengths of the character n-grams, in bytes of UTF-8.
 NGRAM_SIZES = (4, 5, 6)
 #: N-grams are hashed into 2 ** HASH_BITS features.
@@ -51,10 +53,9 @@ class NgramFeatures:
 def fit(features: list[np.ndarray], toxic: np.ndarray, seed: int = 7) -> tuple[np.ndarray, float]:
     """Weights and intercept for texts with the given features; ``toxic`` is 0 or 1 each."""
     size = 1 << HASH_BITS
-    counts = [
-        np.bincount(np.concatenate([f for f, t in zip(features, toxic) if t == kind] or [np.empty(0, np.int64)]), minlength=size) + 1.0
-        for kind in (0, 1)
-    ]
+    counts = np.ones((2, size))
+    for held, kind in zip(features, toxic):
+        counts[kind, held] += 1
     totals = [counts[kind] / (np.sum(toxic == kind) + 2.0) for kind in (0, 1)]
     ratio = np.log(totals[1] / totals[0])
     # What only a text or two holds says nothing about others.
@@ -108,7 +109,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, most_per_class: int = MO
     def model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, toxic = [], []
         for batch in batches:
-            held += [np.frombuffer(f, np.int32).copy() for f in batch.column("features").to_pylist()]
+            held += [np.frombuffer(f, np.int32) for f in batch.column("features").to_pylist()]
             toxic += batch.column("toxic").to_pylist()
         if 0 < sum(toxic) < len(toxic):
             weights, intercept = fit(held, np.array(toxic))
@@ -121,7 +122,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, most_per_class: int = MO
             )
 
     # The sample is bounded, so it fits into a broadcast and one task.
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    sample = in_small_batches(docs).select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
     fitted = (
         sample.mapInArrow(features, "doc_id long, toxic int, features binary")
         .repartition(1).sortWithinPartitions("doc_id", "toxic", "features")
@@ -152,6 +153,6 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFram
                 names=[*batch.schema.names, "score", "predicted"],
             )
 
-    kept = docs.drop("score", "predicted")
+    kept = in_small_batches(docs).drop("score", "predicted")
     schema = StructType([*kept.schema.fields, StructField("score", DoubleType()), StructField("predicted", IntegerType())])
     return kept.mapInArrow(scores, schema)
