@@ -1,15 +1,15 @@
-"""Near-duplicate vectors by sorted projection passes.
+"""Near-duplicate vectors by comparing all pairs.
 
-A pass gives each vector a key: the concatenated signs of its products with
-random directions. In the order of these keys, similar vectors lie close
-together, and each is compared with its neighbours. Several passes with other
-directions find what one order tears apart. The links found tie vectors into
-groups; within each group all direct links are then counted exactly.
+Equal vectors are merged first. The distinct ones are dealt into blocks, and
+every pair of blocks is compared by one task, so that each link is found and
+counted exactly once, however many vectors there are and however dense they lie.
+The work grows with the square of the number of distinct vectors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +19,12 @@ from pyspark.sql import functions as F
 from recordflow.llm.components import connected_components
 from recordflow.llm.staging import staged
 
-#: Orders in which vectors are compared with their neighbours.
-PASSES = 10
-#: Signs per key.
-KEY_BITS = 60
-#: Each vector is compared with this many before and after it at least.
-WINDOW = 512
-#: Members of a group that one task compares with as many others.
-BLOCK = 1_024
+#: Blocks that vectors are dealt into at least, and the bytes of one block at most.
+LEAST_BLOCKS, BLOCK_BYTES = 8, 1 << 25
+#: Rows that are multiplied with as many others at once.
+TILE = 1_024
 
-VECTOR_SCHEMA = "vec_id long, vector binary"
+VECTOR_SCHEMA = "vec_id long, digest binary, vector binary"
 
 
 def _matrix(vectors: list[bytes]) -> np.ndarray:
@@ -36,185 +32,140 @@ def _matrix(vectors: list[bytes]) -> np.ndarray:
 
 
 def unit_vectors(embeddings: DataFrame) -> DataFrame:
-    """vec_id and the vector at length one, as doubles; without those that have no direction."""
+    """vec_id, and the vector at length one, as doubles, with its SHA-256.
+
+    Both are null for vectors without a direction or without an id.
+    """
+
+    def unit(vec_id: int | None, values: list[float] | None) -> bytes | None:
+        if vec_id is None or not values or None in values:
+            return None
+        vector = np.array(values, np.float64)
+        largest = np.abs(vector).max()
+        if not np.isfinite(largest) or largest == 0:
+            return None
+        vector /= largest  # keeps squares within range
+        return (vector / np.linalg.norm(vector)).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, vectors = [], []
-            for vec_id, values in zip(batch.column("vec_id").to_pylist(), batch.column("embedding").to_pylist()):
-                if vec_id is None or not values or None in values:
-                    continue
-                vector = np.array(values, np.float64)
-                largest = np.abs(vector).max()
-                if np.isfinite(largest) and largest > 0:
-                    vector /= largest  # keeps squares within range
-                    ids.append(vec_id)
-                    vectors.append((vector / np.linalg.norm(vector)).tobytes())
+            ids = batch.column("vec_id")
+            vectors = list(map(unit, ids.to_pylist(), batch.column("embedding").to_pylist()))
+            digests = [v and sha256(v).digest() for v in vectors]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(vectors, pa.binary())], names=["vec_id", "vector"]
+                [ids, pa.array(digests, pa.binary()), pa.array(vectors, pa.binary())], names=["vec_id", "digest", "vector"]
             )
 
     return embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").mapInArrow(run, VECTOR_SCHEMA)
 
 
-def _sort_keys(passes: int, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = 1 << np.arange(KEY_BITS, dtype=np.int64)[::-1]
-        for batch in batches:
-            ids, vectors = batch.column("vec_id").to_numpy(), batch.column("vector").to_pylist()
-            sizes = np.array([len(v) for v in vectors])
-            for size in np.unique(sizes).tolist():
-                rows = np.flatnonzero(sizes == size)
-                matrix = _matrix([vectors[r] for r in rows])
-                for number in range(passes):
-                    directions = np.random.default_rng([seed, number, size]).standard_normal((size // 8, KEY_BITS))
-                    keys = (matrix @ directions > 0) @ weights
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(np.full(len(rows), size)), pa.array(np.full(len(rows), number)), pa.array(keys),
-                            pa.array(ids[rows]), pa.array([vectors[r] for r in rows], pa.binary()),
-                        ],
-                        names=["size", "pass", "key", "vec_id", "vector"],
-                    )
-
-    return run
-
-
-def link_groups(near: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric table of links the first row that links lead to."""
-    group = np.arange(len(near))
+def join_groups(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``group``, the first row of each row's group, after linking the rows ``a`` with the rows ``b``."""
     while True:
-        lower = np.where(near, group, len(near)).min(axis=1, initial=len(near))
-        lower = np.minimum(group, lower)
-        if (lower == group).all():
+        apart = group[a] != group[b]
+        if not apart.any():
             return group
-        group = lower
-
-
-def _neighbour_links(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Links within windows of sorted rows: each block is compared with itself and the one before."""
+        a, b = a[apart], b[apart]
+        group = group.copy()
+        np.minimum.at(group, np.maximum(group[a], group[b]), np.minimum(group[a], group[b]))
+        while (group[group] != group).any():
+            group = group[group]
 
-    def compare(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
-        ids, matrix = np.array([r[0] for r in rows]), _matrix([r[1] for r in rows])
-        near = matrix @ matrix.T >= least
-        np.fill_diagonal(near, False)
-        linked = np.flatnonzero(near.any(axis=1))
-        ids = ids[linked]
-        group = link_groups(near[np.ix_(linked, linked)])
-        member = np.flatnonzero(group != np.arange(len(group)))
-        return pa.RecordBatch.from_arrays([pa.array(ids[member]), pa.array(ids[group[member]])], names=["node", "other"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before: list[tuple[int, bytes]] = []
-        block: list[tuple[int, bytes]] = []
-        order = None
-        for batch in batches:
-            sizes, passes, _, ids, vectors = (c.to_pylist() for c in batch.columns)
-            for size, number, vec_id, vector in zip(sizes, passes, ids, vectors):
-                if (size, number) != order or len(block) == WINDOW:
-                    if block:
-                        yield compare(before + block)
-                    before, block = (block, []) if (size, number) == order else ([], [])
-                    order = (size, number)
-                block.append((vec_id, vector))
-        if block:
-            yield compare(before + block)
-
-    return run
 
+def compare_blocks(matrix: np.ndarray, copies: np.ndarray, side: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Per row the copies it links with, and the first row that links lead to.
 
-def _count_links(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per member of two blocks of a group, its links into the other block.
-
-    Rows come sorted by group and pair of blocks; ``side`` tells the blocks apart.
+    Rows of side 0 are compared with those of side 1, or with each other if
+    there is no side 1 at all.
     """
+    links, group = np.zeros(len(matrix), np.int64), np.arange(len(matrix))
+    first, second = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+    alone = not len(second)
+    second = first if alone else second
+    for i in range(0, len(first), TILE):
+        rows = first[i : i + TILE]
+        for j in range(i if alone else 0, len(second), TILE):
+            columns = second[j : j + TILE]
+            near = matrix[rows] @ matrix[columns].T >= least
+            if alone and i == j:
+                near = np.triu(near, 1)
+            a, b = np.nonzero(near)
+            a, b = rows[a], columns[b]
+            if len(a):
+                np.add.at(links, a, copies[b])
+                np.add.at(links, b, copies[a])
+                group = join_groups(group, a, b)
+    return links, group
+
+
+def _all_links(distinct: DataFrame, least: float) -> DataFrame:
+    """node, other and links: for each pair of blocks the linked nodes, one that they lead to, and their number of links."""
+    size = F.octet_length("vector")
+    blocks = distinct.groupBy(size.alias("_size")).agg(
+        F.greatest(F.lit(LEAST_BLOCKS), F.ceil(F.count("*") * F.first(size) / F.lit(BLOCK_BYTES))).cast("long").alias("_blocks")
+    )
+    own = F.pmod(F.xxhash64("node"), F.col("_blocks"))
+    # A block is side 0 of its pairs with later blocks and side 1 of those with earlier ones.
+    dealt = (
+        distinct.join(F.broadcast(blocks), size == F.col("_size"))
+        .withColumn("_own", own)
+        .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
+        .select(
+            "_size", F.least("_own", "_other").alias("_a"), F.greatest("_own", "_other").alias("_b"),
+            (F.col("_own") > F.col("_other")).alias("_side"), "node", "copies", "vector",
+        )
+    )
 
-    def count(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-        ids, side = np.array([r[1] for r in rows]), np.array([r[0] for r in rows])
-        matrix = _matrix([r[2] for r in rows])
-        links = np.zeros(len(rows), np.int64)
-        first, second = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-        if not len(second):  # a block with itself
-            links = (matrix @ matrix.T >= least).sum(axis=1) - (np.einsum("ij,ij->i", matrix, matrix) >= least)
-        elif len(first):
-            near = matrix[first] @ matrix[second].T >= least
-            links[first], links[second] = near.sum(axis=1), near.sum(axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links)], names=["vec_id", "links"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, int, bytes]] = []
-        now = None
-        for batch in batches:
-            groups, a, b, sides, ids, vectors = (c.to_pylist() for c in batch.columns)
-            for pair, row in zip(zip(groups, a, b), zip(sides, ids, vectors)):
-                if pair != now:
-                    if held:
-                        yield count(held)
-                    now, held = pair, []
-                held.append(row)
-        if held:
-            yield count(held)
+    def compare(rows: pa.Table) -> pa.Table:
+        nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+        side = rows["_side"].to_numpy().astype(np.int64)
+        if rows["_a"][0] != rows["_b"][0] and side.min() == side.max():  # the other block is empty
+            return pa.table({name: np.empty(0, np.int64) for name in ("node", "other", "links")})
+        matrix = _matrix(rows["vector"].to_pylist())
+        links, group = compare_blocks(matrix, copies, side, least)
+        linked = np.flatnonzero(links)
+        return pa.table({"node": nodes[linked], "other": nodes[group[linked]], "links": links[linked]})
 
-    return run
+    return dealt.groupBy("_size", "_a", "_b").applyInArrow(compare, "node long, other long, links long")
 
 
-def near_duplicate_vectors(
-    embeddings: DataFrame, *, least: float = 0.95, passes: int = PASSES, seed: int = 11
-) -> DataFrame:
-    """Links vectors of a cosine of ``least`` or more, computed in double precision.
+def near_duplicate_vectors(embeddings: DataFrame, *, least: float = 0.95) -> DataFrame:
+    """Links all vectors of a cosine of ``least`` or more, computed in double precision.
 
     ``embeddings`` has vec_id and embedding (an array of numbers). Returns, per
     row: vec_id; n_links, the other vectors linked directly; component_id, the
     smallest vec_id that links lead to; kept, whether the vector is that one.
     Vectors that are null, empty or zero or hold null or non-finite components
     link with nothing, nor do vectors of different lengths or without an id.
-    Rows that repeat a vec_id count as one vector per row. Links are found with
-    a probability that grows with ``passes``; none below ``least`` is made.
+    Rows that repeat a vec_id count as one vector per row.
     """
     units = staged(unit_vectors(embeddings), "unit-vectors")
-    keyed = staged(
-        units.mapInArrow(_sort_keys(passes, seed), "size long, pass long, key long, vec_id long, vector binary"), "sort-keys"
-    )
-    links = (
-        keyed.repartitionByRange("size", "pass", "key", "vec_id")
-        .sortWithinPartitions("size", "pass", "key", "vec_id")
-        .mapInArrow(_neighbour_links(least), "node long, other long")
-    )
-    groups = staged(connected_components(links), "vector-groups")
-
-    # Groups of more than a block are compared pair of blocks by pair of blocks.
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / F.lit(BLOCK)).alias("_blocks"))
-    members = units.join(groups, F.col("vec_id") == F.col("node")).join(
-        staged(blocks.withColumnRenamed("component", "_group"), "group-blocks"), F.col("component") == F.col("_group")
-    )
-    own = F.pmod(F.xxhash64("vec_id"), F.col("_blocks"))
-    pairs = (
-        members.withColumn("_own", own)
-        .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
-        .select(
-            "component",
-            F.least("_own", "_other").alias("_a"),
-            F.greatest("_own", "_other").alias("_b"),
-            (F.col("_own") > F.col("_other")).cast("int").alias("_side"),
-            "vec_id",
-            "vector",
-        )
+    distinct = staged(
+        units.where("digest is not null").groupBy("digest")
+        .agg(F.first("vector").alias("vector"), F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id()),
+        "distinct-vectors",
     )
-    keys = ["component", "_a", "_b"]
-    counts = staged(
-        pairs.repartition(*keys).sortWithinPartitions(*keys)
-        .mapInArrow(_count_links(least), "vec_id long, links long")
-        .groupBy(F.col("vec_id").alias("_vec")).agg(F.sum("links").alias("_links")),
-        "link-counts",
+    found = staged(_all_links(distinct, least), "vector-links")
+    groups = connected_components(found.select("node", "other"))
+    counts = found.groupBy("node").agg(F.sum("links").alias("_links"))
+    grouped = staged(
+        distinct.drop("vector").join(groups, "node", "left").join(counts, "node", "left").select(
+            F.col("digest").alias("_digest"),
+            "first_id",
+            F.coalesce("component", "node").alias("_group"),
+            (F.col("copies") - 1 + F.coalesce("_links", F.lit(0))).alias("n_links"),
+        ),
+        "vector-groups",
     )
+    firsts = staged(grouped.groupBy(F.col("_group").alias("_g")).agg(F.min("first_id").alias("component_id")), "first-ids")
+    labels = staged(grouped.join(firsts, F.col("_group") == F.col("_g")).select("_digest", "n_links", "component_id"), "vector-labels")
     return (
-        embeddings.select(F.col("vec_id").cast("long").alias("vec_id"))
-        .join(groups, F.col("vec_id") == F.col("node"), "left")
-        .join(counts, F.col("vec_id") == F.col("_vec"), "left")
+        units.select("vec_id", "digest").join(labels, F.col("digest") == F.col("_digest"), "left")
         .select(
             "vec_id",
-            F.coalesce("_links", F.lit(0).cast("long")).alias("n_links"),
-            F.coalesce("component", "vec_id").alias("component_id"),
+            F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
+            F.coalesce("component_id", "vec_id").alias("component_id"),
         )
         .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
     )

@@ -89,6 +89,30 @@ def test_vector_groups_equal_all_pairs(spark):
     assert (found[205].n_links, found[206].component_id, found[207].n_links) == (1, 205, 0)
 
 
+def test_every_near_pair_of_a_dense_table_is_linked(spark):
+    noise = np.random.default_rng(7)
+    n, wide = 12_000, 64
+    topic = noise.standard_normal(wide)
+    near = topic * np.sqrt(0.85) / np.linalg.norm(topic) + np.sqrt(0.15 / wide) * noise.standard_normal((n, wide))
+    near /= np.linalg.norm(near, axis=1)[:, None]
+    vectors = np.concatenate([near, near + 0.3 / np.sqrt(wide) * noise.standard_normal((n, wide))])
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    links = [(int(a) + i, int(b)) for i in range(0, 2 * n, 2_000) for a, b in np.argwhere(unit[i : i + 2_000] @ unit.T >= 0.95)]
+    links = [(a, b) for a, b in links if a != b]
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in projections.near_duplicate_vectors(table).collect()}
+    expected = components(links)
+    assert len(expected) > n
+    assert {i: r.component_id for i, r in found.items()} == {i: expected.get(i, i) for i in range(2 * n)}
+    assert sum(r.n_links for r in found.values()) == len(links)
+
+
+def test_rows_that_repeat_an_id_are_grouped_each_by_its_own_vector(spark):
+    rows = [(5, [1.0, 0.0]), (5, [0.0, 1.0]), (5, [0.0, 2.0]), (7, [1.0, 0.1]), (9, [0.1, -1.0])]
+    found = projections.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(5, 1, 5), (5, 1, 5), (5, 1, 5), (7, 1, 5), (9, 0, 9)]
+
+
 def water_filled(sizes: list[int], weights: list[int], share: float, repeats: int) -> list[float]:
     """Shares by weight; what exceeds a limit is shared again among the others."""
     targets, open_, rest = [0.0] * len(sizes), set(range(len(sizes))), share * sum(sizes)
