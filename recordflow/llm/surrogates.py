@@ -10,7 +10,7 @@ entities themselves; those that clash are derived anew.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.staging import staged
@@ -124,10 +124,11 @@ def _rederived(key: str, entities: DataFrame) -> DataFrame:
     """The entities whose first surrogate clashes, with the attempt that gives a distinct one.
 
     In each round the smallest entity keeps a surrogate that several derive,
-    unless an entity of the table has that form itself.
+    unless an entity of the table has that form itself. A name that women and
+    men bear has a row for each form; it is settled once both are free.
     """
     new = _surrogate(key, F.col("kind"), F.col("part"), F.col("woman"), F.col("attempt"))
-    real = entities.select(F.col("kind").alias("_kind"), F.col("entity").alias("_taken"))
+    real = entities.select(F.col("kind").alias("_kind"), F.col("entity").alias("_taken")).distinct()
     tried = entities.withColumn("attempt", F.lit(0))
     settled = None
     while True:
@@ -135,9 +136,10 @@ def _rederived(key: str, entities: DataFrame) -> DataFrame:
         taken = real if settled is None else real.union(settled.select("kind", "_new"))
         first = tried.groupBy(F.col("kind").alias("_k"), F.col("_new").alias("_n")).agg(F.min("entity").alias("_winner"))
         free = first.join(taken, (F.col("_k") == F.col("_kind")) & (F.col("_n") == F.col("_taken")), "left_anti")
+        forms = Window.partitionBy("kind", "entity")
         judged = staged(
             tried.join(free, (F.col("kind") == F.col("_k")) & (F.col("_new") == F.col("_n")), "left")
-            .withColumn("_wins", F.coalesce(F.col("_winner") == F.col("entity"), F.lit(False)))
+            .withColumn("_wins", F.min(F.coalesce(F.col("_winner") == F.col("entity"), F.lit(False))).over(forms))
             .select(*entities.columns, "attempt", "_new", "_wins"),
             "surrogates",
         )
@@ -147,7 +149,7 @@ def _rederived(key: str, entities: DataFrame) -> DataFrame:
         if tried.isEmpty():
             return settled.where("attempt > 0").select(
                 F.col("kind").alias("_kind"), F.col("entity").alias("_entity"), F.col("attempt").alias("_attempt")
-            )
+            ).distinct()
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -186,7 +188,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .withColumn("entity", _plain(kind, F.col("part")))
     )
     parts = staged(parts, "personal-data-parts")
-    distinct = parts.groupBy("kind", "entity").agg(F.min("part").alias("part"), F.max("woman").alias("woman"))
+    distinct = parts.groupBy("kind", "entity", "woman").agg(F.min("part").alias("part"))
     again = _rederived(key, staged(distinct, "entities"))
     new = _surrogate(key, kind, F.col("part"), F.col("woman"), F.coalesce("_attempt", F.lit(0)))
     replaced = (

@@ -176,6 +176,17 @@ def test_surrogates_of_many_short_names_stay_distinct(spark):
     assert len(set(found)) == len(names)
 
 
+def test_no_two_surnames_share_a_form(spark):
+    names = [a + b + c for a in "BDFGK" for b in "aeiou" for c in "lt"]
+    texts = [f"{title} {name}" for i, name in enumerate(names) for title in ("Mr", "Mrs")[: 1 + i % 2]]
+    docs = spark.createDataFrame([(i, t, 0, "") for i, t in enumerate(texts)], DOCS)
+    found = {r.doc_id: r.text.split()[1] for r in surrogates.replace_personal_data(docs, "key").collect()}
+    owners: dict[str, set[str]] = {}
+    for i, text in enumerate(texts):
+        owners.setdefault(found[i], set()).add(text.split()[1])
+    assert all(len(names) == 1 for names in owners.values())
+
+
 def test_toxicity_on_held_out_texts(spark):
     dice = random.Random(5)
     calm = ["river", "table", "music", "window", "garden", "letter", "silver", "market", "summer", "paper"]
