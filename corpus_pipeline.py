@@ -21,10 +21,21 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of near copies."""
-    groups = simhash.near_duplicate_groups(docs)
-    copies = staged(groups.where("not kept").select("doc_id"), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each group of near copies: of those with the smallest doc_id, the first.
+
+    Rows are told apart by a number of their own, since a doc_id may repeat or be null.
+    """
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = staged(
+        simhash.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+            F.col("doc_id").alias("_row"), "component_id"
+        ),
+        "copies-of-rows",
+    )
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("_row"))
+    copies = staged(groups.join(kept, "_row", "left_anti").select("_row"), "near-copies")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def with_surrogates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

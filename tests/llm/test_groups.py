@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from recordflow.llm import mixing, projections, simhash
 from recordflow.llm.components import connected_components
 
@@ -72,6 +73,14 @@ def test_simhash_groups_equal_all_pairs(spark, most_together):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_copies_go_row_by_row(spark):
+    one, two, three = (" ".join(f"{word}{i}" for i in range(50)) for word in ("river", "table", "music"))
+    rows = [(5, one), (3, one), (5, two), (3, one), (None, three), (None, three), (None, one)]
+    docs = spark.createDataFrame([(i, t, "s", 0) for i, t in rows], DOCS)
+    found = corpus_pipeline.without_near_copies(spark, docs, "").collect()
+    assert {(r.doc_id, r.text) for r in found} == {(3, one), (5, two), (None, three)} and len(found) == 3
+
+
 def test_vector_groups_equal_all_pairs(spark):
     noise = np.random.default_rng(6)
     centres = noise.standard_normal((20, 16))
