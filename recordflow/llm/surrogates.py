@@ -10,6 +10,9 @@ entities themselves; those that clash are derived anew.
 
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,13 +22,19 @@ TITLES_OF_MEN = ("Mr", "Herr", "Señor", "Monsieur", "Г-н", "Κύριος")
 TITLES_OF_WOMEN = ("Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Г-жа", "Κυρία")
 
 _TITLE = rf"(?:{'|'.join((*TITLES_OF_WOMEN, *TITLES_OF_MEN))})\.? "
+_LETTER = r"[\p{L}\p{M}]"
+# An initial or a capitalized word; a possessive "'s" is no part of it.
+_NAME = rf"(?:(?:\p{{Lu}}\.)+|\p{{Lu}}{_LETTER}{{0,40}}+(?:['’-]{_LETTER}{{2,40}}+)*+)"
+_PARTICLES = r"(?:(?:von|van|der|den|de|del|della|di|da|dos|du|la|le|al|bin|ibn|zu|ter|ten) ){0,3}"
+# Without capitals nothing marks a name's end: three Han characters or two words are taken at most.
+_UNCASED = rf"\p{{IsHan}}{{1,3}}|(?!\p{{IsHan}})\p{{Lo}}{_LETTER}{{0,40}}+(?: \p{{Lo}}{_LETTER}{{0,40}}+)?"
 _SECRET = r"(?i:password|passwd|secret|token|api[_ -]?key)[\"']? ?[=:] ?[\"']?"
 _IPV4 = r"(?:\d{1,3}\.){3}\d{1,3}"
 #: What counts as personal data, by kind. Bounded and possessive parts keep each search linear.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "secret": _SECRET + r"[^\s\"',;]{6,}",
-    "person": rf"\b{_TITLE}\p{{Lu}}[\p{{L}}'-]{{1,30}}(?: \p{{Lu}}[\p{{L}}'-]{{1,30}})?",
+    "person": rf"\b{_TITLE}(?:{_NAME}(?: {_PARTICLES}{_NAME}){{0,6}}|{_PARTICLES}{_NAME}|{_UNCASED})",
     "ip": rf"(?<![\d.]){_IPV4}(?![\d.]*\d)",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
     r"|(?<!\d)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])",
@@ -52,9 +61,43 @@ SAME_LENGTH = 4
 
 def _kind(entity: Column) -> Column:
     found = F.when(entity.rlike(f"^{_SECRET}"), "secret").when(entity.contains("@"), "email")
-    for kind in ("person", "ip", "phone", "ssn", "card"):
+    for kind in ("ip", "phone", "ssn", "card", "iban"):
         found = found.when(entity.rlike(f"^(?:{PATTERNS[kind]})$"), kind)
-    return found.otherwise("iban")
+    return found.otherwise("person")
+
+
+def _names(people: Column) -> Column:
+    """The words of titled names by which a text may mention the same people again."""
+    words = F.flatten(F.transform(people, lambda found: F.split(F.regexp_replace(found, f"^{_TITLE}", ""), " ")))
+    return F.array_distinct(F.filter(words, lambda word: word.rlike(r"^[\p{Lu}\p{Lo}][^.]+$")))
+
+
+def _with_mentions(names: Column) -> Column:
+    """The pattern of all entities and of ``names`` without a title; Han names need no gap around them."""
+    alone = F.transform(
+        names,
+        lambda name: F.when(name.rlike(r"^\p{IsHan}"), name).otherwise(
+            F.concat(F.lit(r"(?<![\p{L}\p{M}\p{N}])"), name, F.lit(r"(?![\p{L}\p{M}\p{N}])"))
+        ),
+    )
+    return F.when(F.size(names) > 0, F.concat(F.lit(f"{_ANY}|"), F.array_join(alone, "|"))).otherwise(F.lit(_ANY))
+
+
+def _is_minor(kind: Column, part: Column) -> Column:
+    """Whether a part of a name is an initial or a particle such as "von"."""
+    return (kind == "person") & part.rlike(r"^(?:\p{Lu}|(?:\p{Lu}\.)+|\p{Ll}.*)$")
+
+
+def _other_initials(key: str, part: Column) -> Column:
+    """``part`` with its capitals exchanged one to one within their alphabet, so that initials stay distinct."""
+    alphabets = defaultdict(list)
+    for code in range(0x10000):
+        if chr(code).isupper() and chr(code).isalpha():
+            alphabets[code >> 7].append(chr(code))
+    dice = random.Random(key)
+    orders = ["".join(dice.sample(letters, len(letters))) for letters in alphabets.values()]
+    # Each letter becomes the next one in a shuffled order, so none stays.
+    return F.translate(part, "".join(orders), "".join(order[1:] + order[:1] for order in orders))
 
 
 def _kept(kind: Column, entity: Column) -> Column:
@@ -158,7 +201,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     All other columns stay; ``n_chars``, where there is one, is counted anew. A
     null text stays null, with nothing replaced. The parts of a person's name
     are replaced one by one, so a surname keeps its surrogate beside any first
-    name. Only documents that hold entities are shuffled.
+    name, also where the text mentions it again without a title. Only documents that hold entities are shuffled.
     """
     text = F.col("text")
     entities = F.when(text.rlike(_HINT), F.regexp_extract_all(text, F.lit(_ANY), F.lit(0)))
@@ -167,20 +210,24 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     docs = docs.select(*kept)
     clean = docs.where(~has_any).withColumn("n_replaced", F.lit(0))
 
+    titled = lambda titles: F.filter("_entities", lambda found: found.rlike(f"^(?:{'|'.join(titles)})\\.? "))
     marked = staged(
         docs.where(has_any)
         .withColumn("_entities", entities)
-        .withColumn("_around", F.split(text, _ANY, -1))
-        .drop("text")
+        .withColumn("_women", _names(titled(TITLES_OF_WOMEN)))
+        .withColumn("_pattern", _with_mentions(_names(titled((*TITLES_OF_WOMEN, *TITLES_OF_MEN)))))
+        .withColumn("_entities", F.regexp_extract_all(text, F.col("_pattern"), F.lit(0)))
+        .withColumn("_around", F.split(text, F.col("_pattern"), -1))
+        .drop("text", "_pattern")
         .withColumn("_row", F.monotonically_increasing_id()),
         "personal-data",
     )
     kind, body = F.col("kind"), F.expr("substring(_found, length(_kept) + 1)")
     parts = (
-        marked.select("_row", F.posexplode("_entities").alias("_place", "_found"))
+        marked.select("_row", "_women", F.posexplode("_entities").alias("_place", "_found"))
         .withColumn("kind", _kind(F.col("_found")))
         .withColumn("_kept", _kept(kind, F.col("_found")))
-        .withColumn("woman", F.col("_kept").rlike(f"^(?:{'|'.join(TITLES_OF_WOMEN)})\\b"))
+        .withColumn("woman", F.col("_kept").rlike(f"^(?:{'|'.join(TITLES_OF_WOMEN)})\\b") | ((F.col("_kept") == "") & F.array_contains("_women", F.col("_found"))))
         .select(
             "_row", "_place", "kind", "_kept", "woman",
             F.posexplode(F.when(kind == "person", F.split(body, " ")).otherwise(F.array(body))).alias("_number", "part"),
@@ -188,9 +235,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .withColumn("entity", _plain(kind, F.col("part")))
     )
     parts = staged(parts, "personal-data-parts")
-    distinct = parts.groupBy("kind", "entity", "woman").agg(F.min("part").alias("part"))
+    distinct = parts.where(~_is_minor(kind, F.col("part"))).groupBy("kind", "entity", "woman").agg(F.min("part").alias("part"))
     again = _rederived(key, staged(distinct, "entities"))
     new = _surrogate(key, kind, F.col("part"), F.col("woman"), F.coalesce("_attempt", F.lit(0)))
+    new = F.when(_is_minor(kind, F.col("part")), _other_initials(key, F.col("part"))).otherwise(new)
     replaced = (
         parts.join(again, (kind == F.col("_kind")) & (F.col("entity") == F.col("_entity")), "left")
         .withColumn("_new", F.concat(F.when(F.col("_number") == 0, F.col("_kept")).otherwise(" "), new))

@@ -176,6 +176,21 @@ def test_surrogates_of_many_short_names_stay_distinct(spark):
     assert len(set(found)) == len(names)
 
 
+def test_whole_names_and_later_mentions_are_replaced(spark):
+    texts = [
+        "Mr John Smith came. Smith's dog and Smith left; Smithers stayed.", "Mr J. Smith", "Mrs Anna Maria Schmidt sang",
+        "Herr Ludwig van Beethoven", "Mr 王伟, 王伟说", "Mrs Smith said Smith",
+    ]
+    docs = spark.createDataFrame([(i, t, 0, "") for i, t in enumerate(texts)], DOCS)
+    found = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "key").collect()}
+    for i, names in enumerate(["John Smith", "J. Smith", "Anna Maria Schmidt", "Ludwig Beethoven", "王伟", "Smith"]):
+        assert not set(names.split()) & set(found[i].text.replace("'", " ").replace(";", " ").replace(",", " ").split())
+    surname = found[1].text.split()[2]
+    assert found[0].text.split(" ", 2)[2] == f"{surname} came. {surname}'s dog and {surname} left; Smithers stayed."
+    assert found[2].text.endswith(" sang") and " van " in found[3].text and "王伟" not in found[4].text
+    assert found[4].text.endswith("说") and len(set(found[5].text.split()[1::2])) == 1
+
+
 def test_no_two_surnames_share_a_form(spark):
     names = [a + b + c for a in "BDFGK" for b in "aeiou" for c in "lt"]
     texts = [f"{title} {name}" for i, name in enumerate(names) for title in ("Mr", "Mrs")[: 1 + i % 2]]
