@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm import language, licenses, mixing, packing, phrases, projections, simhash, surrogates, token_files, tokens, toxicity
+from recordflow.llm import (
+    language,
+    licenses,
+    mixing,
+    packing,
+    phrases,
+    projections,
+    resampling,
+    simhash,
+    surrogates,
+    token_files,
+    tokens,
+    toxicity,
+)
 from recordflow.sources.workspace import run_folder
 
 
@@ -95,3 +108,9 @@ def surrogate_key(spark: SparkSession) -> str:
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents, and how alike they stay when half of a text is replaced."""
     return phrases.compare_with_edits(documents(spark, folder))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and the twentieth drawn for it."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return resampling.resample(documents(spark, folder), benchmark)
