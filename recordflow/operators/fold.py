@@ -21,34 +21,43 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.operators.running import BLOCK, block_width, with_block
+from recordflow.operators.running import BLOCK, block_cuts, with_block
 
 State = dict[str, Any]
 
 
-def _runs(batches: Iterator[pd.DataFrame], group: Sequence[str], values: Sequence[str]):
-    """Yield ``(group values, [row values...])`` for each run of equal ``group`` columns
-    in sorted batches, rows as tuples of ``values``, carrying runs across batches."""
-    current, rows = None, []
+def _folded(
+    batches: Iterator[pd.DataFrame],
+    group: Sequence[str],
+    values: Sequence[str],
+    zero: State,
+    step: Callable[..., State],
+) -> Iterator[tuple[tuple, State]]:
+    """Each run of equal ``group`` columns in sorted batches, with its records folded by
+    ``step(state, *values)``. Only the state is held, also across batches."""
+    current, state = None, None
     for pdf in batches:
-        if pdf.empty:
-            continue
-        keys = list(zip(*[pdf[g].tolist() for g in group]))
-        data = list(zip(*[pdf[v].tolist() for v in values]))
-        for k, row in zip(keys, data):
-            if k != current:
+        keys = zip(*[pdf[g].tolist() for g in group])
+        for key, row in zip(keys, zip(*[pdf[v].tolist() for v in values])):
+            if key != current:
                 if current is not None:
-                    yield current, rows
-                current, rows = k, []
-            rows.append(row)
+                    yield current, state
+                current, state = key, dict(zero)
+            state = step(state, *row)
     if current is not None:
-        yield current, rows
+        yield current, state
+
+
+def _tables(rows: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    while chunk := list(islice(rows, 10_000)):
+        yield pd.DataFrame(chunk, columns=columns)
 
 
 def fold_by_key(
@@ -62,7 +71,7 @@ def fold_by_key(
     order: str = "seq",
     out: str = "value",
     rows_per_block: int = 1 << 20,
-    width: int | None = None,
+    cuts: Sequence[float] | None = None,
 ) -> DataFrame:
     """Fold each key's records in ``order`` and return ``key, out`` with the final
     state as JSON text: ``combine(initial, fold(zero, records))``.
@@ -72,23 +81,14 @@ def fold_by_key(
     belong to no key and are skipped.
     """
     fields = list(fields)
-    w = width or block_width(df, order, rows_per_block)
     keyed = df.filter(F.col(key).isNotNull()).select(key, order, *fields)
-    blocks = with_block(keyed, w, order)
+    cuts = block_cuts(keyed, order, rows_per_block) if cuts is None else cuts
+    blocks = with_block(keyed, cuts, order)
     partitions = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
 
     def fold_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out_rows = []
-        for (k, block), rows in _runs(batches, [key, BLOCK], fields):
-            state = dict(zero)
-            for values in rows:
-                state = step(state, dict(zip(fields, values)))
-            out_rows.append((k, block, json.dumps(state)))
-            if len(out_rows) >= 10000:
-                yield pd.DataFrame(out_rows, columns=[key, BLOCK, "_state"])
-                out_rows = []
-        if out_rows:
-            yield pd.DataFrame(out_rows, columns=[key, BLOCK, "_state"])
+        folded = _folded(batches, [key, BLOCK], fields, zero, lambda state, *row: step(state, dict(zip(fields, row))))
+        yield from _tables(((k, block, json.dumps(state)) for (k, block), state in folded), [key, BLOCK, "_state"])
 
     partial = (
         blocks.repartition(int(partitions), key, BLOCK)
@@ -97,18 +97,10 @@ def fold_by_key(
     )
 
     def combine_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out_rows = []
-        for (k,), rows in _runs(batches, [key], ["_state"]):
-            state = dict(zero)
-            for (text,) in rows:
-                state = combine(state, json.loads(text))
-            final = combine(dict(initial), state)
-            out_rows.append((k, json.dumps(final, separators=(",", ":"), ensure_ascii=False)))
-            if len(out_rows) >= 10000:
-                yield pd.DataFrame(out_rows, columns=[key, out])
-                out_rows = []
-        if out_rows:
-            yield pd.DataFrame(out_rows, columns=[key, out])
+        joined = _folded(batches, [key], ["_state"], zero, lambda state, text: combine(state, json.loads(text)))
+        finals = ((k, combine(dict(initial), state)) for (k,), state in joined)
+        texts = ((k, json.dumps(final, separators=(",", ":"), ensure_ascii=False)) for k, final in finals)
+        yield from _tables(texts, [key, out])
 
     return (
         partial.repartition(int(partitions), key)

@@ -14,6 +14,8 @@ consumer does; the quarantined job writes invalid records aside and goes on.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,18 +34,20 @@ from recordflow.functions.jsonfields import (
 from recordflow.functions.duckdb_fragments import MOVEMENTS_CTE, json_records_cte, local_time_sql
 from recordflow.functions.times import format_local_time, parse_local_time
 from recordflow.operators.running import running_aggregate
+from recordflow.sources.keyed_table import KeyedTable
 from recordflow.sources.topics import distinct_records
 
 
 
-def typed_movements(records: DataFrame) -> DataFrame:
-    """``seq, valid, name, amount, time``: one row per distinct record, fields null when invalid.
+def typed_movements(records: DataFrame, *columns: str) -> DataFrame:
+    """``seq, valid, name, amount, time``: one row per distinct record, fields null when invalid;
+    and further ``columns`` of the records.
 
     Copies are removed first, so each record is parsed once, spread over the
     shuffle's partitions rather than over however many splits the export has.
     """
-    recs = distinct_records(records, "value")
-    return with_movement_fields(recs).select("seq", "valid", "name", "amount", "time")
+    recs = distinct_records(records, *columns, "value")
+    return with_movement_fields(recs).select("seq", *columns, "valid", "name", "amount", "time")
 
 
 def checked_movements(records: DataFrame) -> DataFrame:
@@ -63,9 +67,9 @@ def checked_movements(records: DataFrame) -> DataFrame:
     )
 
 
-def valid_movements(records: DataFrame) -> DataFrame:
-    """``seq, name, amount, time`` of the valid movements."""
-    return typed_movements(records).filter("valid").drop("valid")
+def valid_movements(records: DataFrame, *columns: str) -> DataFrame:
+    """``seq, name, amount, time`` of the valid movements, and further ``columns`` of the records."""
+    return typed_movements(records, *columns).filter("valid").drop("valid")
 
 
 def invalid_movements(records: DataFrame) -> DataFrame:
@@ -173,17 +177,17 @@ def drop_name(records: DataFrame) -> DataFrame:
 
 
 def running_balance(
-    movements: DataFrame, rows_per_block: int = 1 << 20, width: int | None = None
+    movements: DataFrame, rows_per_block: int = 1 << 20, cuts: Sequence[float] | None = None
 ) -> DataFrame:
     """``seq, name, amount, time``: each valid movement with its account's balance after it."""
     return running_aggregate(
         movements.select("seq", "name", "amount", "time"), ["name"], F.col("amount"), "balance",
-        "sum", rows_per_block=rows_per_block, width=width,
+        "sum", rows_per_block=rows_per_block, cuts=cuts,
     ).select("seq", "name", F.col("balance").alias("amount"), "time")
 
 
 def late_movements(
-    movements: DataFrame, rows_per_block: int = 1 << 20, width: int | None = None
+    movements: DataFrame, rows_per_block: int = 1 << 20, cuts: Sequence[float] | None = None
 ) -> DataFrame:
     """``seq, name, time, behind_us``: movements older than a time seen earlier for their name.
 
@@ -196,7 +200,7 @@ def late_movements(
     micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', at)")
     with_prev = running_aggregate(
         parsed.withColumn("_us", micros), ["name"], F.col("_us"), "_prev_us", "max",
-        include_current=False, rows_per_block=rows_per_block, width=width,
+        include_current=False, rows_per_block=rows_per_block, cuts=cuts,
     )
     behind = F.col("_prev_us") - F.col("_us")
     return with_prev.filter(behind > 0).select("seq", "name", "time", behind.cast("bigint").alias("behind_us"))
@@ -216,19 +220,22 @@ def balance_snapshot(balance_log: DataFrame) -> DataFrame:
     return state.select(F.col("key").alias("name"), "amount", "time")
 
 
-def merge_balances(snapshot: DataFrame, movements: DataFrame) -> DataFrame:
-    """Add each name's new movements to its snapshot balance.
+def load_balances(table: KeyedTable, balance_log: DataFrame) -> None:
+    """Make the published balances the whole content of a balance table; an unreadable amount counts as 0."""
+    table.replace(balance_snapshot(balance_log).fillna(0, "amount"))
+
+
+#: How a balance row changes when the balance of further movements is added to it.
+ADD_BALANCE = {"amount": "coalesce(old.amount, 0) + new.amount", "time": "new.time"}
+
 
-    The movement side is first reduced to one row per name, so the join is
-    between two per-account tables and no movement crosses it.
+def merge_balances(table: KeyedTable, movements: DataFrame, writer: str | None = None, batch_id: int = 0) -> None:
+    """Add movements to a balance table (name, amount, time) in place.
+
+    They are first reduced to one row per name, so no single movement reaches the
+    table, and only parts with a changed name are rewritten.
     """
-    new = balances(movements).withColumnRenamed("amount", "_add").withColumnRenamed("time", "_time")
-    joined = snapshot.join(new, on="name", how="full_outer")
-    return joined.select(
-        "name",
-        (F.coalesce(F.col("amount"), F.lit(0)) + F.coalesce(F.col("_add"), F.lit(0))).cast("bigint").alias("amount"),
-        F.when(F.col("_add").isNotNull(), F.col("_time")).otherwise(F.col("time")).alias("time"),
-    )
+    table.merge(balances(movements), ADD_BALANCE, writer, batch_id)
 
 
 # Reference queries in DuckDB SQL over the raw ``movements`` and ``balance_log``
@@ -343,6 +350,12 @@ SELECT key AS name,
 FROM ok
 """
 
+PARTITIONED_BALANCES_SQL = f"""
+WITH p AS (SELECT DISTINCT partition, "offset", ts, value FROM partitioned_movements),
+movements AS (SELECT row_number() OVER (ORDER BY ts, partition, "offset") AS seq, NULL AS key, value FROM p)
+SELECT * FROM ({QUARANTINED_BALANCES_SQL})
+"""
+
 MERGED_BALANCES_SQL = f"""
 WITH s AS ({BALANCE_SNAPSHOT_SQL}), n AS ({QUARANTINED_BALANCES_SQL})
 SELECT COALESCE(s.name, n.name) AS name,

@@ -9,6 +9,8 @@ session's shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,24 +25,18 @@ from recordflow.operators.fold import (
     balance_step,
     fold_by_key,
 )
-from recordflow.operators.running import block_width
 from recordflow.plans import balances as bal
 from recordflow.plans import tables, votes, words
-from recordflow.sources.sinks import save_table
-from recordflow.sources.topics import distinct_records, read_topic
-from recordflow.sources.workspace import run_folder
+from recordflow.sources.keyed_table import KeyedTable
+from recordflow.sources.sinks import for_topic, read_topics, save_table, write_to_topics
+from recordflow.sources.topics import distinct_records, read_partitioned_topic, read_topic
+from recordflow.sources.workspace import named_folder, run_folder
 
 
 def _topic(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_topic(spark, root, name)
 
 
-def _block_width(spark: SparkSession, root: str, name: str) -> int:
-    """Block width for running aggregates, measured on the raw topic's ``seq`` column
-    alone so that sizing the blocks does not parse the records a second time."""
-    return block_width(_topic(spark, root, name).select("seq"))
-
-
 def _distinct(spark: SparkSession, root: str, name: str) -> DataFrame:
     return distinct_records(_topic(spark, root, name), "key", "value")
 
@@ -49,8 +45,15 @@ def _distinct(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:
-    """Count every token of all text lines; publish the counts and keep them as a table."""
-    return words.run_word_count(_topic(spark, root, "text_lines"), run_folder(spark, "word_count"))
+    """Count every token of all text lines; publish the counts and keep them as the table ``word_counts``."""
+    return words.run_word_count(
+        _topic(spark, root, "text_lines"), word_counts_table(spark), f"{run_folder(spark, 'word_count')}/output"
+    )
+
+
+def word_counts_table(spark: SparkSession) -> KeyedTable:
+    """The counts of the last word count run, which any session reads by this name."""
+    return KeyedTable(spark, named_folder(spark, "word_counts"), "word string, n bigint")
 
 
 def word_count_output_records(spark: SparkSession, root: str) -> DataFrame:
@@ -188,9 +191,8 @@ def current_favorite_count(spark: SparkSession, root: str) -> DataFrame:
 
 def per_record_changelog(spark: SparkSession, root: str) -> DataFrame:
     """After each valid vote, its color's count so far."""
-    return votes.per_record_changelog(
-        votes.color_votes(_topic(spark, root, "vote_lines")), width=_block_width(spark, root, "vote_lines")
-    )
+    valid = votes.color_votes(_topic(spark, root, "vote_lines")).select("seq", "color")
+    return votes.per_record_changelog(save_table(valid, f"{run_folder(spark, 'per_record_changelog')}/votes"))
 
 
 # --- keyed tables -------------------------------------------------------------
@@ -217,10 +219,11 @@ def json_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def balance_merge(spark: SparkSession, root: str) -> DataFrame:
-    """New movements added to the published balances; written as the new balance table."""
-    snapshot = bal.balance_snapshot(_topic(spark, root, "balance_log"))
-    merged = bal.merge_balances(snapshot, bal.valid_movements(_topic(spark, root, "movements")))
-    return save_table(merged, run_folder(spark, "balance_table"))
+    """The published balances as a table, with new movements added to it in place."""
+    table = KeyedTable(spark, run_folder(spark, "balance_table"), "name string, amount bigint, time string")
+    bal.load_balances(table, _topic(spark, root, "balance_log"))
+    bal.merge_balances(table, bal.valid_movements(_topic(spark, root, "movements")))
+    return table.read()
 
 
 # --- balances -------------------------------------------------------------------
@@ -230,6 +233,15 @@ def _valid(spark: SparkSession, root: str) -> DataFrame:
     return bal.valid_movements(_topic(spark, root, "movements"))
 
 
+def _landed(spark: SparkSession, root: str, job: str, *columns: str) -> DataFrame:
+    """The valid movements written once as a typed table, for jobs that go over them several times.
+
+    ``columns`` are further ones of the records to keep.
+    """
+    typed = bal.valid_movements(_topic(spark, root, "movements"), *columns)
+    return save_table(typed, f"{run_folder(spark, job)}/movements")
+
+
 def movements_typed(spark: SparkSession, root: str) -> DataFrame:
     """Movements parsed once into a typed table with a validity flag; written and read back."""
     typed = bal.typed_movements(_topic(spark, root, "movements"))
@@ -247,8 +259,8 @@ def invalid_movement_reasons(spark: SparkSession, root: str) -> DataFrame:
 
 
 def account_balance(spark: SparkSession, root: str) -> DataFrame:
-    """Balances over all movements, failing on any invalid one; publishes balance records."""
-    b = bal.balances(bal.strict_movements(_topic(spark, root, "movements")))
+    """Balances over the movements of all partitions, failing on any invalid one; publishes balance records."""
+    b = bal.balances(bal.strict_movements(read_partitioned_topic(spark, root, "partitioned_movements")))
     out = run_folder(spark, "account_balance")
     result = save_table(b, f"{out}/balances")
     bal.balance_records(result).write.mode("overwrite").parquet(f"{out}/output")
@@ -302,19 +314,19 @@ def publish_movements(spark: SparkSession, root: str) -> DataFrame:
 def fold_balances(spark: SparkSession, root: str) -> DataFrame:
     """Each account's JSON state folded over its valid movements in arrival order."""
     return fold_by_key(
-        _valid(spark, root), "name", ["amount", "time"], BALANCE_ZERO, balance_step,
-        balance_combine, BALANCE_INITIAL, width=_block_width(spark, root, "movements"),
+        _landed(spark, root, "folded_balances"), "name", ["amount", "time"], BALANCE_ZERO, balance_step,
+        balance_combine, BALANCE_INITIAL,
     )
 
 
 def running_balance(spark: SparkSession, root: str) -> DataFrame:
     """Each valid movement with its account's balance right after it."""
-    return bal.running_balance(_valid(spark, root), width=_block_width(spark, root, "movements"))
+    return bal.running_balance(_landed(spark, root, "running_balance"))
 
 
 def late_movements(spark: SparkSession, root: str) -> DataFrame:
     """Valid movements older than a time already seen for their account."""
-    return bal.late_movements(_valid(spark, root), width=_block_width(spark, root, "movements"))
+    return bal.late_movements(_landed(spark, root, "late_movements"))
 
 
 def movement_drop_name(spark: SparkSession, root: str) -> DataFrame:
@@ -345,7 +357,27 @@ def movement_peek_count(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# --- reading topics -------------------------------------------------------------
+# --- output topics -------------------------------------------------------------
+
+
+def topic_output_records(spark: SparkSession, root: str) -> DataFrame:
+    """``topic, key, value``: the results of the three jobs sent to their output topics, read back.
+
+    The balances are sent last, in a write of their own: an invalid movement fails
+    them and leaves the other topics as they should be.
+    """
+    out = run_folder(spark, "topics")
+    valid = votes.color_votes(_topic(spark, root, "vote_lines"))
+    results = {
+        "word-count-output": words.word_count_records(words.count_words(_topic(spark, root, "text_lines"))),
+        "userColor": votes.user_color_records(valid),
+        "colorCountOutput": votes.color_count_records(votes.color_count(valid)),
+    }
+    write_to_topics(reduce(DataFrame.unionByName, (for_topic(r, topic) for topic, r in results.items())), out)
+    movements = read_partitioned_topic(spark, root, "partitioned_movements")
+    balance_output = bal.balance_records(bal.balances(bal.strict_movements(movements)))
+    write_to_topics(for_topic(balance_output, "AccountBalance"), out)
+    return read_topics(spark, out)
 
 
 # Reference queries in DuckDB SQL over the raw topic tables for the record
@@ -386,3 +418,11 @@ FROM ({VOTES_WITH_COMMA_SQL})
 VOTER_PART_SQL = f"SELECT seq, split_part(value, ',', 1) AS part FROM ({VOTES_WITH_COMMA_SQL})"
 
 COLOR_PART_SQL = f"SELECT seq, substr(value, strpos(value, ',') + 1) AS part FROM ({VOTES_WITH_COMMA_SQL})"
+
+TOPIC_OUTPUT_SQL = f"""
+SELECT 'word-count-output' AS topic, encode(key) AS key, value FROM ({words.WORD_COUNT_OUTPUT_RECORDS_SQL})
+UNION ALL SELECT 'userColor', encode(voter), encode(color) FROM ({votes.COLOR_VOTES_SQL})
+UNION ALL SELECT 'colorCountOutput', encode(key), value FROM ({votes.WRITE_COUNTS_SQL})
+UNION ALL SELECT 'AccountBalance', encode(name), encode(CAST(json_object('amount', amount, 'time', time) AS VARCHAR))
+          FROM ({bal.PARTITIONED_BALANCES_SQL})
+"""

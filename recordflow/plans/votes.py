@@ -13,7 +13,7 @@ counts, and ``max_by`` keeps one running candidate per voter per task.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -113,7 +113,7 @@ def current_favorite_count(votes: DataFrame) -> DataFrame:
 
 
 def per_record_changelog(
-    votes: DataFrame, rows_per_block: int = 1 << 20, width: int | None = None
+    votes: DataFrame, rows_per_block: int = 1 << 20, cuts: Sequence[float] | None = None
 ) -> DataFrame:
     """``seq, color, n``: after each valid vote, its color's count so far.
 
@@ -123,7 +123,7 @@ def per_record_changelog(
     """
     return running_aggregate(
         votes.select("seq", "color"), ["color"], F.lit(1).cast("bigint"), "n", "sum",
-        rows_per_block=rows_per_block, width=width,
+        rows_per_block=rows_per_block, cuts=cuts,
     ).select("seq", "color", "n")
 
 

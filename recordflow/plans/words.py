@@ -15,7 +15,8 @@ from recordflow.functions.codec import count_to_bytes
 from recordflow.functions.duckdb_fragments import lower_sql, tokens_sql
 from recordflow.functions.text import lowercase, tokens
 from recordflow.operators.records import filter_not_null, flat_map_values
-from recordflow.sources.sinks import count_records, save_table
+from recordflow.sources.keyed_table import KeyedTable
+from recordflow.sources.sinks import count_records
 from recordflow.sources.topics import distinct_records
 
 
@@ -59,16 +60,16 @@ def word_count_records(counts: DataFrame) -> DataFrame:
     return count_records(counts, "word")
 
 
-def run_word_count(records: DataFrame, out_dir: str) -> DataFrame:
+def run_word_count(records: DataFrame, table: KeyedTable, out_dir: str) -> DataFrame:
     """Run the word count job end to end.
 
-    Counts every token of ``records``, keeps the counts as the durable table
-    ``out_dir/counts`` and publishes them as output records to
-    ``out_dir/output``. Returns the counts read back from the durable table,
-    so callers start from the written result and not from the raw input.
+    Counts every token of ``records``, makes the counts the content of ``table``
+    and publishes them as output records to ``out_dir``. Returns the counts read
+    back from the table, so callers start from the written result and not from
+    the raw input.
     """
-    counts = save_table(count_words(records), f"{out_dir}/counts")
-    word_count_records(counts).write.mode("overwrite").parquet(f"{out_dir}/output")
+    counts = table.replace(count_words(records))
+    word_count_records(counts).write.mode("overwrite").parquet(out_dir)
     return counts
 
 

@@ -67,3 +67,34 @@ def last_update(df: DataFrame, keys: list[str], order: str = "batch_id") -> Data
     rest = [c for c in df.columns if c not in keys and c != order]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(order)).alias("_u"))
     return latest.select(*keys, *[F.col(f"_u.{c}").alias(c) for c in rest])
+
+
+# Columns of records on their way to topics.
+TOPIC_RECORDS = "topic string, key binary, value binary"
+
+
+def for_topic(records: DataFrame, topic: str) -> DataFrame:
+    """``topic, key, value``: records with text or binary fields as bytes bound for ``topic``."""
+    return records.select(
+        F.lit(topic).alias("topic"), F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
+    )
+
+
+def write_to_topics(records: DataFrame, path: str) -> None:
+    """Append every record to the sink folder of the topic that its row names."""
+    records.write.mode("append").partitionBy("topic").parquet(path)
+
+
+def read_topics(spark: SparkSession, path: str) -> DataFrame:
+    """``topic, key, value``: what :func:`write_to_topics` appended below ``path``."""
+    return spark.read.schema(TOPIC_RECORDS).parquet(path).select("topic", "key", "value")
+
+
+def publish_to_kafka(records: DataFrame, bootstrap_servers: str) -> None:
+    """Send every record to the Kafka topic that its row names (Spark's Kafka connector is needed).
+
+    A task that is repeated after a failure sends its records again, as any producer does.
+    """
+    records.select("topic", "key", "value").write.format("kafka").option(
+        "kafka.bootstrap.servers", bootstrap_servers
+    ).save()

@@ -8,9 +8,12 @@ one row per ``seq``.
 
 Two physical sources are supported. Parquet folders (one file or folder per
 topic) are read in batch or as a file stream. Kafka topics are read with
-Spark's Kafka connector, taking the record offset as ``seq`` within one
-partition and the broker timestamp as ``ts``; keys and values are decoded
-from bytes, replacing invalid UTF-8.
+Spark's Kafka connector; keys and values are decoded from bytes, replacing
+invalid UTF-8.
+
+A topic with several partitions has no single order column. Its records arrived in
+the order of time, then partition, then offset, so their ``seq`` is a struct of
+these three, which sorts the same way and is unique.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ from recordflow.functions.codec import text_from_bytes
 # Schema of every raw topic export.
 RECORD_SCHEMA = "seq BIGINT, ts TIMESTAMP, key STRING, value STRING"
 
+# Schema of a topic export that keeps its partitions.
+PARTITIONED_SCHEMA = "partition BIGINT, offset BIGINT, ts TIMESTAMP, key STRING, value STRING"
+
 # Names of the topics the jobs read.
 TOPICS = ("movements", "text_lines", "vote_lines", "favorite_log", "balance_log")
 
@@ -59,9 +65,8 @@ def read_kafka_topic(
 ) -> DataFrame:
     """Read a Kafka topic as records, from the earliest offset on first start.
 
-    Order is ``(timestamp, partition, offset)``: ``seq`` is built so that it is
-    unique and rises with arrival inside a partition. A restarted stream
-    continues from the offsets in its checkpoint, not from ``starting_offsets``.
+    A restarted stream continues from the offsets in its checkpoint, not from
+    ``starting_offsets``.
     """
     reader = spark.readStream if stream else spark.read
     raw = (
@@ -76,19 +81,29 @@ def read_kafka_topic(
 
 def kafka_records(raw: DataFrame) -> DataFrame:
     """Records ``seq, ts, key, value`` from rows shaped as Spark's Kafka source gives them
-    (``partition``, ``offset``, ``timestamp``, binary ``key`` and ``value``).
-
-    ``seq`` is the partition in its top bits and the offset below, so it is
-    unique and rises with arrival inside a partition.
-    """
-    return raw.select(
-        (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("seq"),
-        F.col("timestamp").alias("ts"),
-        text_from_bytes("key").alias("key"),
-        text_from_bytes("value").alias("value"),
+    (``partition``, ``offset``, ``timestamp``, binary ``key`` and ``value``)."""
+    return arrival_ordered(
+        raw.select(
+            "partition",
+            "offset",
+            F.col("timestamp").alias("ts"),
+            text_from_bytes("key").alias("key"),
+            text_from_bytes("value").alias("value"),
+        )
     )
 
 
+def arrival_ordered(records: DataFrame) -> DataFrame:
+    """Records ``seq, ts, key, value`` of a topic with several partitions, given with
+    ``partition`` and ``offset``. ``seq`` is the struct (ts, partition, offset)."""
+    return records.select(F.struct("ts", "partition", "offset").alias("seq"), "ts", "key", "value")
+
+
+def read_partitioned_topic(spark: SparkSession, root: str, topic: str) -> DataFrame:
+    """Read the export of a topic with several partitions in batch."""
+    return arrival_ordered(spark.read.schema(PARTITIONED_SCHEMA).parquet(topic_path(root, topic)))
+
+
 def distinct_records(df: DataFrame, *columns: str) -> DataFrame:
     """One row per ``seq``, keeping only ``seq`` and the given columns.
 

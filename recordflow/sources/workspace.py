@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -47,11 +48,54 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _entries(spark: SparkSession, path: str) -> list:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return list(fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path``; empty when it does not exist."""
+    return sorted(st.getPath().getName() for st in _entries(spark, path) if st.isDirectory())
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path``; empty when it does not exist."""
+    return sorted(st.getPath().getName() for st in _entries(spark, path) if st.isFile())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole or not at all; fails if ``path`` exists."""
+    sc = spark.sparkContext
+    fs = sc._jvm.org.apache.hadoop.fs
+    conf = sc._jsc.hadoopConfiguration()
+    target, draft = fs.Path(path), fs.Path(f"{path}.{uuid.uuid4().hex}.draft")
+    stream = draft.getFileSystem(conf).create(draft)
+    stream.write(text.encode())
+    stream.close()
+    # Unlike a file system's own rename, this one never replaces a file.
+    no_options = sc._gateway.new_array(fs.Options.Rename, 0)
+    fs.FileContext.getFileContext(target.toUri(), conf).rename(draft, target, no_options)
+
+
+def input_id(spark: SparkSession, path: str) -> str:
+    """A short id of the files at ``path``, which changes when they do."""
+    files = sorted(f"{s.getPath()} {s.getLen()} {s.getModificationTime()}" for s in _entries(spark, path))
+    return f"{zlib.crc32(chr(10).join(files).encode()):08x}"
+
+
+def named_folder(spark: SparkSession, name: str) -> str:
+    """The folder of a table or job that later runs and other sessions find by its name."""
+    return f"{checkpoint_root(spark)}/recordflow/named/{name}"

@@ -23,7 +23,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from recordflow.functions.jsonfields import with_movement_fields
 from recordflow.functions.text import lowercase, tokens
+from recordflow.plans.balances import load_balances, merge_balances
 from recordflow.plans.votes import clean_votes
+from recordflow.sources.keyed_table import KeyedTable
 from recordflow.sources.replay import Replay, median_distinct
 from recordflow.sources.sinks import last_update, read_batches
 from recordflow.sources.topics import distinct_stream_records, read_topic_stream
@@ -319,65 +321,99 @@ def run_word_count_stream(
     return run_changelog_job(run, word_count_updates, name, parts=parts, split_median=split_median)
 
 
-def materialized_counts(run: StreamRun, parts: int = 3, name: str = "word_count") -> DataFrame:
-    """Run the streaming word count, then read its named count state from the checkpoint.
-
-    The count state is the query's aggregate state, found through the
-    checkpoint's state metadata; the read is a separate batch job over the
-    checkpoint.
-    """
-    run_word_count_stream(run, parts=parts, name=name)
-    state = read_state_table(run.spark, run.path(f"checkpoints/{name}"))
+def read_count_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """``word, n``: the counts a streaming word count keeps as state, found through the
+    checkpoint's state metadata."""
+    state = read_state_table(spark, checkpoint)
     value_field = state.schema["value"].dataType.fieldNames()[0]
     return state.select(
         F.col("key.word").alias("word"), F.col(f"value.{value_field}").cast("bigint").alias("n")
     )
 
 
-def run_balance_upsert(
-    run: StreamRun, base_table: DataFrame, parts: int = 3, name: str = "balance_upsert"
-) -> DataFrame:
-    """Keep a balance table up to date from streaming movements, merging by name.
+def count_words_in_state(spark: SparkSession, topic: str, home: str, name: str = "word_count") -> DataFrame:
+    """Count the words of the records at ``topic`` in the durable state below ``home``.
 
-    The table is a base snapshot plus one ``batch_id=N`` folder per micro-batch
-    holding the new rows of the names that changed in it. A row's amount is
-    its base amount plus the account's running stream total, so replaying a
-    micro-batch rewrites the same rows. Returns the current table.
+    A later run with the same ``home`` takes up what has arrived since and counts
+    nothing twice. Returns the state, read by a separate batch job.
     """
-    base_path, deltas = run.path("table/base"), run.path("table/updates")
-    base_table.write.mode("overwrite").parquet(base_path)
-    base = run.spark.read.parquet(base_path)
-    ckpt = run.path(f"checkpoints/{name}")
+    checkpoint = f"{home}/checkpoint"
+    run_until_done(
+        spark,
+        lambda: start_changelog(
+            # As a pattern, the path may also be a single file.
+            word_count_updates(read_topic_stream(spark, f"{topic}*")), name, f"{home}/changelog", checkpoint
+        ),
+    )
+    return read_count_state(spark, checkpoint)
+
+
+BALANCE_TABLE = "name string, amount bigint, time string"
+FAVORITE_TABLE = "key string, value string, seq bigint"
+
+
+def apply_movements(table: KeyedTable, batch: DataFrame, batch_id: int, writer: str, quarantine: str) -> None:
+    """Add a micro-batch of :func:`typed_movement_stream` to a balance table, and write its
+    invalid records to ``quarantine/batch_id=N``. A replayed batch changes neither."""
+    batch.persist()
+    try:
+        invalid = batch.filter(~F.col("valid")).select("seq", "key", "value")
+        invalid.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        merge_balances(table, batch.filter("valid"), writer, batch_id)
+    finally:
+        batch.unpersist()
+
+
+def apply_latest(table: KeyedTable, batch: DataFrame, batch_id: int, writer: str) -> None:
+    """Bring a table of latest values up to date with a micro-batch of its log.
+
+    Deleted keys stay as rows with a null value, so that an older record which
+    arrives again later can't bring them back.
+    """
+    latest = batch.filter(F.col("key").isNotNull()).groupBy("key").agg(
+        F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq")
+    )
+    newest = {
+        "value": "if(new.seq >= coalesce(old.seq, new.seq), new.value, old.value)",
+        "seq": "greatest(new.seq, old.seq)",
+    }
+    table.merge(latest, newest, writer, batch_id)
+
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            rows = batch.alias("u").join(base.alias("b"), on="name", how="left").select(
-                "name",
-                (F.coalesce(F.col("b.amount"), F.lit(0)) + F.col("u.amount")).cast("bigint").alias("amount"),
-                F.col("u.time").alias("time"),
-            )
-            rows.write.mode("overwrite").parquet(f"{deltas}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+def _run_batches(run: StreamRun, records_of, apply, name: str, parts: int) -> None:
+    """Land the input part by part and hand each micro-batch of ``records_of(stream)`` to ``apply``."""
 
     def start():
         return (
-            balance_updates(run.stream()).writeStream.queryName(name).outputMode("update")
-            .foreachBatch(merge).option("checkpointLocation", ckpt)
-            .trigger(availableNow=True).start()
+            records_of(run.stream()).writeStream.queryName(name).foreachBatch(apply)
+            .option("checkpointLocation", run.path(f"checkpoints/{name}")).trigger(availableNow=True).start()
         )
 
     for part in run.replay.split_even(parts):
         run.replay.land(part)
         run_until_done(run.spark, start)
-    latest = final_values(read_batches(run.spark, deltas, "name string, amount bigint, time string"), ["name"])
-    untouched = base.join(latest.select("name"), on="name", how="left_anti")
-    return latest.unionByName(untouched)
 
 
-def run_latest_upsert(run: StreamRun, parts: int = 3, name: str = "latest_upsert", keep_deletes: bool = False) -> DataFrame:
-    """Keep a key/value table from a keyed log stream: updates replace, null values delete."""
-    changelog = run_changelog_job(run, latest_value_updates, name, parts=parts)
-    table = final_values(changelog, ["key"])
-    return table if keep_deletes else table.filter(F.col("value").isNotNull())
+def run_balance_upsert(
+    run: StreamRun, balance_log: DataFrame, parts: int = 3, name: str = "balance_upsert"
+) -> KeyedTable:
+    """Keep a balance table, first loaded from ``balance_log``, up to date in place from streaming movements."""
+    table = KeyedTable(run.spark, run.path("balances"), BALANCE_TABLE)
+    load_balances(table, balance_log)
+    quarantine = run.path("quarantine")
+    _run_batches(
+        run, typed_movement_stream, lambda batch, i: apply_movements(table, batch, i, name, quarantine), name, parts
+    )
+    return table
+
+
+def run_table_upsert(run: StreamRun, parts: int = 3, name: str = "latest_upsert") -> KeyedTable:
+    """Keep the table of a keyed log up to date in place from its stream."""
+    table = KeyedTable(run.spark, run.path("favorites"), FAVORITE_TABLE)
+    _run_batches(run, lambda records: records, lambda batch, i: apply_latest(table, batch, i, name), name, parts)
+    return table
+
+
+def run_latest_changelog(run: StreamRun, parts: int = 3, name: str = "latest_changelog") -> DataFrame:
+    """Publish a keyed log's changes as a changelog; each key's final update, null for a delete."""
+    return final_values(run_changelog_job(run, latest_value_updates, name, parts=parts), ["key"])

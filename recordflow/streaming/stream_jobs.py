@@ -10,28 +10,36 @@ read back from its sink.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.plans.balances import balance_snapshot
-from recordflow.sources.topics import TOPICS, read_topic
-from recordflow.sources.workspace import run_folder
+from recordflow.sources.replay import Replay
+from recordflow.sources.topics import TOPICS, read_topic, read_topic_stream, topic_path
+from recordflow.sources.workspace import input_id, named_folder, run_folder
 from recordflow.streaming.jobs import (
     StreamRun,
     balance_updates,
     color_count_updates,
+    count_words_in_state,
     current_favorite_updates,
     final_values,
-    materialized_counts as read_materialized_counts,
     run_append_copy,
     run_balance_upsert,
     run_changelog_job,
     run_exactly_once_balance,
     run_fan_out,
-    run_latest_upsert,
+    run_latest_changelog,
     run_movement_ingest,
+    run_table_upsert,
     run_word_count_stream,
 )
+from recordflow.streaming.named_jobs import NamedJobs, job_totals
+
+
+# When the first of two sessions of the live jobs stops.
+FIRST_SESSION_ENDS = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
 
 
 def _run(spark: SparkSession, root: str, topic: str, name: str) -> StreamRun:
@@ -61,8 +69,10 @@ def resume_word_count(spark: SparkSession, root: str) -> DataFrame:
 
 def materialized_counts(spark: SparkSession, root: str) -> DataFrame:
     """``word, n``: the streaming word count's durable count state, read by a separate job."""
-    run = _run(spark, root, "text_lines", "materialized_counts")
-    return read_materialized_counts(run, parts=3)
+    topic = topic_path(root, "text_lines")
+    # State belongs to a job's name and its input, so an export that changed is counted afresh.
+    home = named_folder(spark, f"word_count-{input_id(spark, topic)}")
+    return count_words_in_state(spark, topic, home)
 
 
 # --- colors ---------------------------------------------------------------------
@@ -100,13 +110,13 @@ def current_favorite_count_stream(spark: SparkSession, root: str) -> DataFrame:
 def latest_table_changelog(spark: SparkSession, root: str) -> DataFrame:
     """``key, value``: each key's final update in the favorite log changelog; null is a delete."""
     run = _run(spark, root, "favorite_log", "latest_table_changelog")
-    return run_latest_upsert(run, name="latest_changelog", keep_deletes=True).select("key", "value")
+    return run_latest_changelog(run).select("key", "value")
 
 
 def latest_table_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
     """``key, value``: the favorite table kept up to date from the log stream."""
     run = _run(spark, root, "favorite_log", "latest_table_upsert")
-    return run_latest_upsert(run).select("key", "value")
+    return run_table_upsert(run).read().filter(F.col("value").isNotNull()).select("key", "value")
 
 
 # --- balances --------------------------------------------------------------------
@@ -140,8 +150,7 @@ def resume_balance(spark: SparkSession, root: str) -> DataFrame:
 def balance_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
     """``name, amount, time``: the published balance table kept up to date from streaming movements."""
     run = _run(spark, root, "movements", "balance_upsert")
-    snapshot = balance_snapshot(read_topic(spark, root, "balance_log"))
-    return run_balance_upsert(run, snapshot, parts=3).select("name", "amount", "time")
+    return run_balance_upsert(run, read_topic(spark, root, "balance_log"), parts=3).read()
 
 
 def ingest_movements_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -151,6 +160,42 @@ def ingest_movements_stream(spark: SparkSession, root: str) -> DataFrame:
     return typed.select("seq", "name", "amount", "time")
 
 
+# --- live jobs ---------------------------------------------------------------------
+
+
+def live_named_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """``job, key, first_total, final_total``: the three jobs run live over two sessions.
+
+    The first session finds the records of the topics up to ``FIRST_SESSION_ENDS``. The
+    second continues the jobs, and the other records arrive while they run. A third
+    reads the results by name.
+    """
+    home = run_folder(spark, "live_jobs")
+    inputs = {"word_count": "text_lines", "color_count": "vote_lines", "account_balance": "movements"}
+    arrivals = {job: Replay(read_topic(spark, root, topic), f"{home}/arrivals/{topic}") for job, topic in inputs.items()}
+    early = F.col("ts") < F.lit(FIRST_SESSION_ENDS)
+
+    def session(arrive_before, arrive_after) -> None:
+        jobs = NamedJobs(spark.newSession(), home)
+        for replay in arrivals.values():
+            arrive_before(replay)
+        running = [jobs.start(job, read_topic_stream(jobs.spark, replay.pattern)) for job, replay in arrivals.items()]
+        try:
+            for replay in arrivals.values():
+                arrive_after(replay)
+            for query in running:
+                query.processAllAvailable()
+        finally:
+            for query in running:
+                query.stop()
+
+    session(lambda replay: replay.land(replay.table.filter(early)), lambda replay: None)
+    first = job_totals(NamedJobs(spark.newSession(), home)).withColumnRenamed("total", "first_total")
+    session(lambda replay: None, lambda replay: replay.land(replay.table.filter(~early)))
+    final = job_totals(NamedJobs(spark, home)).withColumnRenamed("total", "final_total")
+    return final.join(first, ["job", "key"], "left").select("job", "key", "first_total", "final_total")
+
+
 # --- raw records ------------------------------------------------------------------
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("movements", "text_lines", "vote_lines", "favorite_log", "balance_log")
+TABLES = ("movements", "text_lines", "vote_lines", "favorite_log", "balance_log", "partitioned_movements")
 
 
 def _norm(v):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
@@ -12,6 +13,8 @@ from recordflow.operators.fold import (
     BALANCE_INITIAL, BALANCE_ZERO, balance_combine, balance_step, fold_by_key,
 )
 from recordflow.plans import balances as bal
+from recordflow.sources.keyed_table import KeyedTable
+from recordflow.sources.topics import PARTITIONED_SCHEMA, arrival_ordered
 
 MOVES = [
     {"Name": "Ana", "amount": 100, "time": "2024-01-15T10:00:01.123"},
@@ -54,6 +57,17 @@ def test_balances_use_last_arrived_time(spark):
     }
 
 
+def test_last_arrived_of_several_partitions(spark):
+    """Equal times are told apart by partition, then offset; copies count once."""
+    t = [dt.datetime(2026, 3, 1, 12, 0, s) for s in range(3)]
+    sent = [  # made-up arrivals: partition, offset, ts, amount
+        (1, 7, t[1], 1), (0, 9, t[1], 10), (1, 6, t[1], 100), (5, 8, t[0], 1000), (1, 7, t[1], 1), (0, 3, t[0], 10000),
+    ]
+    rows = [(p, o, at, None, json.dumps({"Name": "Ana", "amount": a, "time": f"{p}/{o}"})) for p, o, at, a in sent]
+    raw = spark.createDataFrame(rows, PARTITIONED_SCHEMA)
+    assert as_dict(bal.balances(bal.strict_movements(arrival_ordered(raw)))) == {"Ana": (11111, "1/7")}
+
+
 def test_int32_wraps(spark):
     got = {r.name: r.amount for r in bal.balances_int32(bal.valid_movements(movements(spark, MOVES))).collect()}
     assert got == {"Ana": 120, "Bo": 24, "ana": 0, "Cy": -2147483648}
@@ -124,14 +138,17 @@ def test_published_records_round_trip(spark, tmp_path):
     assert first.key is None and list(json.loads(first.value)) == ["Name", "amount", "time"]
 
 
-def test_snapshot_and_merge(spark):
+def test_snapshot_and_merge(spark, tmp_path):
     log = spark.createDataFrame([
         (1, "Ana", '{"time": "t1", "amount": 10}'), (2, "Bo", '{"amount": 5, "time": "t2"}'),
         (3, "Bo", None), (4, "Cy", '{"amount": 7, "time": "t3"}'), (5, "Dee", '{"amount": "7", "time": "t4"}'),
     ], "seq bigint, key string, value string")
     snap = as_dict(bal.balance_snapshot(log))
     assert snap == {"Ana": (10, "t1"), "Cy": (7, "t3"), "Dee": (None, None)}
-    merged = as_dict(bal.merge_balances(bal.balance_snapshot(log), bal.valid_movements(movements(spark, MOVES))))
+    table = KeyedTable(spark, str(tmp_path / "balances"), "name string, amount bigint, time string")
+    bal.load_balances(table, log)
+    bal.merge_balances(table, bal.valid_movements(movements(spark, MOVES)))
+    merged = as_dict(table.read())
     assert merged["Ana"] == (130, "2024-01-15T09:00:05") and merged["Cy"][0] == 2147483655
     assert merged["Dee"] == (0, None)
 

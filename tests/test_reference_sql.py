@@ -5,12 +5,14 @@ from __future__ import annotations
 import pytest
 
 from recordflow.plans import balances, batch_jobs, tables, votes, words
+from recordflow.sources.topics import read_topic
 from recordflow.streaming import stream_jobs
 from tests.reference import assert_same
 
 BATCH = [
     (batch_jobs.movements_typed, balances.MOVEMENTS_TYPED_SQL),
     (batch_jobs.invalid_movements, balances.INVALID_MOVEMENTS_SQL),
+    (batch_jobs.account_balance, balances.PARTITIONED_BALANCES_SQL),
     (batch_jobs.account_balance_quarantined, balances.QUARANTINED_BALANCES_SQL),
     (batch_jobs.account_balance_int32, balances.INT32_BALANCES_SQL),
     (batch_jobs.balance_newest_time, balances.NEWEST_TIME_BALANCES_SQL),
@@ -25,6 +27,7 @@ BATCH = [
     (batch_jobs.json_extract, balances.BALANCE_VALUES_SQL),
     (batch_jobs.balance_log_snapshot, balances.BALANCE_SNAPSHOT_SQL),
     (batch_jobs.balance_merge, balances.MERGED_BALANCES_SQL),
+    (batch_jobs.topic_output_records, batch_jobs.TOPIC_OUTPUT_SQL),
     (batch_jobs.vote_rejects, votes.VOTE_REJECTS_SQL),
     (batch_jobs.vote_reject_reasons, votes.VOTE_REJECT_REASONS_SQL),
     (batch_jobs.invalid_movement_reasons, balances.INVALID_MOVEMENT_REASONS_SQL),
@@ -88,4 +91,4 @@ def test_streaming_job(spark, sf_small, job, sql):
 
 def test_strict_balance_fails_on_dirty_topic(spark, sf_small):
     with pytest.raises(Exception, match="invalid movement"):
-        batch_jobs.account_balance(spark, sf_small).collect()
+        balances.balances(balances.strict_movements(read_topic(spark, sf_small, "movements"))).collect()

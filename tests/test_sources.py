@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from recordflow.functions.codec import bytes_to_count, count_to_bytes
 from recordflow.sources.replay import Replay
-from recordflow.sources.sinks import batch_writer, read_batches
+from recordflow.sources.sinks import batch_writer, for_topic, read_batches, read_topics, write_to_topics
 from recordflow.sources.topics import kafka_records
 
 
@@ -17,8 +18,8 @@ def test_kafka_rows_become_records(spark):
     rows = [(0, 5, t, None, b"a,red"), (1, 2, t, b"k", b"\xff\xfeok"), (0, 6, t, b"", None)]
     raw = spark.createDataFrame(rows, "partition int, offset bigint, timestamp timestamp, key binary, value binary")
     got = sorted(kafka_records(raw).collect())
-    assert [(r.seq, r.key, r.value) for r in got] == [
-        (5, None, "a,red"), (6, "", None), ((1 << 40) + 2, "k", "��ok"),
+    assert [(tuple(r.seq), r.key, r.value) for r in got] == [
+        ((t, 0, 5), None, "a,red"), ((t, 0, 6), "", None), ((t, 1, 2), "k", "��ok"),
     ]
 
 
@@ -30,6 +31,14 @@ def test_count_bytes_round_trip(spark):
     assert [bytes(r.b) for r in back] == [v.to_bytes(8, "big", signed=True) for v in values]
 
 
+def test_records_go_to_the_topic_they_name(spark, tmp_path):
+    sent = [("a", "", "x"), ("b", None, "{}"), ("a", "k", "ü"), ("a", "k", "ü")]
+    for topic, key, value in sent:
+        write_to_topics(for_topic(spark.createDataFrame([(key, value)], "key string, value string"), topic), str(tmp_path))
+    got = Counter(tuple(r) for r in read_topics(spark, str(tmp_path)).collect())
+    assert got == Counter((t, None if k is None else k.encode(), v.encode()) for t, k, v in sent)
+
+
 def test_replayed_batch_is_written_once(spark, tmp_path):
     out = str(tmp_path / "sink")
     write = batch_writer(out)
