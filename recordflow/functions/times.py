@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 # Accepted shape of a local date-time text; the calendar is checked by the cast.
 LOCAL_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?\z"
 
+
 def parse_local_time(text: Column | str) -> Column:
     """``timestamp_ntz`` of an accepted time text, null for any other text."""
     t = text if isinstance(text, Column) else F.col(text)
@@ -29,3 +30,9 @@ def format_local_time(time: Column | str, digits: int = 3) -> Column:
     text = (time if isinstance(time, Column) else F.col(time)).cast("timestamp_ntz").cast("string")
     fraction = F.rpad(F.substring(text, 21, digits), digits, "0")
     return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."), fraction)
+
+
+def utc_date(time: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    t = time if isinstance(time, Column) else F.col(time)
+    return F.date_from_unix_date(F.floor(F.unix_seconds(t) / 86400).cast("int"))

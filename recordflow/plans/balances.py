@@ -108,6 +108,28 @@ def invalid_movement_reasons(records: DataFrame) -> DataFrame:
     )
 
 
+# Names of JSON types by how the type of a variant starts.
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+
+
+def movement_fields(records: DataFrame) -> DataFrame:
+    """``field, json_type, records, first_seen, last_seen``: which fields the records carry, and since when.
+
+    Every value that is exactly one standard JSON object counts, valid movement or
+    not. Only top-level fields do.
+    """
+    allow_repeated_names(records.sparkSession)
+    objects = distinct_records(records, "ts", "value").filter(json_object("value").isNotNull())
+    fields = objects.select("ts", F.explode(F.from_json("value", "map<string,variant>")).alias("field", "_held"))
+    held = F.schema_of_variant("_held")
+    kind = F.when(held.isNull(), F.lit("null"))
+    for start, name in JSON_TYPES.items():
+        kind = kind.when(held.startswith(start), F.lit(name))
+    return fields.groupBy("field", kind.otherwise(F.lit("number")).alias("json_type")).agg(
+        F.count(F.lit(1)).alias("records"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")
+    )
+
+
 def strict_movements(records: DataFrame) -> DataFrame:
     """Valid movements, raising an error when the input holds any invalid record.
 
@@ -212,12 +234,13 @@ def extract_balance_values(records: DataFrame) -> DataFrame:
     return with_balance_fields(recs).select("seq", "key", "valid", "amount", "time")
 
 
-def balance_snapshot(balance_log: DataFrame) -> DataFrame:
-    """``name, amount, time``: each account's latest published balance; deletes honoured."""
-    recs = distinct_records(balance_log, "key", "value").filter(F.col("key").isNotNull())
-    latest = recs.groupBy("key").agg(F.max_by("value", "seq").alias("value"))
+def balance_snapshot(balance_log: DataFrame, *columns: str) -> DataFrame:
+    """``name, amount, time``: each account's latest published balance; deletes honoured.
+    Further ``columns`` are those of the record that holds it."""
+    recs = distinct_records(balance_log, *columns, "key", "value").filter(F.col("key").isNotNull())
+    latest = recs.groupBy("key").agg(F.max_by(F.struct("value", *columns), "seq").alias("_latest")).select("key", "_latest.*")
     state = with_balance_state_fields(latest.filter(F.col("value").isNotNull()))
-    return state.select(F.col("key").alias("name"), "amount", "time")
+    return state.select(F.col("key").alias("name"), "amount", "time", *columns)
 
 
 def load_balances(table: KeyedTable, balance_log: DataFrame) -> None:
@@ -252,6 +275,17 @@ WITH v AS ({VALID_MOVEMENTS_SQL})
 SELECT name, CAST(sum(amount) AS BIGINT) AS amount, arg_max(time, seq) AS time FROM v GROUP BY name
 """
 
+MOVEMENT_FIELDS_SQL = f"""
+WITH {MOVEMENTS_CTE},
+k AS (SELECT DISTINCT seq, ts FROM movements),
+f AS (SELECT seq, jv, unnest(json_keys(jv)) AS field FROM t WHERE jv IS NOT NULL),
+y AS (SELECT seq, field, json_type(jv, '$."' || field || '"') AS held FROM f)
+SELECT field, CASE held WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object'
+                        WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
+       CAST(count(*) AS BIGINT) AS records, min(ts) AS first_seen, max(ts) AS last_seen
+FROM y JOIN k USING (seq) GROUP BY ALL
+"""
+
 INT32_BALANCES_SQL = f"""
 WITH v AS ({VALID_MOVEMENTS_SQL}),
 s AS (SELECT name, CAST(sum(amount) AS HUGEINT) AS total, arg_max(time, seq) AS time FROM v GROUP BY name)

@@ -26,7 +26,7 @@ from recordflow.operators.fold import (
     fold_by_key,
 )
 from recordflow.plans import balances as bal
-from recordflow.plans import tables, votes, words
+from recordflow.plans import names, statements, tables, votes, words
 from recordflow.sources.keyed_table import KeyedTable
 from recordflow.sources.sinks import for_topic, read_topics, save_table, write_to_topics
 from recordflow.sources.topics import distinct_records, read_partitioned_topic, read_topic
@@ -76,6 +76,16 @@ def tokenize_lines(spark: SparkSession, root: str) -> DataFrame:
     return words.line_tokens(_topic(spark, root, "text_lines"))
 
 
+def feed_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """How characteristic each word is of each text feed."""
+    return words.feed_keywords(_topic(spark, root, "text_lines"))
+
+
+def trending_words(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's ten most surprisingly frequent words."""
+    return words.trending_words(_topic(spark, root, "text_lines"))
+
+
 # --- record operators over the vote and favorite logs -----------------------
 
 
@@ -195,6 +205,17 @@ def per_record_changelog(spark: SparkSession, root: str) -> DataFrame:
     return votes.per_record_changelog(save_table(valid, f"{run_folder(spark, 'per_record_changelog')}/votes"))
 
 
+def favorite_standings_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Voters per current color at the end of every day."""
+    return votes.daily_standings(votes.color_votes(_topic(spark, root, "vote_lines"), columns=["ts"]))
+
+
+def votes_with_favorite(spark: SparkSession, root: str) -> DataFrame:
+    """Each valid vote with the favorite its voter had saved at that moment."""
+    valid = votes.color_votes(_topic(spark, root, "vote_lines"), columns=["ts"])
+    return votes.votes_with_favorite(valid, _topic(spark, root, "favorite_log"))
+
+
 # --- keyed tables -------------------------------------------------------------
 
 
@@ -203,6 +224,11 @@ def latest_table(spark: SparkSession, root: str) -> DataFrame:
     return tables.latest_table(_topic(spark, root, "favorite_log"))
 
 
+def favorite_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which favorite each user held from when until when."""
+    return tables.value_periods(_topic(spark, root, "favorite_log"))
+
+
 def favorite_color_counts(spark: SparkSession, root: str) -> DataFrame:
     """Keys per current value of the favorite log table."""
     return tables.value_counts(tables.latest_table(_topic(spark, root, "favorite_log")))
@@ -253,6 +279,16 @@ def invalid_movements(spark: SparkSession, root: str) -> DataFrame:
     return bal.invalid_movements(_topic(spark, root, "movements"))
 
 
+def movement_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields movement records carry, with which JSON types and since when."""
+    return bal.movement_fields(_topic(spark, root, "movements"))
+
+
+def similar_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts whose names differ only in case, outer spaces or a single typing error."""
+    return names.similar_names(bal.balances(_valid(spark, root)))
+
+
 def invalid_movement_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Invalid movement records counted per first failing rule."""
     return bal.invalid_movement_reasons(_topic(spark, root, "movements"))
@@ -329,6 +365,27 @@ def late_movements(spark: SparkSession, root: str) -> DataFrame:
     return bal.late_movements(_landed(spark, root, "late_movements"))
 
 
+def account_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Opening balance, deposits, withdrawals and closing balance per account and day."""
+    return statements.account_statement(bal.valid_movements(_topic(spark, root, "movements"), "ts"))
+
+
+def restated_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Daily closing balances as reported, and with late movements on the day they happened."""
+    return statements.restated_balances(bal.valid_movements(_topic(spark, root, "movements"), "ts"))
+
+
+def balance_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Published balances against the sums of the movements that had arrived by then."""
+    snapshot = bal.balance_snapshot(_topic(spark, root, "balance_log"), "ts")
+    return statements.reconcile_balances(snapshot, _landed(spark, root, "reconciliation", "ts"))
+
+
+def overdraft_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Every period in which an account's balance was below zero."""
+    return statements.overdraft_periods(_landed(spark, root, "overdrafts", "ts"))
+
+
 def movement_drop_name(spark: SparkSession, root: str) -> DataFrame:
     """Valid movements re-keyed by Name, with Name removed from the JSON."""
     return bal.drop_name(_topic(spark, root, "movements"))

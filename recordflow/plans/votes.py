@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.duckdb_fragments import VOTES_CTE
 from recordflow.functions.text import ALLOWED_COLORS, after_first, before_first, lowercase
+from recordflow.functions.times import utc_date
 from recordflow.operators.running import running_aggregate
-from recordflow.sources.sinks import count_records
+from recordflow.sources.sinks import count_records, staged
 from recordflow.sources.topics import distinct_records
 
 
@@ -35,21 +36,22 @@ def vote_test(key: Column, value: Column, allowed: Iterable[str] = ALLOWED_COLOR
     return F.coalesce(ok, F.lit(False))
 
 
-def clean_votes(records: DataFrame, allowed: Iterable[str] = ALLOWED_COLORS) -> DataFrame:
-    """``seq, voter, color`` for each valid vote among records with ``key`` and ``value``.
+def clean_votes(records: DataFrame, allowed: Iterable[str] = ALLOWED_COLORS, columns: Sequence[str] = ()) -> DataFrame:
+    """``seq, voter, color`` for each valid vote among records with ``key`` and ``value``,
+    and further ``columns`` of the records.
 
     Records are taken as given (no de-duplication), so streaming callers can
     de-duplicate their own way first.
     """
     low = lowercase("value")
     return records.filter(vote_test(F.col("key"), F.col("value"), allowed)).select(
-        "seq", before_first(low).alias("voter"), after_first(low).alias("color")
+        "seq", before_first(low).alias("voter"), after_first(low).alias("color"), *columns
     )
 
 
-def color_votes(records: DataFrame, allowed: Iterable[str] = ALLOWED_COLORS) -> DataFrame:
+def color_votes(records: DataFrame, allowed: Iterable[str] = ALLOWED_COLORS, columns: Sequence[str] = ()) -> DataFrame:
     """Valid votes of a raw vote topic, one per distinct ``seq``."""
-    return clean_votes(distinct_records(records, "key", "value"), allowed)
+    return clean_votes(distinct_records(records, *columns, "key", "value"), allowed, columns)
 
 
 def vote_rejects(records: DataFrame, allowed: Iterable[str] = ALLOWED_COLORS) -> DataFrame:
@@ -112,6 +114,60 @@ def current_favorite_count(votes: DataFrame) -> DataFrame:
     return color_count(latest_vote_per_voter(votes))
 
 
+def daily_standings(votes: DataFrame, colors: Sequence[str] = ALLOWED_COLORS) -> DataFrame:
+    """``day, color, voters``: how many voters currently preferred each color when each day ended.
+
+    ``votes`` has ``seq, ts, voter, color``. They are first reduced to each voter's last
+    vote of a day. A voter who moved since their last day counts one up for the new color
+    and one down for the old one, and only the sums of these moves per day and color are
+    added up over the calendar, which has no gaps.
+    """
+    last = votes.groupBy("voter", utc_date("ts").alias("day")).agg(F.max_by("color", "seq").alias("color"))
+    last = staged(last, "last-votes-of-days")
+    before = F.lag("color").over(Window.partitionBy("voter").orderBy("day"))
+    moved = last.withColumn("_before", before).filter(~F.col("color").eqNullSafe(F.col("_before")))
+    moves = moved.select(
+        "day",
+        F.inline(
+            F.array(
+                F.struct("color", F.lit(1).alias("n")), F.struct(F.col("_before").alias("color"), F.lit(-1).alias("n"))
+            )
+        ),
+    )
+    sums = moves.groupBy("day", "color").agg(F.sum("n").alias("n"))
+    calendar = (
+        last.agg(F.min("day").alias("first"), F.max("day").alias("last")).filter(F.col("first").isNotNull())
+        .select(F.explode(F.sequence("first", "last")).alias("day"))
+        .select("day", F.explode(F.array(*map(F.lit, colors))).alias("color"))
+    )
+    so_far = Window.partitionBy("color").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return calendar.join(sums, ["day", "color"], "left").select(
+        "day", "color", F.sum(F.coalesce("n", F.lit(0))).over(so_far).cast("bigint").alias("voters")
+    )
+
+
+def votes_with_favorite(votes: DataFrame, favorite_log: DataFrame, rows_per_block: int = 1 << 20) -> DataFrame:
+    """``seq, voter, color, favorite``: each vote with the favorite its voter had saved by then.
+
+    ``votes`` has ``seq, ts, voter, color``. Both sides form one timeline per voter, in
+    which a saved favorite comes before votes of the same moment; the latest favorite so
+    far is then a running maximum by ``seq``, so a voter with very many votes is no
+    burden for one task.
+    """
+    saved = distinct_records(favorite_log, "ts", "key", "value").filter(F.col("key").isNotNull())
+    moment = F.unix_micros("ts") * 2
+    timeline = saved.select(
+        F.col("key").alias("voter"), moment.alias("_moment"), F.struct("seq", "value").alias("_saved")
+    ).unionByName(
+        votes.select("voter", (moment + 1).alias("_moment"), "seq", "color"), allowMissingColumns=True
+    )
+    timeline = staged(timeline, "votes-and-favorites")
+    found = running_aggregate(
+        timeline, ["voter"], F.col("_saved"), "_latest", "max", order="_moment", rows_per_block=rows_per_block
+    )
+    return found.filter(F.col("color").isNotNull()).select("seq", "voter", "color", F.col("_latest.value").alias("favorite"))
+
+
 def per_record_changelog(
     votes: DataFrame, rows_per_block: int = 1 << 20, cuts: Sequence[float] | None = None
 ) -> DataFrame:
@@ -196,3 +252,25 @@ why AS (SELECT CASE WHEN key IS NOT NULL THEN 'keyed'
         FROM v)
 SELECT reason, CAST(count(*) AS BIGINT) AS n FROM why WHERE reason IS NOT NULL GROUP BY reason
 """
+
+# Valid votes with their time: ``t(seq, ts, voter, color)``.
+_TIMED_VOTES = f"""
+{VOTES_CTE},
+t AS (SELECT v.seq, s.ts, v.voter, v.color FROM v JOIN (SELECT DISTINCT seq, ts FROM vote_lines) s USING (seq) WHERE valid)
+"""
+
+DAILY_STANDINGS_SQL = f"""
+WITH {_TIMED_VOTES},
+days AS (SELECT CAST(unnest(generate_series(min(CAST(ts AS DATE)), max(CAST(ts AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day FROM t),
+cur AS (SELECT day, voter, arg_max(color, seq) AS color FROM days JOIN t ON CAST(ts AS DATE) <= day GROUP BY day, voter),
+held AS (SELECT day, color, count(*) AS n FROM cur GROUP BY day, color)
+SELECT day, color, CAST(COALESCE(n, 0) AS BIGINT) AS voters
+FROM days CROSS JOIN (SELECT unnest(['red', 'green', 'blue']) AS color) LEFT JOIN held USING (day, color)
+"""
+
+VOTES_WITH_FAVORITE_SQL = f"""
+WITH {_TIMED_VOTES}, f AS (SELECT DISTINCT seq, ts, key, value FROM favorite_log WHERE key IS NOT NULL),
+m AS (SELECT t.seq, max(f.seq) AS latest FROM t JOIN f ON f.key = t.voter AND f.ts <= t.ts GROUP BY t.seq)
+SELECT t.seq, t.voter, t.color, f.value AS favorite
+FROM t LEFT JOIN m USING (seq) LEFT JOIN f ON f.seq = m.latest
+"""

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.codec import count_to_bytes
-from recordflow.sources.workspace import list_folders, path_exists
+from recordflow.sources.workspace import list_folders, path_exists, run_folder
 
 
 def count_records(df: DataFrame, key: str, n: str = "n") -> DataFrame:
@@ -36,6 +36,11 @@ def save_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared scratch folder and read back, for steps that use it several times."""
+    return save_table(df, run_folder(df.sparkSession, name))
+
+
 def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function writing each micro-batch to ``path/batch_id=N``, idempotently."""
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from recordflow.sources.replay import Replay
 from recordflow.sources.topics import TOPICS, read_topic, read_topic_stream, topic_path
 from recordflow.sources.workspace import input_id, named_folder, run_folder
+from recordflow.streaming.cashflow import run_hourly_cashflow
 from recordflow.streaming.jobs import (
     StreamRun,
     balance_updates,
@@ -153,6 +154,12 @@ def balance_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
     return run_balance_upsert(run, read_topic(spark, root, "balance_log"), parts=3).read()
 
 
+def hourly_cashflow_stream(spark: SparkSession, root: str) -> DataFrame:
+    """``hour, movements, deposits, withdrawals``: each hour's cash flow, published once it was complete."""
+    run = _run(spark, root, "movements", "hourly_cashflow")
+    return run_hourly_cashflow(run)
+
+
 def ingest_movements_stream(spark: SparkSession, root: str) -> DataFrame:
     """``seq, name, amount, time``: the typed table landed from the movement stream."""
     run = _run(spark, root, "movements", "ingest_movements")

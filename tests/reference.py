@@ -15,6 +15,8 @@ def _norm(v):
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, float):
+        return float(f"{v:.10g}")  # logarithms may differ in the last digits
     if isinstance(v, list):
         return tuple(v)
     return v

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from recordflow.plans import balances, batch_jobs, tables, votes, words
+from recordflow.plans import balances, batch_jobs, statements, tables, votes, words
 from recordflow.sources.topics import read_topic
-from recordflow.streaming import stream_jobs
+from recordflow.streaming import cashflow, stream_jobs
 from tests.reference import assert_same
 
 BATCH = [
@@ -27,6 +27,16 @@ BATCH = [
     (batch_jobs.json_extract, balances.BALANCE_VALUES_SQL),
     (batch_jobs.balance_log_snapshot, balances.BALANCE_SNAPSHOT_SQL),
     (batch_jobs.balance_merge, balances.MERGED_BALANCES_SQL),
+    (batch_jobs.favorite_history, tables.VALUE_PERIODS_SQL),
+    (batch_jobs.favorite_standings_daily, votes.DAILY_STANDINGS_SQL),
+    (batch_jobs.votes_with_favorite, votes.VOTES_WITH_FAVORITE_SQL),
+    (batch_jobs.account_statement, statements.ACCOUNT_STATEMENT_SQL),
+    (batch_jobs.restated_balances, statements.RESTATED_BALANCES_SQL),
+    (batch_jobs.balance_reconciliation, statements.RECONCILIATION_SQL),
+    (batch_jobs.overdraft_periods, statements.OVERDRAFT_PERIODS_SQL),
+    (batch_jobs.feed_keywords, words.FEED_KEYWORDS_SQL),
+    (batch_jobs.trending_words, words.TRENDING_WORDS_SQL),
+    (batch_jobs.movement_fields, balances.MOVEMENT_FIELDS_SQL),
     (batch_jobs.topic_output_records, batch_jobs.TOPIC_OUTPUT_SQL),
     (batch_jobs.vote_rejects, votes.VOTE_REJECTS_SQL),
     (batch_jobs.vote_reject_reasons, votes.VOTE_REJECT_REASONS_SQL),
@@ -72,6 +82,7 @@ STREAMING = [
     (stream_jobs.account_balance_exactly_once, balances.EXACTLY_ONCE_BALANCES_SQL),
     (stream_jobs.resume_balance, balances.QUARANTINED_BALANCES_SQL),
     (stream_jobs.balance_upsert_stream, balances.MERGED_BALANCES_SQL),
+    (stream_jobs.hourly_cashflow_stream, cashflow.HOURLY_CASHFLOW_SQL),
     (stream_jobs.ingest_movements_stream, balances.INGESTED_MOVEMENTS_SQL),
     (stream_jobs.ingest_raw_records, stream_jobs.LANDED_RECORDS_SQL),
     (stream_jobs.write_records, stream_jobs.WRITTEN_FAVORITES_SQL),
