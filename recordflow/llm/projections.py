@@ -1,9 +1,14 @@
-"""Near-duplicate vectors by comparing all pairs.
+"""Near-duplicate vectors by sorted projection passes.
 
-Equal vectors are merged first. The distinct ones are dealt into blocks, and
-every pair of blocks is compared by one task, so that each link is found and
-counted exactly once, however many vectors there are and however dense they lie.
-The work grows with the square of the number of distinct vectors.
+A pass gives each vector a key, the concatenated signs of its products with random
+directions, and sorts by it. Similar vectors then lie close together. The order is cut
+into windows, and each vector is compared with all others of its window and of the
+windows beside it. Passes with other directions find what one order tears apart; they
+go on, a few at a time, until they find next to no new links.
+
+Equal vectors are merged first. Every vector knows its window in each pass, so a task
+can tell which pairs an earlier pass has compared, and each link counts once without
+any list of pairs.
 """
 
 from __future__ import annotations
@@ -13,16 +18,19 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.components import connected_components
 from recordflow.llm.staging import staged
 
-#: Blocks that vectors are dealt into at least, and the bytes of one block at most.
-LEAST_BLOCKS, BLOCK_BYTES = 8, 1 << 25
-#: Rows that are multiplied with as many others at once.
-TILE = 1_024
+#: Passes made before asking whether more are needed, and the share of new links at which they aren't.
+ROUND_PASSES, FEW_NEW_LINKS = 8, 0.001
+#: Signs per key.
+KEY_BITS = 60
+#: Vectors of a window, and windows that one task compares in a row.
+WINDOW, RUN_WINDOWS = 512, 16
 
 VECTOR_SCHEMA = "vec_id long, digest binary, vector binary"
 
@@ -72,65 +80,120 @@ def join_groups(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             group = group[group]
 
 
-def compare_blocks(matrix: np.ndarray, copies: np.ndarray, side: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Per row the copies it links with, and the first row that links lead to.
+def _sort_keys(distinct: DataFrame, passes: range, seed: int) -> DataFrame:
+    """pass, size, key and node: each vector's key in each of the passes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = 1 << np.arange(KEY_BITS, dtype=np.int64)[::-1]
+        for batch in batches:
+            nodes, vectors = batch.column("node").to_numpy(), batch.column("vector").to_pylist()
+            sizes = np.array([len(v) for v in vectors])
+            for size in np.unique(sizes).tolist():
+                rows = np.flatnonzero(sizes == size)
+                matrix = _matrix([vectors[r] for r in rows])
+                for number in passes:
+                    directions = np.random.default_rng([seed, number, size]).standard_normal((size // 8, KEY_BITS))
+                    keys = (matrix @ directions > 0) @ weights
+                    same = [np.full(len(rows), value, np.int64) for value in (number, size)]
+                    yield pa.RecordBatch.from_arrays(
+                        [*map(pa.array, (*same, keys, nodes[rows]))], names=["pass", "size", "key", "node"]
+                    )
+
+    return distinct.select("node", "vector").mapInArrow(run, "pass long, size long, key long, node long")
+
+
+def _windows(distinct: DataFrame, n: int, passes: range, seed: int) -> DataFrame:
+    """node and new_windows: the number of each vector's window in each of the passes."""
+    keys = staged(_sort_keys(distinct, passes, seed), "projection-keys")
+    # The ids rise with the order and start anew in each partition, so counts give exact places.
+    ordered = staged(
+        keys.orderBy("pass", "size", "key", "node").select("pass", "node", F.monotonically_increasing_id().alias("at")),
+        "projection-order",
+    ).withColumn("part", F.shiftright("at", 33))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ordered.groupBy("part").count()  # one row per partition
+    starts = parts.select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    place = F.col("start") + F.col("at").bitwiseAND(F.lit((1 << 33) - 1)) - (F.col("pass") - passes.start) * n
+    placed = ordered.join(starts, "part").select("node", "pass", F.floor(place / WINDOW).cast("int").alias("window"))
+    return placed.groupBy("node").agg(
+        F.array_sort(F.collect_list(F.struct("pass", "window")))["window"].alias("new_windows")
+    )
+
+
+def compare_windows(
+    matrix: np.ndarray, copies: np.ndarray, windows: np.ndarray, number: int, first: int, least: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per row the copies it newly links with, and the first row that these links lead to.
 
-    Rows of side 0 are compared with those of side 1, or with each other if
-    there is no side 1 at all.
+    ``windows`` has each row's window in every pass. Rows are compared within the windows
+    of pass ``number`` from ``first`` on, and with the window before.
     """
     links, group = np.zeros(len(matrix), np.int64), np.arange(len(matrix))
-    first, second = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-    alone = not len(second)
-    second = first if alone else second
-    for i in range(0, len(first), TILE):
-        rows = first[i : i + TILE]
-        for j in range(i if alone else 0, len(second), TILE):
-            columns = second[j : j + TILE]
-            near = matrix[rows] @ matrix[columns].T >= least
-            if alone and i == j:
-                near = np.triu(near, 1)
-            a, b = np.nonzero(near)
-            a, b = rows[a], columns[b]
-            if len(a):
-                np.add.at(links, a, copies[b])
-                np.add.at(links, b, copies[a])
-                group = join_groups(group, a, b)
+    own = windows[:, number]
+    for window in range(max(first, own.min()), own.max() + 1):
+        rows, earlier = np.flatnonzero(own == window), np.flatnonzero(own == window - 1)
+        near = matrix[rows] @ matrix[np.concatenate([rows, earlier])].T >= least
+        near[:, : len(rows)] = np.triu(near[:, : len(rows)], 1)
+        a, b = np.nonzero(near)
+        a, b = rows[a], np.concatenate([rows, earlier])[b]
+        for past in range(number):  # an earlier pass has compared those in the same or adjacent windows
+            new = np.abs(windows[a, past] - windows[b, past]) > 1
+            a, b = a[new], b[new]
+        np.add.at(links, a, copies[b])
+        np.add.at(links, b, copies[a])
+        group = join_groups(group, a, b)
     return links, group
 
 
-def _all_links(distinct: DataFrame, least: float) -> DataFrame:
-    """node, other and links: for each pair of blocks the linked nodes, one that they lead to, and their number of links."""
-    size = F.octet_length("vector")
-    blocks = distinct.groupBy(size.alias("_size")).agg(
-        F.greatest(F.lit(LEAST_BLOCKS), F.ceil(F.count("*") * F.first(size) / F.lit(BLOCK_BYTES))).cast("long").alias("_blocks")
-    )
-    own = F.pmod(F.xxhash64("node"), F.col("_blocks"))
-    # A block is side 0 of its pairs with later blocks and side 1 of those with earlier ones.
-    dealt = (
-        distinct.join(F.broadcast(blocks), size == F.col("_size"))
-        .withColumn("_own", own)
-        .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
-        .select(
-            "_size", F.least("_own", "_other").alias("_a"), F.greatest("_own", "_other").alias("_b"),
-            (F.col("_own") > F.col("_other")).alias("_side"), "node", "copies", "vector",
-        )
-    )
+def _new_links(placed: DataFrame, passes: range, least: float) -> DataFrame:
+    """node, other and links: what each run of windows finds that earlier passes have not."""
+    window = F.element_at("windows", F.col("pass") + 1)
+    run = F.floor(window / RUN_WINDOWS)
+    # The last window of a run is also compared with the first of the next.
+    runs = F.when(window % RUN_WINDOWS == RUN_WINDOWS - 1, F.array(run, run + 1)).otherwise(F.array(run))
+    dealt = placed.withColumn("pass", F.explode(F.array(*map(F.lit, passes)))).withColumn("run", F.explode(runs))
 
     def compare(rows: pa.Table) -> pa.Table:
+        number, first = rows["pass"][0].as_py(), rows["run"][0].as_py() * RUN_WINDOWS
+        sizes = np.array(pc.binary_length(rows["vector"]))
+        windows = np.array(rows["windows"].combine_chunks().flatten()).reshape(len(rows), -1)
         nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-        side = rows["_side"].to_numpy().astype(np.int64)
-        if rows["_a"][0] != rows["_b"][0] and side.min() == side.max():  # the other block is empty
-            return pa.table({name: np.empty(0, np.int64) for name in ("node", "other", "links")})
-        matrix = _matrix(rows["vector"].to_pylist())
-        links, group = compare_blocks(matrix, copies, side, least)
-        linked = np.flatnonzero(links)
-        return pa.table({"node": nodes[linked], "other": nodes[group[linked]], "links": links[linked]})
+        found = []
+        for size in np.unique(sizes):
+            same = np.flatnonzero(sizes == size)
+            matrix = _matrix(rows["vector"].take(pa.array(same)).to_pylist())
+            links, group = compare_windows(matrix, copies[same], windows[same], number, first, least)
+            linked = np.flatnonzero(links)
+            found.append((nodes[same][linked], nodes[same][group[linked]], links[linked]))
+        return pa.table(dict(zip(("node", "other", "links"), map(np.concatenate, zip(*found)))))
+
+    return dealt.groupBy("pass", "run").applyInArrow(compare, "node long, other long, links long")
+
+
+def _all_links(distinct: DataFrame, least: float, seed: int) -> DataFrame:
+    """node, other and links of all passes: linked nodes, one that they lead to, and their number of links."""
+    n = distinct.count()
+    placed, found, total, passes = distinct.withColumn("windows", F.array().cast("array<int>")), None, 0, range(0)
+    while True:
+        passes = range(passes.stop, passes.stop + ROUND_PASSES)
+        windows = _windows(distinct, n, passes, seed)
+        placed = staged(
+            placed.join(windows, "node").withColumn("windows", F.concat("windows", "new_windows")).drop("new_windows"),
+            "placed-vectors",
+        )
+        new = staged(_new_links(placed, passes, least), "vector-links")
+        found = new if found is None else found.unionByName(new)
+        links = new.agg(F.sum("links")).first()[0] or 0
+        total += links
+        # Two adjacent windows hold the whole table, or little was left to find.
+        if n <= 2 * WINDOW or links <= FEW_NEW_LINKS * total:
+            return found
 
-    return dealt.groupBy("_size", "_a", "_b").applyInArrow(compare, "node long, other long, links long")
 
+def near_duplicate_vectors(embeddings: DataFrame, *, least: float = 0.95, seed: int = 0) -> DataFrame:
+    """Links vectors of a cosine of ``least`` or more, computed in double precision.
 
-def near_duplicate_vectors(embeddings: DataFrame, *, least: float = 0.95) -> DataFrame:
-    """Links all vectors of a cosine of ``least`` or more, computed in double precision.
+    Equal vectors are always linked, others as far as some pass brings them together.
 
     ``embeddings`` has vec_id and embedding (an array of numbers). Returns, per
     row: vec_id; n_links, the other vectors linked directly; component_id, the
@@ -146,7 +209,7 @@ def near_duplicate_vectors(embeddings: DataFrame, *, least: float = 0.95) -> Dat
         .withColumn("node", F.monotonically_increasing_id()),
         "distinct-vectors",
     )
-    found = staged(_all_links(distinct, least), "vector-links")
+    found = staged(_all_links(distinct, least, seed), "vector-links")
     groups = connected_components(found.select("node", "other"))
     counts = found.groupBy("node").agg(F.sum("links").alias("_links"))
     grouped = staged(
