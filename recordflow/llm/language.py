@@ -33,18 +33,42 @@ INDEPENDENT, MOST_NGRAMS = 0.2, 500
 #: Most languages that a model tells apart: those with the most labelled texts.
 MOST_LANGUAGES = 200
 
-_UNSEEN = re.compile(r"(?is)<!--.*?-->|<(script|style|nav|template)\b.*?</\1\s*>|<[^>]*>")
+_HIDDEN = re.compile(r"(?i)<(script|style|nav|template)\b")
+_ENDS = {
+    "!--": re.compile("-->"), **{name: re.compile(rf"(?i)</{name}\s*>") for name in ("script", "style", "nav", "template")}
+}
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
 def visible_text(html: str | None) -> str:
-    """The text of a page without scripts, styles, menus, comments and tags."""
-    return unescape(_UNSEEN.sub(" ", html or ""))
+    """The text of a page without scripts, styles, menus, comments and tags.
+
+    Reads the page once from front to back: an end that is missing is looked for once only.
+    """
+    html = html or ""
+    seen, at, missing = [], 0, set()
+    while (start := html.find("<", at)) >= 0:
+        hidden = _HIDDEN.match(html, start)
+        what = "!--" if html.startswith("<!--", start) else hidden and hidden[1].lower()
+        end = None
+        if what and what not in missing:
+            found = _ENDS[what].search(html, start + 4)
+            end = found and found.end()
+            if end is None:
+                missing.add(what)
+        if end is None:
+            end = html.find(">", start) + 1
+            if not end:
+                break  # no further tag is closed, so the rest is text
+        seen += html[at:start], " "
+        at = end
+    seen.append(html[at:])
+    return unescape("".join(seen))
 
 
 def declared_language(html: Column) -> Column:
     """The two- or three-letter language code of a page's ``html`` tag, else null."""
-    code = F.regexp_extract(html, r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})\b", 1)
+    code = F.regexp_extract(html, r"(?i)<html\b[^<>]*?\blang\s*=\s*[\"']?([a-z]{2,3})\b", 1)
     return F.lower(F.nullif(code, F.lit("")))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import reduce
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,6 +49,11 @@ NOTICE_PHRASES = {
 }
 #: What introduces a license expression, in lower case.
 TAGS = ("spdx-license-identifier:", "license-expression:")
+#: Identifiers of licenses that have neither a digit nor a hyphen in them.
+PLAIN_IDENTIFIERS = {
+    "curl", "hpnd", "icu", "ijg", "isc", "json", "libtiff", "mit", "ncsa", "openssl", "postgresql", "proprietary",
+    "ruby", "tcl", "unlicense", "vim", "wtfpl", "zlib",
+}
 #: Families, by how an identifier starts, that allow any use with attribution at most.
 PERMISSIVE = (
     "mit", "apache", "bsd", "isc", "bsl", "unlicense", "public-domain", "cc0", "0bsd", "zlib", "python", "cc-by",
@@ -67,23 +72,30 @@ _TOKEN = re.compile(r"[()]|[^\s()]+")
 _BINDING = {"with": 3, "and": 2, "or": 1}
 
 
+def is_identifier(word: str) -> bool:
+    """Whether a word in lower case can name a license, and is no common word of a text."""
+    return word in PLAIN_IDENTIFIERS or re.fullmatch(r"[a-z0-9][a-z0-9.+]*(?:-[a-z0-9.+:]+)+|[a-z]*[0-9][a-z0-9.+]*", word) is not None
+
+
 def parse_expression(text: str) -> list[str] | None:
     """The longest license expression that ``text`` starts with, in postfix order.
 
     WITH binds closest, then AND, then OR; parentheses group. Operators are
     recognised in any case. Returns None where no expression starts.
     """
-    best, output, waiting = None, [], []
+    output, waiting = [], []
+    whole, pending = 0, []  # the longest expression so far: a part of the output, and operators left
     operand_next = True
     depth = 0
-    for token in _TOKEN.findall(text):
+    for found in _TOKEN.finditer(text):
+        token = found[0]
         word = token.lower()
         if operand_next:
             if token == "(":
                 waiting.append(token)
                 depth += 1
                 continue
-            if token == ")" or word in _BINDING:
+            if token == ")" or word in _BINDING or not (waiting[-1:] == ["with"] or is_identifier(word)):
                 break
             output.append(word)
             operand_next = False
@@ -102,8 +114,9 @@ def parse_expression(text: str) -> list[str] | None:
         else:
             break
         if not depth and not operand_next:
-            best = output + waiting[::-1]
-    return best
+            # Outside parentheses at most one operator of each kind is waiting.
+            whole, pending = len(output), waiting[::-1]
+    return output[:whole] + pending if whole else None
 
 
 def is_permissive(license_id: str) -> bool:
@@ -127,14 +140,10 @@ def allows_use(postfix: list[str]) -> bool:
 
 def licenses_of(postfix: list[str]) -> set[str]:
     """The licenses that an expression names, without operators and exceptions."""
-    stack: list[set[str]] = []
-    for token in postfix:
-        if token in _BINDING:
-            right, left = stack.pop(), stack.pop()
-            stack.append(left if token == "with" else left | right)
-        else:
-            stack.append({token})
-    return stack[0]
+    # An exception comes right before its WITH.
+    return {
+        word for word, after in pairwise([*postfix, ""]) if word not in _BINDING and after != "with"
+    }
 
 
 def _automaton(patterns: dict[str, object]):
@@ -177,12 +186,13 @@ class LicenseScanner:
                 base.add(label)
         expressions = []
         lowered = raw.translate(_LOWER).decode("utf-8", "surrogatepass")
-        for end, _ in self._tags.iter(lowered):
-            match = _EXPRESSION.match(lowered, end + 1)
+        tags = [(end + 1 - size, end + 1) for end, (size, _) in self._tags.iter(lowered)]
+        for (_, start), (stop, _) in pairwise([*tags, (len(lowered), 0)]):
+            match = _EXPRESSION.match(lowered, start, stop)
             postfix = parse_expression(match[1]) if match else None
             if postfix:
                 expressions.append(postfix)
-        labels = reduce(set.union, map(licenses_of, expressions), set(found))
+        labels = set(found).union(*map(licenses_of, expressions))
         score = 1 - (1 - TAG_SCORE) ** len(expressions) * (1 - PHRASE_SCORE) ** len(set(found))
         usable = None
         if labels:
