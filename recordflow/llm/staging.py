@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from recordflow.sources.workspace import run_folder
 
@@ -21,6 +24,13 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def beside_other_columns(docs: DataFrame, used: tuple[str, ...], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The columns of ``docs`` after ``work``, which sees all but those ``used`` under names that clash with none of its own."""
+    other = {name: f"_kept_{i}" for i, name in enumerate(docs.columns) if name not in used}
+    done = work(docs.withColumnsRenamed(other))
+    return done.select(*(F.col(other.get(name, name)).alias(name) for name in docs.columns))
+
+
 #: Texts handed to a Python worker at once.
 TEXTS_PER_BATCH = 1_000
 

@@ -24,17 +24,17 @@ TITLES_OF_WOMEN = ("Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Г-жа",
 _TITLE = rf"(?:{'|'.join((*TITLES_OF_WOMEN, *TITLES_OF_MEN))})\.? "
 _LETTER = r"[\p{L}\p{M}]"
 # An initial or a capitalized word; a possessive "'s" is no part of it.
-_NAME = rf"(?:(?:\p{{Lu}}\.)+|\p{{Lu}}{_LETTER}{{0,40}}+(?:['’-]{_LETTER}{{2,40}}+)*+)"
+_NAME = rf"(?:(?:\p{{Lu}}\.)+|\p{{Lu}}{_LETTER}*+(?:['’-]{_LETTER}{{2,}}+)*+)"
 _PARTICLES = r"(?:(?:von|van|der|den|de|del|della|di|da|dos|du|la|le|al|bin|ibn|zu|ter|ten) ){0,3}"
-# Without capitals nothing marks a name's end: three Han characters or two words are taken at most.
-_UNCASED = rf"\p{{IsHan}}{{1,3}}|(?!\p{{IsHan}})\p{{Lo}}{_LETTER}{{0,40}}+(?: \p{{Lo}}{_LETTER}{{0,40}}+)?"
+# Without capitals nothing marks a name's end: four Han characters or two words are taken at most.
+_UNCASED = rf"\p{{IsHan}}{{1,4}}|(?!\p{{IsHan}})\p{{Lo}}{_LETTER}*+(?: \p{{Lo}}{_LETTER}*+)?"
 _SECRET = r"(?i:password|passwd|secret|token|api[_ -]?key)[\"']? ?[=:] ?[\"']?"
 _IPV4 = r"(?:\d{1,3}\.){3}\d{1,3}"
 #: What counts as personal data, by kind. Bounded and possessive parts keep each search linear.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "secret": _SECRET + r"[^\s\"',;]{6,}",
-    "person": rf"\b{_TITLE}(?:{_NAME}(?: {_PARTICLES}{_NAME}){{0,6}}|{_PARTICLES}{_NAME}|{_UNCASED})",
+    "person": rf"\b{_TITLE}(?:{_NAME}(?: {_PARTICLES}{_NAME}){{0,40}}|{_PARTICLES}{_NAME}|{_UNCASED})",
     "ip": rf"(?<![\d.]){_IPV4}(?![\d.]*\d)",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
     r"|(?<!\d)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])",

@@ -31,12 +31,11 @@ def plain_ids(tokenizer: str, texts: list[str | None]) -> list[list[int]]:
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_str(tokenizer)
-    plain.encode_special_tokens = True
     return [e.ids + [tokens.END_ID] for e in plain.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 def test_encoder_equals_the_plain_tokenizer(tokenizer):
-    pieces = ["a", "the", " ", "  ", "\n", "\t", "'s", "'", ".", "1", "²", "é", " ", "\x1c", "漢", "🙂", ",", "_", ".\nA"]
+    pieces = ["a", "the", " ", "  ", "\n", "\t", "'s", "'", ".", "1", "²", "é", " ", "\x1c", "漢", "🙂", ",", "_", ".\nA", "<|endoftext|>"]
     dice = random.Random(3)
     texts = ["".join(dice.choices(pieces, k=dice.randint(0, 12))) for _ in range(3_000)] + [t for _, t, *_ in ODD]
     found = [np.frombuffer(ids, "<u4").tolist() for ids in tokens.TextEncoder(tokenizer).encode(texts)]
@@ -128,7 +127,8 @@ def test_license_expressions():
     assert parse("MIT OR Apache-2.0 AND GPL-3.0") == ["mit", "apache-2.0", "gpl-3.0", "and", "or"]
     assert allows(parse("GPL-2.0 or MIT")) and not allows(parse("GPL-2.0 and MIT"))
     assert not allows(parse("(MIT or GPL-2.0) and GPL-3.0 with Classpath-exception-2.0"))
-    assert parse("MIT and see below") == ["mit", "see", "and"]
+    assert parse("MIT and see below") == ["mit"] and parse("see the file") is None
+    assert parse("LicenseRef-Own or 0BSD") == ["licenseref-own", "0bsd", "or"]
     assert parse("MIT and (") == ["mit"] and parse("and") is None and parse("") is None
     assert licenses.licenses_of(parse("GPL-2.0 with X or MIT")) == {"gpl-2.0", "mit"}
 
@@ -244,6 +244,33 @@ def test_comparison_with_edits(spark):
     assert phrases.compare_with_edits(docs.limit(1)).first().near_next == 1
 
 
+def test_very_long_odd_texts_are_scanned_in_one_go():
+    """Made-up texts of 5 MB that would take hours if each mark were followed to the end."""
+    scan = licenses.LicenseScanner().scan
+    tag = "SPDX-License-Identifier: MIT and "
+    assert scan(tag * 150_000)[5] == "mit"
+    assert scan("SPDX-License-Identifier: MIT" + " or MIT" * 700_000)[5] == "mit"
+    for piece in ("<", "<!--", "<script>", "</script", "<nav "):
+        language.visible_text(piece * (5_000_000 // len(piece)))
+
+
+def test_visible_text():
+    page = "a<!-- <b> -->b<SCRIPT x>1 < 2</script >c<style>d</style><p>e &amp; f</p><!-- g <i>h</i> i < j"
+    assert language.visible_text(page).split() == ["a", "b", "c", "e", "&", "f", "h", "i", "<", "j"]
+
+
+def test_whole_names_and_addresses_are_replaced(spark):
+    long = "Abcde" + "fgh" * 20
+    texts = [
+        f"Mr {long} said", f"write to {'x' * 70}@example.com now", "Mr 欧阳小明, hello",
+        "Mrs Ana Bea Cleo Dora Ella Fina Gina Hedda Iris came",
+    ]
+    docs = spark.createDataFrame([(i, t, len(t), "") for i, t in enumerate(texts)], DOCS)
+    found = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "key").collect()}
+    left = [long[-10:], "xxxxx", "明", "Iris"]
+    assert not [i for i, part in enumerate(left) if part in found[i]]
+
+
 def test_host_and_markup_outweigh_an_empty_text(spark):
     words = {"en": "the house with that water", "de": "das haus mit dem wasser", "fr": "la maison avec cette eau"}
     labelled = spark.createDataFrame([(text, lang) for lang, text in words.items()] * 20 + [(None, None)], "text string, lang string")
