@@ -2,7 +2,8 @@
 
 Each stage reads what the one before it has written: toxic documents go, one
 document of each group of near copies stays, personal data is replaced, the
-sources are mixed to their target weights, and the texts are encoded and packed.
+sources are mixed to their target weights, and the texts are encoded and packed. A
+table without rows passes through all stages.
 """
 
 from __future__ import annotations
@@ -11,13 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm import jobs, mixing, packing, simhash, surrogates, tokens, toxicity
-from recordflow.llm.staging import staged
+from recordflow.llm.staging import beside_other_columns, staged
+
+#: The columns that stages know; others pass through all but the last.
+DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that a classifier fitted on the folder's labels finds toxic."""
+    """Drops documents that a classifier fitted on the folder's labels finds toxic.
+
+    A null text counts as empty. Repeated rows share their fate.
+    """
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return toxicity.score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
+    clean = lambda rows: toxicity.score_toxicity(rows, model).where("predicted = 0")
+    return beside_other_columns(docs, DOCUMENT, clean)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,17 +47,21 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def with_surrogates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replaces personal data in the texts."""
-    return surrogates.replace_personal_data(docs, jobs.surrogate_key(spark)).select(*docs.columns)
+    """Replaces personal data in the texts; a null text stays null."""
+    replaced = lambda rows: surrogates.replace_personal_data(rows, jobs.surrogate_key(spark))
+    return beside_other_columns(docs, DOCUMENT, replaced)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Takes documents of each source up to its target; one taken twice gives two rows."""
-    return mixing.mixed_documents(docs)
+    """Takes documents of each source up to its target; one taken twice gives two rows.
+
+    A null source is a source of its own.
+    """
+    return beside_other_columns(docs, DOCUMENT, mixing.mixed_documents)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The texts' ids in pieces, each with its place in a training sequence."""
+    """The texts' ids in pieces, each with its place in a training sequence; a null text has the end id only."""
     return packing.pack_documents(docs, tokens.read_tokenizer(), with_ids=True)
 
 
