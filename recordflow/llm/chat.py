@@ -2,9 +2,9 @@
 
 Each turn is written between marks, ``<|start|>role<|text|>text<|end|>``. The marks
 are tokens of their own, with the ids after the vocabulary's, so that no token
-holds both a mark and text. Whole conversations are encoded once, with the
-characters each token covers; the tokens of a learned turn are then found by binary
-search in those sorted positions.
+holds both a mark and text. Whole conversations are encoded once. The sizes of their
+tokens give the bytes at which each starts and ends, and the tokens of a learned turn
+are found by binary search in those sorted offsets.
 
 A text can't forge a mark: a backslash goes between ``<`` and ``|`` wherever they
 meet, with or without backslashes in between already, and is taken out on reading.
@@ -13,7 +13,6 @@ meet, with or without backslashes in between already, and is taken out on readin
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 from collections.abc import Iterator
 
@@ -22,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.llm.tokens import TextEncoder, shared_vocabulary
+
 START, TEXT, END = MARKS = "<|start|>", "<|text|>", "<|end|>"
 #: The role whose texts a model learns to write.
 LEARNED_ROLE = "assistant"
@@ -41,14 +42,15 @@ def unescape(text: str) -> str:
 
 
 def render(turns: list[tuple[str | None, str | None]]) -> tuple[str, list[tuple[int, int]]]:
-    """A conversation's text, and where the texts to learn start and end in it."""
+    """A conversation's text, and the bytes at which the texts to learn start and end in it."""
     parts, spans, at = [], [], 0
     for role, text in turns:
         head, body = f"{START}{escape(role or '')}{TEXT}", escape(text or "")
-        at += len(head)
+        at += len(head.encode())
+        size = len(body.encode())
         if role == LEARNED_ROLE:
-            spans.append((at, at + len(body)))
-        at += len(body) + len(END)
+            spans.append((at, at + size))
+        at += size + len(END)
         parts += head, body, END
     return "".join(parts), spans
 
@@ -63,24 +65,19 @@ class ChatEncoder:
     """A byte-level tokenizer with the marks as further tokens."""
 
     def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per Spark task
-        from tokenizers import AddedToken, Tokenizer, processors
-
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.add_special_tokens([AddedToken(mark, special=True, normalized=False) for mark in MARKS])
-        # Positions then count the space that starts a token.
-        self._tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)
+        known = shared_vocabulary(tokenizer_json, MARKS)
+        self._tokenizer, self._sizes = known.tokenizer, known.sizes
+        self._encoder = TextEncoder(tokenizer_json, None, MARKS)
 
     def encode(self, rendered: list[tuple[str, list[tuple[int, int]]]]) -> list[tuple[np.ndarray, np.ndarray]]:
         """The ids of each conversation, and for each id whether it is learned."""
         out = []
-        encodings = self._tokenizer.encode_batch([text for text, _ in rendered], add_special_tokens=False)
-        for encoding, (_, spans) in zip(encodings, rendered):
-            ids = np.array(encoding.ids, "<u4")
-            covered = np.array(encoding.offsets, np.int64).reshape(-1, 2)
+        for held, (_, spans) in zip(self._encoder.encode([text for text, _ in rendered]), rendered):
+            ids = np.frombuffer(held, "<u4")
+            ends = np.cumsum(self._sizes[ids])
             turns = np.array(spans, np.int64).reshape(-1, 2)
-            first = np.searchsorted(covered[:, 0], turns[:, 0], side="left")
-            after = np.searchsorted(covered[:, 1], turns[:, 1], side="right")
+            first = np.searchsorted(ends - self._sizes[ids], turns[:, 0], side="left")
+            after = np.searchsorted(ends, turns[:, 1], side="right")
             learned = np.zeros(len(ids) + 1, np.int8)
             np.add.at(learned, first, 1)
             np.add.at(learned, after, -1)

@@ -30,6 +30,8 @@ from recordflow.llm.tokens import END_ID, TextEncoder, vocabulary_size
 
 #: Ids after which a block is closed; a longer document has a block of its own.
 BLOCK_IDS = 1 << 18
+#: Values of doc_id sampled to deal documents evenly to tasks.
+ID_PRECISION = 10_000
 #: Bytes of text encoded at once, or one text.
 BATCH_BYTES = 1_000_000
 
@@ -82,28 +84,53 @@ def write_token_files(
 ) -> None:
     """Encodes ``docs`` (doc_id, text) and writes them to ``path`` in ascending doc_id order.
 
+    Texts are encoded where they are read; only their packed ids are put in order.
+
     A null text is an empty document. Rows that repeat a doc_id are documents
-    of their own, ordered by text; a null doc_id comes first. An empty table
+    of their own, ordered by their ids; a null doc_id comes first. An empty table
     gives files without blocks.
     """
     bits = bit_width(vocabulary_size(tokenizer_json))
     if end_id >= 1 << bits:
         raise ValueError(f"end id {end_id} needs more than {bits} bits")
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # At most one doc_id per part; the texts aren't read for this.
+    cuts = texts.agg(F.percentile_approx("doc_id", [n / parts for n in range(1, parts)] or [0.5], ID_PRECISION)).first()[0]
+    borders = np.unique(np.array(cuts or [], np.int64))[: parts - 1]
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(tokenizer_json, end_id)
+        for batch in text_batches(batches):
+            ids = [np.frombuffer(held, "<u4") for held in encoder.encode(batch.column("text").to_pylist())]
+            doc_ids = batch.column("doc_id")
+            lowest = int(borders[0]) - 1 if len(borders) else 0
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.searchsorted(borders, doc_ids.fill_null(lowest).to_numpy()), pa.int32()),
+                    doc_ids,
+                    pa.array([len(i) for i in ids], pa.int64()),
+                    pa.array([pack_ids(i, bits) for i in ids], pa.binary()),
+                ],
+                names=["part", "doc_id", "n_ids", "packed"],
+            )
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
-        held: list[tuple[int | None, bytes]] = []
+        held: list[tuple[int | None, int, bytes]] = []
         size = 0
 
         def block() -> pa.RecordBatch:
-            offsets = np.cumsum([0, *(len(ids) // 4 for _, ids in held)])
-            payload = pack_ids(np.frombuffer(b"".join(ids for _, ids in held), "<u4"), bits)
+            offsets = np.cumsum([0, *(n for _, n, _ in held)])
+            if bits % 8 == 0:
+                payload = b"".join(packed for _, _, packed in held)
+            else:
+                payload = pack_ids(np.concatenate([unpack_ids(packed, bits, 0, n) for _, n, packed in held]), bits)
             return pa.RecordBatch.from_arrays(
                 [
                     pa.array([part], pa.int32()),
                     pa.array([start], pa.int64()),
-                    pa.array([[doc for doc, _ in held]], pa.list_(pa.int64())),
+                    pa.array([[doc for doc, _, _ in held]], pa.list_(pa.int64())),
                     pa.array([offsets.tolist()], pa.list_(pa.int64())),
                     pa.array([bits], pa.int32()),
                     pa.array([payload], pa.binary()),
@@ -111,21 +138,20 @@ def write_token_files(
                 names=["part", "start", "doc_ids", "offsets", "bits", "payload"],
             )
 
-        for batch in text_batches(batches):
-            encoded = encoder.encode(batch.column("text").to_pylist())
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), encoded):
-                if held and size + len(ids) // 4 > block_ids:
+        for batch in batches:
+            for doc, n, packed in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "n_ids", "packed"))):
+                if held and size + n > block_ids:
                     yield block()
                     start, held, size = start + size, [], 0
-                held.append((doc, ids))
-                size += len(ids) // 4
+                held.append((doc, n, packed))
+                size += n
         if held:
             yield block()
 
     (
-        in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        texts.mapInArrow(encode, "part int, doc_id long, n_ids long, packed binary")
+        .repartitionById(parts, F.col("part"))
+        .sortWithinPartitions("doc_id", "packed")
         .mapInArrow(blocks, BLOCK_SCHEMA)
         .write.parquet(path)
     )

@@ -1,17 +1,20 @@
-"""Token ids of whole texts, with the encoding of repeated words cached per task."""
+"""Token ids of whole texts, with the encoding of repeated words cached per worker."""
 
 from __future__ import annotations
 
 import os
 import re
+import sys
+from collections.abc import Sequence
 from itertools import pairwise
+from types import SimpleNamespace
 
 import numpy as np
 
 #: Id that ends each document.
 END_ID = 2
-#: Words kept per task before the cache starts anew; bounds memory only.
-MAX_CACHED_WORDS = 500_000
+#: Words kept per worker before those learned last are dropped; bounds memory only.
+MAX_CACHED_WORDS = 1_000_000
 #: Words encoded in one call.
 WORDS_AT_ONCE = 5_000
 
@@ -40,40 +43,67 @@ def vocabulary_size(tokenizer_json: str) -> int:
     return Tokenizer.from_str(tokenizer_json).get_vocab_size(with_added_tokens=True)
 
 
+class Vocabulary:
+    """A byte-level BPE tokenizer, with the ids of the words it has met."""
+
+    def __init__(self, tokenizer_json: str, marks: Sequence[str] = ()):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per Spark task
+        from tokenizers import AddedToken, Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.add_special_tokens([AddedToken(mark, special=True, normalized=False) for mark in marks])
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words: dict[str, bytes] = {}  # after a space
+        self.inner: dict[str, bytes] = {}  # elsewhere
+        # This kind of vocabulary writes each byte as one character, and a space as a letter.
+        ids = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.sizes = np.zeros(max(ids.values()) + 1, np.int64)
+        self.sizes[list(ids.values())] = [len(token) for token in ids]
+        self.spaced = np.zeros(len(self.sizes), bool)
+        self.spaced[[i for token, i in ids.items() if token.startswith("\u0120")]] = True
+
+
+def shared_vocabulary(tokenizer_json: str, marks: Sequence[str] = ()) -> Vocabulary:
+    """The process's own vocabulary for a tokenizer, made when first asked for.
+
+    Spark gives a Python worker one task after another, and the functions of each can
+    come with new globals. What should outlive a task is therefore kept with the
+    process's modules.
+    """
+    kept = sys.modules.setdefault("recordflow_worker_state", SimpleNamespace(vocabularies={})).vocabularies
+    key = (tokenizer_json, tuple(marks))
+    if key not in kept:
+        kept[key] = Vocabulary(tokenizer_json, marks)
+    return kept[key]
+
+
 class TextEncoder:
     """Encodes whole texts to ids with a byte-level BPE tokenizer.
 
     Such a tokenizer always starts a new token at a single space between two
     words and encodes the pieces between independently, so each distinct word
-    is encoded once and then looked up. Special tokens' strings in a text are
-    ordinary text. A null text counts as empty.
+    is encoded once and then looked up. The strings of special tokens, which hold
+    no spaces, become those tokens; ``marks`` are further ones, with ids after the
+    vocabulary's. A null text counts as empty.
     """
 
-    def __init__(self, tokenizer_json: str, end_id: int | None = END_ID):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per Spark task
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
+    def __init__(self, tokenizer_json: str, end_id: int | None = END_ID, marks: Sequence[str] = ()):
+        known = shared_vocabulary(tokenizer_json, marks)
+        self._tokenizer, self._special, self._spaced = known.tokenizer, known.special, known.spaced
+        self._words, self._inner = known.words, known.inner
         self._end = b"" if end_id is None else np.array([end_id], dtype="<u4").tobytes()
-        self._words: dict[str, bytes] = {}  # after a space
-        self._inner: dict[str, bytes] = {}  # elsewhere
-        # Ids of the tokens that start with a space, which this kind of vocabulary writes as a letter.
-        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
-        self._spaced = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._spaced[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encodings]
 
-    def _learn(self, new: list[str]) -> None:
-        """Caches the ids of words as they are after a space."""
+    def _learn(self, new: list[str], with_special: bool) -> None:
+        """Caches the ids of words as they are after a space; some may hold special tokens."""
         simple, marked, odd = [], [], []
         for word in new:
             if word.isalpha():
                 simple.append(word)
-            elif _WITH_MARKS.fullmatch(word):
+            elif _WITH_MARKS.fullmatch(word) and not (with_special and any(token in word for token in self._special)):
                 marked.append((word, _LETTERS.split(word)[1:]))
             else:
                 odd.append(word)
@@ -105,14 +135,17 @@ class TextEncoder:
         for text in texts:
             text = text or ""
             split.append(_LONE_SPACE.split(text) if any(run in text for run in _RUNS) else text.split(" "))
-        if len(self._words) > MAX_CACHED_WORDS:
-            self._words.clear()
-            self._inner.clear()
+        for known in (self._words, self._inner):
+            if len(known) > MAX_CACHED_WORDS:
+                # The words learned first are the frequent ones.
+                for _ in range(MAX_CACHED_WORDS // 2):
+                    known.popitem()
         words = self._words
         new = set()
         for parts in split:
             new.update(parts[1:])
-        self._learn([word for word in new if word not in words])
+        with_special = any(token in text for text in texts if text for token in self._special)
+        self._learn([word for word in new if word not in words], with_special)
         starts = self._encode_each([parts[0] for parts in split])
         return [
             start + b"".join(map(words.__getitem__, parts[1:])) + self._end for start, parts in zip(starts, split)
