@@ -14,7 +14,7 @@ import numpy as np
 #: Id that ends each document.
 END_ID = 2
 #: Words kept per worker before those learned last are dropped; bounds memory only.
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 450_000
 #: Words encoded in one call.
 WORDS_AT_ONCE = 5_000
 

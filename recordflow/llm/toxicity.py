@@ -51,7 +51,10 @@ class NgramFeatures:
 
 
 def fit(features: list[np.ndarray], toxic: np.ndarray, seed: int = 7) -> tuple[np.ndarray, float]:
-    """Weights and intercept for texts with the given features; ``toxic`` is 0 or 1 each."""
+    """Weights and intercept for texts with the given features; ``toxic`` is 0 or 1 each.
+
+    Drops rare features from ``features`` itself.
+    """
     size = 1 << HASH_BITS
     counts = np.ones((2, size))
     for held, kind in zip(features, toxic):
@@ -60,7 +63,8 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, seed: int = 7) -> tuple[n
     ratio = np.log(totals[1] / totals[0])
     # What only a text or two holds says nothing about others.
     ratio[counts[0] + counts[1] < 5] = 0
-    features = [held[ratio[held] != 0] for held in features]
+    for i, held in enumerate(features):  # in place, so that each text's full features are freed at once
+        features[i] = held[ratio[held] != 0]
 
     weights, squares = np.zeros(size), np.full(size, 1e-8)
     intercept, intercept_squares = 0.0, 1e-8
