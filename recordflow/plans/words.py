@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.functions.codec import count_to_bytes
 from recordflow.functions.duckdb_fragments import lower_sql, tokens_sql
 from recordflow.functions.text import lowercase, tokens
 from recordflow.functions.times import utc_date
