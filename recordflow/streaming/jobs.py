@@ -16,10 +16,8 @@ vocabularies use the RocksDB state store provider.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from recordflow.functions.jsonfields import with_movement_fields
 from recordflow.functions.text import lowercase, tokens
@@ -72,58 +70,6 @@ def latest_value_updates(records: DataFrame) -> DataFrame:
     return keyed.groupBy("key").agg(F.max_by("value", "seq").alias("value"))
 
 
-def _favorite_moves(key, chunks, state):
-    """Per voter: move them from their previous current color to their latest one.
-
-    Emits ``(old, -1)`` and ``(new, +1)`` when the latest vote of the batch
-    changes the voter's current color, and ``(color, 0)`` for the other colors
-    the voter named in the batch, so that every voted color gets a total even
-    when its votes were overtaken within one micro-batch. State holds the
-    current color and its ``seq``.
-    """
-    # Chunks are read one at a time: only the latest vote and the colors named are kept.
-    last_seq, last_color, named = None, None, set()
-    for chunk in chunks:
-        if chunk.empty:
-            continue
-        top = chunk["seq"].idxmax()
-        if last_seq is None or int(chunk.at[top, "seq"]) > last_seq:
-            last_seq, last_color = int(chunk.at[top, "seq"]), chunk.at[top, "color"]
-        named.update(chunk["color"].unique().tolist())
-    if last_seq is None:
-        return
-    old_color, old_seq = state.get if state.exists else (None, None)
-    if old_seq is not None and last_seq <= old_seq:
-        return
-    state.update((last_color, last_seq))
-    moves = []
-    if old_color != last_color:
-        moves.append((last_color, 1))
-        if old_color is not None:
-            moves.append((old_color, -1))
-    touched = {color for color, _ in moves}
-    moves.extend((color, 0) for color in sorted(named) if color not in touched)
-    if moves:
-        yield pd.DataFrame(moves, columns=["color", "delta"])
-
-
-def current_favorite_updates(records: DataFrame) -> DataFrame:
-    """``color, n``: voters per current color, with retractions when a voter moves.
-
-    A vote applied twice leaves the voter where it was, so copies need no
-    de-duplication here. A color that loses its last voter is published as 0.
-    """
-    votes = clean_votes(records)
-    moves = votes.groupBy("voter").applyInPandasWithState(
-        _favorite_moves,
-        outputStructType="color string, delta int",
-        stateStructType="color string, seq bigint",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return moves.groupBy("color").agg(F.sum("delta").cast("bigint").alias("n"))
-
-
 # ---------------------------------------------------------------------------
 # Replayed runs
 
@@ -350,6 +296,9 @@ def count_words_in_state(spark: SparkSession, topic: str, home: str, name: str =
 
 BALANCE_TABLE = "name string, amount bigint, time string"
 FAVORITE_TABLE = "key string, value string, seq bigint"
+# Each voter's current color, the one before the last batch that named the voter, and that batch.
+VOTER_TABLE = "voter string, color string, seq bigint, was string, batch_id bigint"
+STANDINGS_TABLE = "color string, n bigint"
 
 
 def apply_movements(table: KeyedTable, batch: DataFrame, batch_id: int, writer: str, quarantine: str) -> None:
@@ -380,6 +329,41 @@ def apply_latest(table: KeyedTable, batch: DataFrame, batch_id: int, writer: str
     table.merge(latest, newest, writer, batch_id)
 
 
+def apply_votes(
+    voters: KeyedTable, standings: KeyedTable, batch: DataFrame, batch_id: int, writer: str, changelog: str
+) -> None:
+    """Move the voters of a micro-batch of :func:`clean_votes` to the colors they named last.
+
+    Adds one to a voter's new color and takes one from the old, then publishes the
+    totals of all colors named or left to ``changelog/batch_id=N``. The voters' table
+    tells what a batch changed, so a batch replayed from any point gives the same
+    totals once. A voter's votes are reduced before they are shuffled, however many they are.
+    """
+    batch.persist()
+    try:
+        latest = batch.groupBy("voter").agg(F.max_by("color", "seq").alias("color"), F.max("seq").alias("seq"))
+        newest = {
+            "color": "if(new.seq >= coalesce(old.seq, new.seq), new.color, old.color)",
+            "seq": "greatest(new.seq, old.seq)",
+            "was": "old.color",
+            "batch_id": "new.batch_id",
+        }
+        voters.merge(latest.withColumn("batch_id", F.lit(batch_id).cast("bigint")), newest, writer, batch_id)
+        moved = voters.read().filter((F.col("batch_id") == batch_id) & ~F.col("color").eqNullSafe(F.col("was")))
+        moves = (
+            moved.select("color", F.lit(1).alias("n"))
+            .unionByName(moved.filter("was is not null").select(F.col("was").alias("color"), F.lit(-1).alias("n")))
+            .unionByName(batch.select("color", F.lit(0).alias("n")))
+            .groupBy("color").agg(F.sum("n").alias("n"))
+        )
+        standings.merge(moves, {"n": "coalesce(old.n, 0) + new.n"}, writer, batch_id)
+        standings.read().join(moves.select("color"), "color", "left_semi").write.mode("overwrite").parquet(
+            f"{changelog}/batch_id={batch_id}"
+        )
+    finally:
+        batch.unpersist()
+
+
 def _run_batches(run: StreamRun, records_of, apply, name: str, parts: int) -> None:
     """Land the input part by part and hand each micro-batch of ``records_of(stream)`` to ``apply``."""
 
@@ -417,3 +401,18 @@ def run_table_upsert(run: StreamRun, parts: int = 3, name: str = "latest_upsert"
 def run_latest_changelog(run: StreamRun, parts: int = 3, name: str = "latest_changelog") -> DataFrame:
     """Publish a keyed log's changes as a changelog; each key's final update, null for a delete."""
     return final_values(run_changelog_job(run, latest_value_updates, name, parts=parts), ["key"])
+
+
+def run_favorite_standings(run: StreamRun, parts: int = 3, name: str = "current_favorite") -> DataFrame:
+    """Publish how many voters each color has now as votes arrive; returns the changelog.
+
+    A vote applied twice leaves the voter where it was, so copies need no
+    de-duplication here. A color that loses its last voter is published as 0.
+    """
+    voters = KeyedTable(run.spark, run.path("voters"), VOTER_TABLE)
+    standings = KeyedTable(run.spark, run.path("standings"), STANDINGS_TABLE, parts=1)
+    changelog = run.path("changelog")
+    _run_batches(
+        run, clean_votes, lambda batch, i: apply_votes(voters, standings, batch, i, name, changelog), name, parts
+    )
+    return read_batches(run.spark, changelog, STANDINGS_TABLE)

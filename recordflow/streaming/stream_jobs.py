@@ -24,12 +24,12 @@ from recordflow.streaming.jobs import (
     balance_updates,
     color_count_updates,
     count_words_in_state,
-    current_favorite_updates,
     final_values,
     run_append_copy,
     run_balance_upsert,
     run_changelog_job,
     run_exactly_once_balance,
+    run_favorite_standings,
     run_fan_out,
     run_latest_changelog,
     run_movement_ingest,
@@ -101,8 +101,7 @@ def color_fan_out_stream(spark: SparkSession, root: str) -> DataFrame:
 def current_favorite_count_stream(spark: SparkSession, root: str) -> DataFrame:
     """``color, n``: voters per current color from the retracting stream; 0 for a color left empty."""
     run = _run(spark, root, "vote_lines", "current_favorite_stream")
-    changelog = run_changelog_job(run, current_favorite_updates, "current_favorite", parts=3)
-    return final_values(changelog, ["color"]).select("color", "n")
+    return final_values(run_favorite_standings(run), ["color"]).select("color", "n")
 
 
 # --- keyed tables ---------------------------------------------------------------
