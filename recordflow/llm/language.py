@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import reduce
 from html import unescape
 
 import numpy as np
@@ -30,8 +29,8 @@ SMOOTHING = 20.0
 #: A text's n-grams overlap and repeat; they count as this share of as many independent ones,
 #: and never as more than MOST_NGRAMS.
 INDEPENDENT, MOST_NGRAMS = 0.2, 500
-#: Most languages that a model tells apart: those with the most labelled texts.
-MOST_LANGUAGES = 200
+#: Languages that a task counts before it passes its counts on, at 256 KB each.
+COUNTED_AT_ONCE = 64
 
 _HIDDEN = re.compile(r"(?i)<(script|style|nav|template)\b")
 _ENDS = {
@@ -96,60 +95,67 @@ def fit_languages(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and their log-likelihoods of each hashed n-gram, from all rows of (text, lang).
 
     Each task counts whole texts into one array per language, so what is
-    shuffled doesn't grow with the texts. Rows without a language are ignored.
+    shuffled doesn't grow with the texts. All languages take part, the one with
+    the most texts first; each adds 128 KB to what a task holds when it scores
+    texts. Rows without a language are ignored.
     """
 
+    def passed_on(sums: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for lang, counts in sums.items():
+            used = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(counts[used])], names=["lang", "bin", "n"]
+            )
+        sums.clear()
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
                 if lang not in sums:
+                    if len(sums) == COUNTED_AT_ONCE:
+                        yield from passed_on(sums)
                     sums[lang] = np.zeros(1 << HASH_BITS, np.int64)
                 sums[lang] += np.bincount(_ngrams(text), minlength=1 << HASH_BITS)
-        for lang, counts in sums.items():
-            used = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(counts[used])], names=["lang", "bin", "n"]
-            )
+        yield from passed_on(sums)
 
     marked = labelled.where("lang is not null").select("text", "lang")
-    names = [
-        row.lang
-        for row in marked.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES).collect()
-    ]
+    names = [row.lang for row in marked.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").collect()]
     counts = (
-        marked.where(F.col("lang").isin(names)).mapInArrow(count, "lang string, bin long, n long")
+        marked.mapInArrow(count, "lang string, bin long, n long")
         .groupBy("lang", "bin").agg(F.sum("n").alias("n"))
         .groupBy("lang").agg(F.array_agg(F.struct("bin", "n")).alias("counts"))
     )
+    logs = np.empty((1 << HASH_BITS, len(names)), np.float32)
     # One row per language, each with at most one entry per counter.
-    table = np.full((len(names), 1 << HASH_BITS), 0.5)
-    for row in counts.select("lang", "counts.bin", "counts.n").collect():
-        table[names.index(row.lang), row.bin] += row.n
-    return names, np.log(table / table.sum(axis=1, keepdims=True))
+    for row in counts.select("lang", "counts.bin", "counts.n").toLocalIterator():
+        seen = np.full(1 << HASH_BITS, 0.5)
+        seen[row.bin] += row.n
+        logs[:, names.index(row.lang)] = np.log(seen / seen.sum())
+    return names, logs
 
 
 def text_evidence(items: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
-    """Adds ``likelihoods``, a log-likelihood per language, in place of ``text`` and ``html``.
+    """Adds ``likelihoods``, the logarithm of each language's share, in place of ``text`` and ``html``.
 
     An item's text counts, else the visible text of its html. Without either,
     all languages are equally likely.
     """
     names, logs = model
-    table = np.ascontiguousarray(logs.T.astype(np.float32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for text, html in zip(batch.column("text").to_pylist(), batch.column("html").to_pylist()):
                 text = visible_text(html) if text is None else text
-                if not text.strip():
-                    found.append([0.0] * len(names))
-                    continue
-                grams = _ngrams(text)
-                sums = np.bincount(grams, minlength=len(table)) @ table
-                sums *= min(INDEPENDENT, MOST_NGRAMS / len(grams))
-                found.append((sums - sums.max(initial=-np.inf)).tolist())
+                sums = np.zeros(len(names))
+                if text.strip() and names:
+                    grams = _ngrams(text)
+                    counts = np.bincount(grams)
+                    used = np.flatnonzero(counts)
+                    sums = counts[used] @ logs[used] * min(INDEPENDENT, MOST_NGRAMS / len(grams))
+                    sums -= sums.max()
+                found.append((sums - np.log(np.exp(sums).sum())).tolist() if names else [])
             kept = batch.drop_columns(["text", "html"])
             yield pa.RecordBatch.from_arrays(
                 [*kept.columns, pa.array(found, pa.list_(pa.float64()))], names=[*kept.schema.names, "likelihoods"]
@@ -160,10 +166,16 @@ def text_evidence(items: DataFrame, model: tuple[list[str], np.ndarray]) -> Data
     return items.select(*kept.columns, "text", "html").mapInArrow(run, f"{schema}, likelihoods array<double>")
 
 
-def _shares(weights: Column) -> Column:
-    """Log-weights as shares that sum to one."""
-    raised = F.transform(weights, F.exp)
-    return F.transform(raised, lambda x: x / F.aggregate(raised, F.lit(0.0), lambda a, b: a + b))
+def _share_of_best(logs: Column) -> Column:
+    """The share of the largest of several weights, given their logarithms."""
+
+    def add(seen: Column, x: Column) -> Column:
+        best = F.greatest(seen["best"], x)
+        total = seen["total"] * F.exp(seen["best"] - best) + F.exp(x - best)
+        return F.struct(best.alias("best"), total.alias("total"))
+
+    start = F.struct(F.lit(-1e300).alias("best"), F.lit(0.0).alias("total"))
+    return F.aggregate(logs, start, add, lambda seen: 1 / seen["total"])
 
 
 def identify_languages(items: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
@@ -176,56 +188,52 @@ def identify_languages(items: DataFrame, model: tuple[list[str], np.ndarray]) ->
     is null.
     """
     names = model[0]
-    places = range(len(names))
-    evidence = staged(
-        text_evidence(items.withColumn("suffix", suffix_of(F.col("host"))), model).withColumn("_shares", _shares(F.col("likelihoods"))),
-        "language-evidence",
-    )
+    evidence = staged(text_evidence(items.withColumn("suffix", suffix_of(F.col("host"))), model), "language-evidence")
     if not names:
-        return evidence.drop("likelihoods", "_shares").withColumns(
+        return evidence.drop("likelihoods").withColumns(
             {"text_lang": F.lit(None).cast("string"), "lang": F.lit(None).cast("string"), "probability": F.lit(0.0)}
         )
-    language = F.array(*map(F.lit, names))
 
     def sums(*keys: str) -> DataFrame:
-        """Expected number of items per language, by the texts alone."""
-        return evidence.groupBy(*keys).agg(F.array(*(F.sum(F.col("_shares")[i]) for i in places)).alias("_n"))
+        """Expected number of items per language, by the texts alone, and of all languages."""
+        shares = evidence.select(*keys, F.posexplode("likelihoods").alias("_place", "_log"))
+        counts = shares.groupBy(*keys, "_place").agg(F.sum(F.exp("_log")).alias("_count"))
+        return counts.groupBy(*keys).agg(
+            F.sort_array(F.collect_list(F.struct("_place", "_count")))["_count"].alias("_n"), F.sum("_count").alias("_total")
+        )
 
-    def smoothed(counts: Column, around: Column) -> Column:
-        total = reduce(lambda a, b: a + b, (counts[i] for i in places))
-        return F.array(*((counts[i] + SMOOTHING * around[i]) / (total + SMOOTHING) for i in places))
+    def smoothed(around: Column) -> Column:
+        return F.zip_with("_n", around, lambda n, share: (n + SMOOTHING * share) / (F.col("_total") + SMOOTHING))
 
-    whole = evidence.agg(*(F.sum(F.col("_shares")[i]) for i in places)).first()
-    known = sum(x or 0.0 for x in whole) + len(names)
-    overall = F.array(*(F.lit(((x or 0.0) + 1) / known) for x in whole))
+    held = sums().first()
+    whole = np.array(held._n if held and held._n else [0.0] * len(names))
+    constant = lambda values: F.lit(values.tolist()).cast("array<double>")
+    overall = (whole + 1) / (whole.sum() + len(names))
 
     # From the whole table to suffixes to hosts; one row per host.
-    suffixes = sums("suffix").select(F.col("suffix").alias("_suffix"), smoothed(F.col("_n"), overall).alias("_around"))
+    suffixes = sums("suffix").select(F.col("suffix").alias("_suffix"), smoothed(constant(overall)).alias("_around"))
     hosts = staged(
         sums("suffix", "host").where("host is not null")
         .join(suffixes, F.col("suffix").eqNullSafe(F.col("_suffix")))
-        .select(F.col("host").alias("_host"), smoothed(F.col("_n"), F.col("_around")).alias("_prior")),
+        .select(F.col("host").alias("_host"), F.transform(smoothed(F.col("_around")), lambda x: F.log(x)).alias("_prior")),
         "host-languages",
     )
     # How often items of each language declare a given one.
+    says = F.zip_with("_n", constant(whole), lambda n, all_items: F.log((n + 0.01) / (all_items + 1)))
     declarations = staged(
-        sums("declared").where("declared is not null")
-        .select(F.col("declared").alias("_declared"), F.array(*(
-            (F.col("_n")[i] + 0.01) / F.lit((whole[i] or 0.0) + 1) for i in places
-        )).alias("_says")),
+        sums("declared").where("declared is not null").select(F.col("declared").alias("_declared"), says.alias("_says")),
         "declared-languages",
     )
-    even = F.array(*[F.lit(1.0)] * len(names))
-    prior, says = F.coalesce("_prior", overall), F.coalesce("_says", even)
-    fused = F.array(*(F.col("likelihoods")[i] + F.log(prior[i]) + F.log(says[i]) for i in places))
-    best = F.array_position("_posterior", F.array_max("_posterior")).cast("int")
+    add = lambda a, b: F.zip_with(a, b, lambda x, y: x + y)
+    prior = F.coalesce("_prior", constant(np.log(overall)))
+    fused = add(add(F.col("likelihoods"), prior), F.coalesce("_says", constant(np.zeros(len(names)))))
+    best = lambda logs: F.element_at(F.lit(names), F.array_position(logs, F.array_max(logs)).cast("int"))
     return (
         evidence.join(hosts, F.col("host") == F.col("_host"), "left")
         .join(declarations, F.col("declared") == F.col("_declared"), "left")
         .withColumn("_fused", fused)
-        .withColumn("_posterior", _shares(F.transform("_fused", lambda x: x - F.array_max("_fused"))))
-        .withColumn("text_lang", F.element_at(language, F.array_position("_shares", F.array_max("_shares")).cast("int")))
-        .withColumn("lang", F.element_at(language, best))
-        .withColumn("probability", F.array_max("_posterior"))
-        .drop("likelihoods", "_shares", "_host", "_prior", "_declared", "_says", "_fused", "_posterior")
+        .withColumn("text_lang", best(F.col("likelihoods")))
+        .withColumn("lang", best(F.col("_fused")))
+        .withColumn("probability", _share_of_best(F.col("_fused")))
+        .drop("likelihoods", "_host", "_prior", "_declared", "_says", "_fused")
     )

@@ -284,3 +284,43 @@ def test_host_and_markup_outweigh_an_empty_text(spark):
     assert language.visible_text("<style>p{}</style><p>a &amp; b</p><!-- c -->").split() == ["a", "&", "b"]
     url = spark.range(1).select(language.host_of(F.lit("https://me@WWW.X.org:80/en?a=b")).alias("h")).first().h
     assert url == "www.x.org"
+
+
+def test_three_hundred_languages_are_told_apart(spark):
+    """Made-up languages, each with ten words of its own."""
+    dice = random.Random(9)
+    words = [["".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(10)] for _ in range(300)]
+    text = lambda i: " ".join(dice.choices(words[i], k=20))
+    model = language.fit_languages(spark.createDataFrame([(text(i), f"l{i}") for i in range(300)] * 2, "text string, lang string"))
+    assert len(model[0]) == 300
+    rows = [(i, text(i), None, None, f"h{i % 7}.org") for i in range(300)]
+    items = spark.createDataFrame(rows, "id int, text string, html string, declared string, host string")
+    found = language.identify_languages(items, model).collect()
+    assert all(r.lang == r.text_lang == f"l{r.id}" for r in found) and len(found) == 300
+
+
+def test_language_evidence_equals_plain_sums(spark):
+    """Bayes' rule written out for each item, on made-up words."""
+    words = {"en": "the house with", "de": "das haus mit", "fr": "la maison avec"}
+    labelled = [(text, lang) for lang, text in words.items()] * 3
+    model = language.fit_languages(spark.createDataFrame(labelled, "text string, lang string"))
+    rows = [(i, " ".join(words[x] for x in pair), None, said, host) for i, (pair, said, host) in enumerate([
+        (("en", "de"), "en", "a.de"), (("de",), "de", "a.de"), (("fr", "de"), None, "b.de"), (("fr",), "fr", None), (("en",), "de", "c.com"),
+    ])]
+    schema = "id int, text string, html string, declared string, host string"
+    items = spark.createDataFrame(rows, schema)
+    logs = {r.id: np.array(r.likelihoods) for r in language.text_evidence(items, model).collect()}
+    shares = {i: np.exp(x) for i, x in logs.items()}
+    total = lambda keep: sum((shares[r[0]] for r in rows if keep(r)), np.zeros(3))
+    suffix = lambda host: host and host.rsplit(".", 1)[1]
+    smooth = lambda n, around: (n + language.SMOOTHING * around) / (n.sum() + language.SMOOTHING)
+    whole = total(lambda r: True)
+    overall = (whole + 1) / (whole.sum() + 3)
+    for r in language.identify_languages(items, model).collect():
+        _, _, _, said, host = rows[r.id]
+        around = smooth(total(lambda o: suffix(o[4]) == suffix(host)), overall)
+        weights = shares[r.id] * (overall if host is None else smooth(total(lambda o: o[4] == host), around))
+        if said:
+            weights = weights * (total(lambda o: o[3] == said) + 0.01) / (whole + 1)
+        assert r.lang == model[0][weights.argmax()] and r.probability == pytest.approx(weights.max() / weights.sum())
+    assert language.identify_languages(items.limit(0), model).count() == 0
