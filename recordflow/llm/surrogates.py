@@ -18,10 +18,41 @@ from pyspark.sql import functions as F
 
 from recordflow.llm.staging import staged
 
-TITLES_OF_MEN = ("Mr", "Herr", "Señor", "Monsieur", "Г-н", "Κύριος")
-TITLES_OF_WOMEN = ("Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Г-жа", "Κυρία")
-
-_TITLE = rf"(?:{'|'.join((*TITLES_OF_WOMEN, *TITLES_OF_MEN))})\.? "
+TITLES_OF_MEN = ("Mr", "Herr", "Herrn", "Señor", "Sr", "Monsieur", "Г-н", "Κύριος")
+TITLES_OF_WOMEN = ("Mrs", "Ms", "Miss", "Frau", "Señora", "Sra", "Srta", "Madame", "Mme", "Mlle", "Г-жа", "Κυρία")
+OTHER_TITLES = ("Dr", "Dra", "Doctor", "Prof", "Professor", "Professeur", "Profesor", "Profesora")
+
+# Common given names in English, German, French and Spanish that are no other words. One of them
+# before a capitalized word marks a person without a title.
+NAMES_OF_WOMEN = """
+    Alice Amelia Amy Andrea Angela Anna Anne Barbara Beatriz Birgit Brigitte Camille Carmen Carolina Catherine Charlotte
+    Chloé Christine Claudia Cristina Deborah Diana Elena Elisabeth Elizabeth Emily Emma Françoise Gabriele Hannah Heike
+    Helen Inès Isabel Isabella Jennifer Jessica Julia Julie Karen Karin Katharina Kimberly Laura Lena Linda Lisa Lucía Léa
+    Manon Margaret María Maria Marie Martina Mary Michelle Monika Nancy Nathalie Nicole Olivia Patricia Petra Rachel Raquel
+    Rebecca Renate Sabine Sandra Sarah Sofía Sophie Stephanie Susan Susanne Sylvie Teresa Ursula Valentina Valérie Yolanda
+""".split()
+NAMES_OF_MEN = """
+    Alejandro Alexander Andreas Andrew Anthony Antoine Antonio Benjamin Bernd Brian Carlos Charles Christian Christopher
+    Daniel David Diego Edward Eduardo Fernando Florian François George Guillaume Hans Heinz Henri James Javier Jean Johannes
+    John Jorge Joseph José Joshua Juan Jürgen Kenneth Kevin Klaus Laurent Louis Luis Lukas Manuel Martin Mathieu Matthew
+    Michael Michel Miguel Nicolas Olivier Pablo Patrick Paul Pedro Peter Philippe Pierre Rafael Richard Robert Ronald Sebastian
+    Sergio Stefan Steven Thomas Timothy Tobias Uwe William Wolfgang Xavier
+""".split()
+# Names that also begin sentences as other words: alone they count as names only within a sentence.
+ALSO_WORDS = """
+    Baker Banks Bauer Bell Berg Bishop Black Blanc Brown Bush Carpenter Cook Cruz Day Field Fields Fisher Flores Fox Glass Gold
+    Grant Gray Green Groß Hill Hope Jung Kaiser Kaufmann Klein Koch König Lang Leblanc Little Long May Meier Miller Moreau
+    Neumann Noir Page Park Parks Petit Price Read Rich Richter Rose Schneider Schwarz Short Stern Stone Summers Sommer Taylor
+    Weber Weiß West White Will Winter Wolf Wood Woods Young
+""".split()
+
+_OTHER_TITLE = rf"(?:(?:{'|'.join(OTHER_TITLES)})\.? )"
+_TITLE = rf"(?:(?:{'|'.join((*TITLES_OF_WOMEN, *TITLES_OF_MEN, *OTHER_TITLES))})\.? ){{1,4}}"
+_GIVEN = rf"(?=\p{{Lu}})(?:{'|'.join((*NAMES_OF_WOMEN, *NAMES_OF_MEN))})(?=[ -]\p{{L}})"
+_WOMAN = (
+    rf"^(?:{_OTHER_TITLE}*(?:{'|'.join(TITLES_OF_WOMEN)})\.? "
+    rf"|(?:{_OTHER_TITLE}+(?=\p{{Lu}})|(?=\p{{Lu}}\p{{L}}+[ -]))(?:{'|'.join(NAMES_OF_WOMEN)})(?!\p{{L}}))"
+)
 _LETTER = r"[\p{L}\p{M}]"
 # An initial or a capitalized word; a possessive "'s" is no part of it.
 _NAME = rf"(?:(?:\p{{Lu}}\.)+|\p{{Lu}}{_LETTER}*+(?:['’-]{_LETTER}{{2,}}+)*+)"
@@ -30,12 +61,17 @@ _PARTICLES = r"(?:(?:von|van|der|den|de|del|della|di|da|dos|du|la|le|al|bin|ibn|
 _UNCASED = rf"\p{{IsHan}}{{1,4}}|(?!\p{{IsHan}})\p{{Lo}}{_LETTER}*+(?: \p{{Lo}}{_LETTER}*+)?"
 _SECRET = r"(?i:password|passwd|secret|token|api[_ -]?key)[\"']? ?[=:] ?[\"']?"
 _IPV4 = r"(?:\d{1,3}\.){3}\d{1,3}"
+_HEX4 = "[0-9A-Fa-f]{1,4}"
+_IPV6 = (
+    rf"(?<![\w:.])(?=[A-Fa-f:]*\d)(?:(?:{_HEX4}:){{7}}{_HEX4}|(?:{_HEX4}:){{1,6}}(?::{_HEX4}){{1,6}})(?![\w:])"
+)
 #: What counts as personal data, by kind. Bounded and possessive parts keep each search linear.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "secret": _SECRET + r"[^\s\"',;]{6,}",
-    "person": rf"\b{_TITLE}(?:{_NAME}(?: {_PARTICLES}{_NAME}){{0,40}}|{_PARTICLES}{_NAME}|{_UNCASED})",
-    "ip": rf"(?<![\d.]){_IPV4}(?![\d.]*\d)",
+    "person": rf"\b{_TITLE}(?:{_NAME}(?: {_PARTICLES}{_NAME}){{0,40}}|{_PARTICLES}{_NAME}|{_UNCASED})"
+    rf"|\b{_GIVEN}(?:-{_NAME})?(?: {_PARTICLES}{_NAME}){{1,40}}",
+    "ip": rf"(?<![\d.]){_IPV4}(?![\d.]*\d)|{_IPV6}",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
     r"|(?<!\d)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
@@ -44,7 +80,7 @@ PATTERNS = {
 }
 _ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 # Texts without any of these hold no entity, which is faster to tell.
-_HINT = rf"[@\d]|{_SECRET}|{_TITLE}"
+_HINT = rf"[@\d]|{_SECRET}|{_TITLE}|\b{_GIVEN}"
 
 #: Sixteen letters for the hexadecimal digits of a hash, by script: at odd and at even places of a
 #: word, and the endings of women's and men's names.
@@ -67,17 +103,22 @@ def _kind(entity: Column) -> Column:
 
 
 def _names(people: Column) -> Column:
-    """The words of titled names by which a text may mention the same people again."""
+    """The words of people's names by which a text may mention them again."""
     words = F.flatten(F.transform(people, lambda found: F.split(F.regexp_replace(found, f"^{_TITLE}", ""), " ")))
     return F.array_distinct(F.filter(words, lambda word: word.rlike(r"^[\p{Lu}\p{Lo}][^.]+$")))
 
 
-def _with_mentions(names: Column) -> Column:
-    """The pattern of all entities and of ``names`` without a title; Han names need no gap around them."""
+def _with_mentions(text: Column, names: Column) -> Column:
+    """The pattern of all entities and of ``names`` on their own; Han names need no gap around them.
+
+    A name that is also a word, listed or used in the text without a capital, counts only
+    after a small letter or a comma: elsewhere the capital may just begin a sentence.
+    """
+    is_word = lambda name: name.isin(ALSO_WORDS) | (name.rlike(r"^\p{Lu}") & F.contains(text, F.concat(F.lit(" "), F.lower(name), F.lit(" "))))
     alone = F.transform(
         names,
         lambda name: F.when(name.rlike(r"^\p{IsHan}"), name).otherwise(
-            F.concat(F.lit(r"(?<![\p{L}\p{M}\p{N}])"), name, F.lit(r"(?![\p{L}\p{M}\p{N}])"))
+            F.concat(F.when(is_word(name), r"(?<=[\p{Ll},] )").otherwise(r"(?<![\p{L}\p{M}\p{N}])"), name, F.lit(r"(?![\p{L}\p{M}\p{N}])"))
         ),
     )
     return F.when(F.size(names) > 0, F.concat(F.lit(f"{_ANY}|"), F.array_join(alone, "|"))).otherwise(F.lit(_ANY))
@@ -125,6 +166,8 @@ def _surrogate(key: str, kind: Column, part: Column, woman: Column, attempt: Col
     octet = lambda i: (F.conv(F.substring(code, 2 * i + 1, 2), 16, 10).cast("int"))
     # Addresses from 240 on are reserved and belong to nobody.
     address = F.concat_ws(".", 240 + octet(0) % 15, octet(1), octet(2), octet(3))
+    # So is this block, which is set aside for examples.
+    longer_address = F.concat_ws(":", F.lit("2001:db8"), *(F.substring(code, 4 * i + 1, 4) for i in range(6)))
     local = F.when(kind == "email", F.substring_index(part, "@", 1)).otherwise(part)
     hexadecimal = (kind == "secret") & part.rlike("^[0-9a-f]+$")
 
@@ -156,7 +199,7 @@ def _surrogate(key: str, kind: Column, part: Column, woman: Column, attempt: Col
         ending = F.when(woman, of_women).otherwise(of_men)
         named = F.when(part.rlike(script + "$"), F.regexp_replace(shaped, F.lit(".$"), ending)).otherwise(named)
     return (
-        F.when(kind == "ip", address)
+        F.when(kind == "ip", F.when(part.contains(":"), longer_address).otherwise(address))
         .when(kind == "email", F.concat(shaped, F.lit("@example.com")))
         .when((kind == "person") & (F.length(part) > 2), named)
         .otherwise(shaped)
@@ -201,7 +244,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     All other columns stay; ``n_chars``, where there is one, is counted anew. A
     null text stays null, with nothing replaced. The parts of a person's name
     are replaced one by one, so a surname keeps its surrogate beside any first
-    name, also where the text mentions it again without a title. Only documents that hold entities are shuffled.
+    name, also where the text mentions it again on its own. People are found by a title or a common
+    given name before theirs. Only documents that hold entities are shuffled.
     """
     text = F.col("text")
     entities = F.when(text.rlike(_HINT), F.regexp_extract_all(text, F.lit(_ANY), F.lit(0)))
@@ -210,12 +254,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     docs = docs.select(*kept)
     clean = docs.where(~has_any).withColumn("n_replaced", F.lit(0))
 
-    titled = lambda titles: F.filter("_entities", lambda found: found.rlike(f"^(?:{'|'.join(titles)})\\.? "))
+    people = lambda start: F.filter("_entities", lambda found: found.rlike(start))
     marked = staged(
         docs.where(has_any)
         .withColumn("_entities", entities)
-        .withColumn("_women", _names(titled(TITLES_OF_WOMEN)))
-        .withColumn("_pattern", _with_mentions(_names(titled((*TITLES_OF_WOMEN, *TITLES_OF_MEN)))))
+        .withColumn("_women", _names(people(_WOMAN)))
+        .withColumn("_pattern", _with_mentions(text, _names(people(f"^(?:{_TITLE}|{_GIVEN})"))))
         .withColumn("_entities", F.regexp_extract_all(text, F.col("_pattern"), F.lit(0)))
         .withColumn("_around", F.split(text, F.col("_pattern"), -1))
         .drop("text", "_pattern")
@@ -227,7 +271,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         marked.select("_row", "_women", F.posexplode("_entities").alias("_place", "_found"))
         .withColumn("kind", _kind(F.col("_found")))
         .withColumn("_kept", _kept(kind, F.col("_found")))
-        .withColumn("woman", F.col("_kept").rlike(f"^(?:{'|'.join(TITLES_OF_WOMEN)})\\b") | ((F.col("_kept") == "") & F.array_contains("_women", F.col("_found"))))
+        .withColumn("woman", F.col("_found").rlike(_WOMAN) | ((F.col("_kept") == "") & F.array_contains("_women", F.col("_found"))))
         .select(
             "_row", "_place", "kind", "_kept", "woman",
             F.posexplode(F.when(kind == "person", F.split(body, " ")).otherwise(F.array(body))).alias("_number", "part"),

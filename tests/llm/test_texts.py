@@ -324,3 +324,53 @@ def test_language_evidence_equals_plain_sums(spark):
             weights = weights * (total(lambda o: o[3] == said) + 0.01) / (whole + 1)
         assert r.lang == model[0][weights.argmax()] and r.probability == pytest.approx(weights.max() / weights.sum())
     assert language.identify_languages(items.limit(0), model).count() == 0
+
+
+#: Made-up sentences; names of people stand in brackets.
+PEOPLE = """
+Yesterday [John Smith] met Dr. [Anna Klein] in London. Later [Smith] went home.
+Prof. [Miller] wrote to [Mary-Ann O'Neill] about the New York office.
+Mr. [Will Young] left. Young people will stay, and [Young] knows it.
+The Green Party and Black Friday have nothing to do with [Susan B. Parker].
+[Robert Green] sings. Green tea is served, says [Green] again.
+Herr Dr. [Stein] und Frau [Ursula von der Heide] wohnen in Bad Homburg.
+Gestern kam [Jürgen Brandt] nach Berlin. [Brandt] blieb bis Montag.
+Die Deutsche Bahn schreibt an Frau [Schulze] und [Klaus Weber] in Ulm.
+Le Petit Prince est un livre; Mme [Dubois] et [Pierre Lefèvre] le lisent.
+Hier [Camille Roux] a vu la Tour Eiffel avec Monsieur [Garnier].
+El Sr. [García] y la Sra. [Ortega] viven en Buenos Aires con [José Luis Romero].
+Ayer [Lucía Navarro] visitó San Sebastián. [Navarro] vuelve el lunes.
+The Bank of England, Red Cross and United Nations met on Monday Morning.
+Later [Thaddeus Quill] sent a letter to [Ottoline Marsh] from Oxford Street.
+"""
+
+
+def test_people_are_found_in_four_languages(spark):
+    import re
+
+    lines = PEOPLE.strip().split("\n")
+    docs = spark.createDataFrame([(i, re.sub(r"[\[\]]", "", line), 0, "") for i, line in enumerate(lines)], DOCS)
+    found = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "key").collect()}
+    hit = missed = wrong = 0
+    for i, line in enumerate(lines):
+        new = found[i].split(" ")
+        inside = False
+        for old, word in zip(line.split(" "), new, strict=True):
+            inside = inside or "[" in old
+            changed = re.sub(r"[\[\]]", "", old) != word
+            if inside and not re.fullmatch("von|der", old):
+                hit, missed = hit + changed, missed + (not changed)
+            else:
+                wrong += changed
+            inside = inside and "]" not in old
+    print(f"precision {hit / (hit + wrong):.3f}, recall {hit / (hit + missed):.3f}")
+    # Two rare given names without a title stay unknown.
+    assert wrong == 0 and missed == 4
+
+
+def test_long_addresses_of_machines_are_replaced(spark):
+    texts = ["from 2a02:8109:9c40:1b2c:0:0:0:1 on", "from 2A02:8109::1b2c, at 12:30:45", "std::vector, add::bad and a::b"]
+    docs = spark.createDataFrame([(i, t, 0, "") for i, t in enumerate(texts)], DOCS)
+    found = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "key").collect()}
+    assert found[0].startswith("from 2001:db8:") and found[0].endswith(" on") and "8109" not in found[0] + found[1]
+    assert found[1].endswith(", at 12:30:45") and found[2] == texts[2]
