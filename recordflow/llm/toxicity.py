@@ -1,13 +1,15 @@
 """Toxicity scores from a linear classifier over character n-grams.
 
-Each n-gram counts once per text, scaled by its naive Bayes log-count ratio:
-how much more often toxic texts hold it than others. A logistic regression over
-the scaled features then weighs them against each other.
+Each n-gram is scaled by its naive Bayes log-count ratio: how much more often toxic
+texts hold it than others. A logistic regression over the scaled counts then weighs
+them against each other. Each text's counts have the same length as a vector, so what
+matters is how dense the telling n-grams are, in short and long texts alike.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from recordflow.llm.staging import in_small_batches
+from recordflow.llm.staging import in_small_batches, staged
 
 #: Lengths of the character n-grams, in bytes of UTF-8.
 NGRAM_SIZES = (4, 5, 6)
@@ -23,49 +25,59 @@ NGRAM_SIZES = (4, 5, 6)
 HASH_BITS = 18
 #: Labelled texts of each class that the model is fitted on, at most.
 MOST_PER_CLASS = 3_000
+#: What all n-grams of a text add to the log-count ratios together; each feature begins with 1.
+TEXT_WEIGHT = 3_000
+#: Length of each text's vector of scaled counts.
+LENGTH = 25.0
 EPOCHS, BATCH, RATE, DECAY = 12, 64, 0.05, 1e-4
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
-class NgramFeatures:
-    """The distinct hashed n-grams of a text; keeps its scratch space between texts."""
+class ToxicityModel(NamedTuple):
+    """``ratios`` and ``weights`` have a number for each feature."""
 
-    def __init__(self) -> None:
-        self._last = np.zeros(1 << HASH_BITS, np.int64)
+    ratios: np.ndarray
+    weights: np.ndarray
+    intercept: float
 
-    def __call__(self, text: str | None) -> np.ndarray:
-        raw = f" {text or ''} ".encode("utf-8", "surrogatepass").translate(_LOWER)
-        codes = np.frombuffer(raw, np.uint8).astype(np.uint32)
-        found = []
-        grams = codes
-        for size in range(2, max(NGRAM_SIZES) + 1):
-            grams = grams[:-1] * np.uint32(0x01000193) + codes[size - 1 :]
-            if size in NGRAM_SIZES:
-                found.append((grams * np.uint32(0x9E3779B1)) >> np.uint32(32 - HASH_BITS))
-        bins = np.concatenate(found).astype(np.int64)
-        # Each feature stays at the place that wrote its slot last.
-        places = np.arange(len(bins))
-        self._last[bins] = places
-        return bins[self._last[bins] == places]
 
+def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed n-grams of a text in ascending order, and how often each occurs."""
+    raw = f" {text or ''} ".encode("utf-8", "surrogatepass").translate(_LOWER)
+    codes = np.frombuffer(raw, np.uint8).astype(np.uint32)
+    found = []
+    grams = codes
+    for size in range(2, max(NGRAM_SIZES) + 1):
+        grams = grams[:-1] * np.uint32(0x01000193) + codes[size - 1 :]
+        if size in NGRAM_SIZES:
+            found.append((grams * np.uint32(0x9E3779B1)) >> np.uint32(32 - HASH_BITS))
+    bins = np.sort(np.concatenate(found).view(np.int32))
+    starts = np.flatnonzero(np.concatenate([[True], bins[1:] != bins[:-1]])[: len(bins)])
+    return bins[starts], np.diff(starts, append=len(bins)).astype(np.int32)
 
-def fit(features: list[np.ndarray], toxic: np.ndarray, seed: int = 7) -> tuple[np.ndarray, float]:
-    """Weights and intercept for texts with the given features; ``toxic`` is 0 or 1 each.
 
-    Drops rare features from ``features`` itself.
+def scaled(counts: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """The counts of a text's features times their ratios, as a vector of the common length."""
+    values = counts * ratios
+    return values * np.float32(LENGTH / max(1e-9, float(values @ values) ** 0.5))
+
+
+def log_count_ratios(texts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """How much more often toxic texts hold each feature than others, as a logarithm.
+
+    ``texts`` counts the texts with each feature and ``shares`` sums up what part of each
+    text it is, in both with a row for each class. What only a text or two holds says
+    nothing about others and gets 0.
     """
-    size = 1 << HASH_BITS
-    counts = np.ones((2, size))
-    for held, kind in zip(features, toxic):
-        counts[kind, held] += 1
-    totals = [counts[kind] / (np.sum(toxic == kind) + 2.0) for kind in (0, 1)]
-    ratio = np.log(totals[1] / totals[0])
-    # What only a text or two holds says nothing about others.
-    ratio[counts[0] + counts[1] < 5] = 0
-    for i, held in enumerate(features):  # in place, so that each text's full features are freed at once
-        features[i] = held[ratio[held] != 0]
+    often = 1.0 + TEXT_WEIGHT * shares
+    often /= often.sum(axis=1, keepdims=True)
+    return np.where(texts.sum(axis=0) > 2, np.log(often[1] / often[0]), 0.0).astype(np.float32)
+
 
+def fit(features: list[np.ndarray], values: list[np.ndarray], toxic: np.ndarray, seed: int = 7) -> tuple[np.ndarray, float]:
+    """Weights and intercept for texts with the given features and values; ``toxic`` is 0 or 1 each."""
+    size = 1 << HASH_BITS
     weights, squares = np.zeros(size), np.full(size, 1e-8)
     intercept, intercept_squares = 0.0, 1e-8
     order = np.random.default_rng(seed)
@@ -73,21 +85,24 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, seed: int = 7) -> tuple[n
         shuffled = order.permutation(len(features))
         for at in range(0, len(shuffled), BATCH):
             rows = shuffled[at : at + BATCH]
-            held = [features[r] for r in rows]
-            sizes = np.array([len(h) for h in held])
-            flat = np.concatenate(held)
-            row = np.repeat(np.arange(len(rows)), sizes)
-            sums = np.bincount(row, weights[flat] * ratio[flat], minlength=len(rows)) + intercept
+            flat = np.concatenate([features[r] for r in rows])
+            value = np.concatenate([values[r] for r in rows])
+            row = np.repeat(np.arange(len(rows)), [len(features[r]) for r in rows])
+            sums = np.bincount(row, weights[flat] * value, minlength=len(rows)) + intercept
             error = 1 / (1 + np.exp(-np.clip(sums, -30, 30))) - toxic[rows]
-            slope = np.bincount(flat, error[row], minlength=size) * ratio / len(rows) + DECAY * weights
+            slope = np.bincount(flat, error[row] * value, minlength=size) / len(rows) + DECAY * weights
             squares += slope**2
             weights -= RATE * slope / np.sqrt(squares)
             intercept_squares += error.mean() ** 2
             intercept -= RATE * error.mean() / np.sqrt(intercept_squares)
-    return weights * ratio, intercept
+    return weights, intercept
+
 
+def _arrays(column: pa.Array, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(held.as_buffer(), kind) for held in column]
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, *, most_per_class: int = MOST_PER_CLASS) -> tuple[np.ndarray, float]:
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, *, most_per_class: int = MOST_PER_CLASS) -> ToxicityModel:
     """Fits the classifier on ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks.
 
     Takes at most ``most_per_class`` labelled documents of each class, chosen by
@@ -100,58 +115,95 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, most_per_class: int = MO
     chosen = [
         marked.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_per_class) for kind in (0, 1)
     ]
+    size = 1 << HASH_BITS
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        extract = NgramFeatures()
         for batch in batches:
-            held = [extract(text).astype(np.int32) for text in batch.column("text").to_pylist()]
+            held = [ngram_counts(text) for text in batch.column("text").to_pylist()]
+            binary = [pa.array([part.tobytes() for part in parts], pa.binary()) for parts in ([h[i] for h in held] for i in (0, 1))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("toxic"), pa.array([h.tobytes() for h in held], pa.binary())],
-                names=["doc_id", "toxic", "features"],
+                [batch.column("doc_id"), batch.column("toxic"), *binary], names=["doc_id", "toxic", "features", "counts"]
             )
 
-    def model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, toxic = [], []
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, billionths = np.zeros((2, size), np.int64), np.zeros((2, size), np.int64)
         for batch in batches:
-            held += [np.frombuffer(f, np.int32) for f in batch.column("features").to_pylist()]
-            toxic += batch.column("toxic").to_pylist()
-        if 0 < sum(toxic) < len(toxic):
-            weights, intercept = fit(held, np.array(toxic))
+            columns = batch.column("toxic").to_pylist(), _arrays(batch.column("features"), np.int32), _arrays(batch.column("counts"), np.int32)
+            for kind, found, counts in zip(*columns):
+                texts[kind, found] += 1
+                # Whole numbers add up to the same sum in any order.
+                billionths[kind, found] += counts * np.int64(10**9) // max(1, counts.sum(dtype=np.int64))
+        kind, found = np.nonzero(texts)
+        yield pa.RecordBatch.from_arrays(
+            [*map(pa.array, (kind, found, texts[kind, found], billionths[kind, found]))],
+            names=["toxic", "feature", "texts", "billionths"],
+        )
+
+    def telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, values = [], []
+            for found, counts in zip(_arrays(batch.column("features"), np.int32), _arrays(batch.column("counts"), np.int32)):
+                tells = ratios[found] != 0
+                kept.append(found[tells].tobytes())
+                values.append(scaled(counts[tells], ratios[found[tells]]).astype(np.float32).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([weights.astype(np.float32).tobytes()]), pa.array([float(intercept)]),
-                    pa.array([sum(toxic) / len(toxic)]),
-                ],
-                names=["weights", "intercept", "share"],
+                [*batch.columns[:2], pa.array(kept, pa.binary()), pa.array(values, pa.binary())],
+                names=["doc_id", "toxic", "features", "scaled"],
             )
 
-    # The sample is bounded, so it fits into a broadcast and one task.
+    def model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, values, toxic = [], [], []
+        for batch in batches:
+            held += _arrays(batch.column("features"), np.int32)
+            values += _arrays(batch.column("scaled"), np.float32)
+            toxic += batch.column("toxic").to_pylist()
+        weights, intercept = fit(held, values, np.array(toxic))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([weights.astype(np.float32).tobytes()]), pa.array([float(intercept)])], names=["weights", "intercept"]
+        )
+
+    # The sample is bounded, so it fits into a broadcast and, without its rare features, one task.
     sample = in_small_batches(docs).select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    known = staged(sample.mapInArrow(features, "doc_id long, toxic int, features binary, counts binary"), "toxicity-features")
+    texts = dict.fromkeys((0, 1), 0) | {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    odds = float(np.log((totals[1] + 0.5) / (totals[0] + 0.5)))
+    if not texts[0] or not texts[1]:
+        nothing = np.zeros(size, np.float32)
+        return ToxicityModel(nothing, nothing, odds)
+
+    # One row per class and feature, however many texts there are.
+    found = (
+        known.mapInArrow(sums, "toxic long, feature long, texts long, billionths long").groupBy("toxic", "feature")
+        .agg(F.sum("texts").alias("texts"), F.sum("billionths").alias("billionths")).toArrow()
+    )
+    seen = np.zeros((2, 2, size))
+    for row, name in enumerate(("texts", "billionths")):
+        seen[row, found["toxic"].to_numpy(), found["feature"].to_numpy()] = found[name].to_numpy()
+    ratios = log_count_ratios(seen[0], seen[1] / 10**9)
     fitted = (
-        sample.mapInArrow(features, "doc_id long, toxic int, features binary")
+        known.mapInArrow(telling, "doc_id long, toxic int, features binary, scaled binary")
         .repartition(1).sortWithinPartitions("doc_id", "toxic", "features")
-        .mapInArrow(model, "weights binary, intercept double, share double")
+        .mapInArrow(model, "weights binary, intercept double")
         .first()
     )
-    odds = np.log((totals[1] + 0.5) / (totals[0] + 0.5))
-    if fitted is None:
-        return np.zeros(1 << HASH_BITS, np.float32), float(odds)
-    correction = odds - np.log(fitted.share / (1 - fitted.share))
-    return np.frombuffer(fitted.weights, np.float32), fitted.intercept + float(correction)
+    correction = odds - float(np.log(texts[1] / texts[0]))
+    return ToxicityModel(ratios, np.frombuffer(fitted.weights, np.float32), fitted.intercept + correction)
 
 
-def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Adds ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on) to all columns of ``docs``.
 
     Reads whole texts only; a null text scores as an empty one.
     """
-    weights, intercept = model
+
+    def evidence(text: str | None) -> float:
+        found, counts = ngram_counts(text)
+        return float(scaled(counts, model.ratios[found]) @ model.weights[found])
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        extract = NgramFeatures()
         for batch in batches:
-            sums = np.array([weights[extract(text)].sum(dtype=np.float64) for text in batch.column("text").to_pylist()])
-            score = 1 / (1 + np.exp(-np.clip(sums + intercept, -30, 30)))
+            sums = np.array([evidence(text) for text in batch.column("text").to_pylist()])
+            score = 1 / (1 + np.exp(-np.clip(sums + model.intercept, -30, 30)))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(score, pa.float64()), pa.array((score >= 0.5).astype(np.int32))],
                 names=[*batch.schema.names, "score", "predicted"],

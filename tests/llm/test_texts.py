@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -220,6 +221,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.score_toxicity(docs, unlabelled).count() == 401
 
 
+@pytest.mark.parametrize("text", ["", "a", "Noon at noon at NOON, straße", "ab" * 500])
+def test_ngrams_are_counted_in_any_case(text):
+    raw = f" {text} ".encode()
+    raw = b"".join(bytes([b]).lower() for b in raw)
+    grams = Counter(raw[at : at + size] for size in toxicity.NGRAM_SIZES for at in range(len(raw) - size + 1))
+    found, counts = toxicity.ngram_counts(text)
+    assert sorted(counts.tolist()) == sorted(grams.values())
+    assert (np.diff(found) > 0).all()
+
+
 def test_phrases_inside_equal_passages_are_equal():
     dice = random.Random(1)
     passage = "".join(dice.choices("abcdefgh ", k=3_000))
