@@ -8,8 +8,9 @@ matters is how dense the telling n-grams are, in short and long texts alike.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ HASH_BITS = 18
 MOST_PER_CLASS = 3_000
 #: What all n-grams of a text add to the log-count ratios together; each feature begins with 1.
 TEXT_WEIGHT = 3_000
+#: Features with ratios closer to 0 are left out; that is about three quarters of them.
+LEAST_RATIO = 0.5
 #: Length of each text's vector of scaled counts.
 LENGTH = 25.0
 EPOCHS, BATCH, RATE, DECAY = 12, 64, 0.05, 1e-4
@@ -68,14 +71,15 @@ def log_count_ratios(texts: np.ndarray, shares: np.ndarray) -> np.ndarray:
 
     ``texts`` counts the texts with each feature and ``shares`` sums up what part of each
     text it is, in both with a row for each class. What only a text or two holds says
-    nothing about others and gets 0.
+    nothing about others and gets 0, as do features that both classes use about equally.
     """
     often = 1.0 + TEXT_WEIGHT * shares
     often /= often.sum(axis=1, keepdims=True)
-    return np.where(texts.sum(axis=0) > 2, np.log(often[1] / often[0]), 0.0).astype(np.float32)
+    ratios = np.log(often[1] / often[0])
+    return np.where((texts.sum(axis=0) > 2) & (np.abs(ratios) >= LEAST_RATIO), ratios, 0.0).astype(np.float32)
 
 
-def fit(features: list[np.ndarray], values: list[np.ndarray], toxic: np.ndarray, seed: int = 7) -> tuple[np.ndarray, float]:
+def fit(features: Sequence[np.ndarray], values: Sequence[np.ndarray], toxic: np.ndarray, seed: int = 7) -> tuple[np.ndarray, float]:
     """Weights and intercept for texts with the given features and values; ``toxic`` is 0 or 1 each."""
     size = 1 << HASH_BITS
     weights, squares = np.zeros(size), np.full(size, 1e-8)
@@ -152,17 +156,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, most_per_class: int = MO
             )
 
     def model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, values, toxic = [], [], []
+        texts = []
         for batch in batches:
-            held += _arrays(batch.column("features"), np.int32)
-            values += _arrays(batch.column("scaled"), np.float32)
-            toxic += batch.column("toxic").to_pylist()
+            known = (batch.column(name).to_pylist() for name in ("doc_id", "toxic"))
+            texts += zip(*known, _arrays(batch.column("features"), np.int32), _arrays(batch.column("scaled"), np.float32))
+        # Always in the same order, so that another run gives the same model.
+        texts.sort(key=lambda text: (*text[:2], crc32(text[2]), crc32(text[3])))
+        _, toxic, held, values = zip(*texts)
         weights, intercept = fit(held, values, np.array(toxic))
         yield pa.RecordBatch.from_arrays(
             [pa.array([weights.astype(np.float32).tobytes()]), pa.array([float(intercept)])], names=["weights", "intercept"]
         )
 
-    # The sample is bounded, so it fits into a broadcast and, without its rare features, one task.
+    # The sample is bounded, so it fits into a broadcast and, without the features that tell little, one task.
     sample = in_small_batches(docs).select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
     known = staged(sample.mapInArrow(features, "doc_id long, toxic int, features binary, counts binary"), "toxicity-features")
     texts = dict.fromkeys((0, 1), 0) | {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
@@ -182,7 +188,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, most_per_class: int = MO
     ratios = log_count_ratios(seen[0], seen[1] / 10**9)
     fitted = (
         known.mapInArrow(telling, "doc_id long, toxic int, features binary, scaled binary")
-        .repartition(1).sortWithinPartitions("doc_id", "toxic", "features")
+        .repartition(1)
         .mapInArrow(model, "weights binary, intercept double")
         .first()
     )
