@@ -24,6 +24,11 @@ _RUNS = ("  ", " \n", "\n ", *re.findall(r"[^\S \n]", "".join(map(chr, range(0x3
 # A word with punctuation or one line end inside, in runs of letters and what stands between them.
 _WITH_MARKS = re.compile(r"[^\W\d_]+(?:(?:[^\w\s']+\n?|\n)[^\W\d_]+)*(?:[^\w\s']+)?")
 _LETTERS = re.compile(r"([^\W\d_]+)")
+# Marks that end a word never share a token with it, so both are looked up apart. What no space
+# precedes then starts with GLUED, and LINE_END stands for the line end after a mark.
+GLUED, LINE_END = "\x01", "\x02"
+_MARK_AT_LINE_END = re.compile(r"([.,;:!?])\n(?<=[^\W\d_]..)(?=[^\W\d_])", re.DOTALL)
+_MARK_AT_WORD_END = re.compile(r"([.,;:!?])(?= \S|\Z)(?<=[^\W\d_].)")
 
 
 def default_tokenizer_path() -> str:
@@ -54,7 +59,7 @@ class Vocabulary:
         self.tokenizer.add_special_tokens([AddedToken(mark, special=True, normalized=False) for mark in marks])
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[str, bytes] = {}  # after a space
-        self.inner: dict[str, bytes] = {}  # elsewhere
+        self.inner: dict[str, bytes] = {}  # elsewhere, as parts of words
         # This kind of vocabulary writes each byte as one character, and a space as a letter.
         ids = self.tokenizer.get_vocab(with_added_tokens=True)
         self.sizes = np.zeros(max(ids.values()) + 1, np.int64)
@@ -99,15 +104,18 @@ class TextEncoder:
 
     def _learn(self, new: list[str], with_special: bool) -> None:
         """Caches the ids of words as they are after a space; some may hold special tokens."""
-        simple, marked, odd = [], [], []
+        simple, marked, odd, glued = [], [], [], []
         for word in new:
             if word.isalpha():
                 simple.append(word)
+            elif word[:1] in (GLUED, LINE_END) and word:
+                glued.append(word)
             elif _WITH_MARKS.fullmatch(word) and not (with_special and any(token in word for token in self._special)):
                 marked.append((word, _LETTERS.split(word)[1:]))
             else:
                 odd.append(word)
         self._words.update(zip(odd, self._encode_each([" " + word for word in odd])))
+        self._words.update(zip(glued, self._encode_each(["\n" if word == LINE_END else word[1:] for word in glued])))
         # Letters and marks never share a token, so marked words reuse the ids of their letters.
         simple = dict.fromkeys(simple)
         simple.update(dict.fromkeys(parts[0] for _, parts in marked if parts[0] not in self._words))
@@ -131,22 +139,30 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text and the end id, as little-endian unsigned 32-bit integers."""
-        split = []
+        starts, split, with_special = [], [], False
         for text in texts:
             text = text or ""
-            split.append(_LONE_SPACE.split(text) if any(run in text for run in _RUNS) else text.split(" "))
+            if GLUED in text or LINE_END in text:
+                # These have a meaning of their own here, so the text is encoded whole.
+                starts.append(text)
+                split.append([])
+                continue
+            if any(token in text for token in self._special):
+                with_special = True
+            else:
+                text = _MARK_AT_LINE_END.sub(rf" {GLUED}\1 {LINE_END} {GLUED}", text)
+                text = _MARK_AT_WORD_END.sub(rf" {GLUED}\1", text)
+            parts = _LONE_SPACE.split(text) if any(run in text for run in _RUNS) else text.split(" ")
+            starts.append(parts.pop(0))
+            split.append(parts)
         for known in (self._words, self._inner):
             if len(known) > MAX_CACHED_WORDS:
                 # The words learned first are the frequent ones.
                 for _ in range(MAX_CACHED_WORDS // 2):
                     known.popitem()
         words = self._words
-        new = set()
-        for parts in split:
-            new.update(parts[1:])
-        with_special = any(token in text for text in texts if text for token in self._special)
+        new = set().union(*split)
         self._learn([word for word in new if word not in words], with_special)
-        starts = self._encode_each([parts[0] for parts in split])
         return [
-            start + b"".join(map(words.__getitem__, parts[1:])) + self._end for start, parts in zip(starts, split)
+            start + b"".join(map(words.__getitem__, parts)) + self._end for start, parts in zip(self._encode_each(starts), split)
         ]

@@ -6,6 +6,7 @@ All texts, names and numbers here are made up for the tests.
 from __future__ import annotations
 
 import random
+import sys
 import zlib
 from collections import Counter
 
@@ -43,6 +44,15 @@ def test_encoder_equals_the_plain_tokenizer(tokenizer):
     assert found == plain_ids(tokenizer, texts)
 
 
+def test_marks_at_the_end_of_words_are_known_apart(tokenizer, monkeypatch):
+    monkeypatch.delitem(sys.modules, "recordflow_worker_state", raising=False)
+    encoder = tokens.TextEncoder(tokenizer)
+    texts = ["So, a word. Another word, a word.\nWord! a word", "a,  b.\n\nC. \x01, d \x02", "3, a., b\u00b2, </s>a, b.", "a.\nb", ","]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == plain_ids(tokenizer, texts)
+    encoder.encode(["x word"])
+    assert "word" in encoder._words and not {"word,", "word.", "word!"} & encoder._words.keys()
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 13, 16, 17, 24, 32])
 def test_packed_ids_come_back_from_any_place(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1_001, dtype=np.uint64).astype(np.uint32)
