@@ -33,16 +33,19 @@ def beside_other_columns(docs: DataFrame, used: tuple[str, ...], work: Callable[
 
 #: Texts handed to a Python worker at once.
 TEXTS_PER_BATCH = 1_000
+#: Bytes handed over at once, or one row; long texts and vectors reach this before the number of rows.
+BYTES_PER_BATCH = 8 << 20
 
 
 def in_small_batches(texts: DataFrame) -> DataFrame:
-    """``texts`` itself; its session now hands Python workers fewer rows at once.
+    """``texts`` itself; its session now hands Python workers fewer rows and bytes at once.
 
     Spark's default of 10,000 rows takes much memory where rows hold whole
-    documents. The setting stays, since it takes effect when a query runs.
+    documents. The settings stay, since they take effect when a query runs.
     """
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     conf = texts.sparkSession.conf
     if not 0 < int(conf.get(name)) <= TEXTS_PER_BATCH:
         conf.set(name, str(TEXTS_PER_BATCH))
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BYTES_PER_BATCH))
     return texts

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from recordflow.llm.staging import in_small_batches, staged
+from recordflow.llm.token_files import text_batches
 
 #: Lengths of the character n-grams, in bytes of UTF-8.
 NGRAM_SIZES = (4, 5, 6)
@@ -122,7 +123,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, most_per_class: int = MO
     size = 1 << HASH_BITS
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # The n-grams of a text take many times its size.
+        for batch in text_batches(batches):
             held = [ngram_counts(text) for text in batch.column("text").to_pylist()]
             binary = [pa.array([part.tobytes() for part in parts], pa.binary()) for parts in ([h[i] for h in held] for i in (0, 1))]
             yield pa.RecordBatch.from_arrays(

@@ -11,10 +11,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from recordflow.llm import language, licenses, packing, phrases, surrogates, token_files, tokens, toxicity
+from recordflow.llm.staging import in_small_batches
 from recordflow.sources.workspace import run_folder
 
 DOCS = "doc_id long, text string, length int, score string"
@@ -231,6 +233,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.score_toxicity(docs, unlabelled).count() == 401
 
 
+def test_wide_rows_reach_python_a_few_at_a_time(spark):
+    wide = spark.range(60, numPartitions=1).select(F.repeat(F.lit("x"), 1_000_000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], names=["n"])
+
+    found = [row.n for row in in_small_batches(wide).mapInArrow(sizes, "n long").collect()]
+    assert sum(found) == 60 and max(found) <= 10
+
+
 @pytest.mark.parametrize("text", ["", "a", "Noon at noon at NOON, straße", "ab" * 500])
 def test_ngrams_are_counted_in_any_case(text):
     raw = f" {text} ".encode()
