@@ -25,8 +25,15 @@ RANKED_TOGETHER = 1_000_000
 #: Fewest groups per length, so that one frequent length is spread over many tasks.
 LEAST_GROUPS = 256
 
-PLAN_SCHEMA = (
-    "length int, first_rank long, end_rank long, first_sequence long, per_sequence int, place int"
+PLAN_SCHEMA = pa.schema(
+    {
+        "length": pa.int32(),
+        "first_rank": pa.int64(),
+        "end_rank": pa.int64(),
+        "first_sequence": pa.int64(),
+        "per_sequence": pa.int32(),
+        "place": pa.int32(),
+    }
 )
 
 
@@ -142,8 +149,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     counts = {row.length: row.n for row in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     if any(not 0 < length <= capacity for length in counts):
         raise ValueError(f"piece lengths must lie between 1 and {capacity}")
-    # Bounded by the capacity, not by the number of pieces.
-    plan = F.broadcast(spark.createDataFrame(plan_packing(counts, capacity), PLAN_SCHEMA))
+    # Bounded by the capacity, not by the number of pieces. As Arrow columns it needs no further Python workers.
+    runs = list(zip(*plan_packing(counts, capacity))) or [[]] * len(PLAN_SCHEMA)
+    plan = F.broadcast(spark.createDataFrame(pa.table(runs, schema=PLAN_SCHEMA)))
 
     groups = max(LEAST_GROUPS, sum(counts.values()) // RANKED_TOGETHER)
     grouped = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))

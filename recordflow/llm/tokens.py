@@ -82,6 +82,12 @@ def shared_vocabulary(tokenizer_json: str, marks: Sequence[str] = ()) -> Vocabul
     return kept[key]
 
 
+def forget_vocabularies() -> None:
+    """Frees the process's vocabularies and their words, for steps that encode nothing; later encoders begin anew."""
+    if kept := sys.modules.get("recordflow_worker_state"):
+        kept.vocabularies.clear()
+
+
 class TextEncoder:
     """Encodes whole texts to ids with a byte-level BPE tokenizer.
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from recordflow.llm.staging import in_small_batches, staged
 from recordflow.llm.token_files import text_batches
+from recordflow.llm.tokens import forget_vocabularies
 
 #: Lengths of the character n-grams, in bytes of UTF-8.
 NGRAM_SIZES = (4, 5, 6)
@@ -107,6 +108,13 @@ def _arrays(column: pa.Array, kind: type) -> list[np.ndarray]:
     return [np.frombuffer(held.as_buffer(), kind) for held in column]
 
 
+def _few_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small slices, without the memory that encoders hold in this process."""
+    forget_vocabularies()
+    pa.default_memory_pool().release_unused()
+    yield from text_batches(batches)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, most_per_class: int = MOST_PER_CLASS) -> ToxicityModel:
     """Fits the classifier on ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks.
 
@@ -122,20 +130,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, most_per_class: int = MO
     ]
     size = 1 << HASH_BITS
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The n-grams of a text take many times its size.
-        for batch in text_batches(batches):
-            held = [ngram_counts(text) for text in batch.column("text").to_pylist()]
-            binary = [pa.array([part.tobytes() for part in parts], pa.binary()) for parts in ([h[i] for h in held] for i in (0, 1))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("toxic"), *binary], names=["doc_id", "toxic", "features", "counts"]
-            )
-
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, billionths = np.zeros((2, size), np.int64), np.zeros((2, size), np.int64)
-        for batch in batches:
-            columns = batch.column("toxic").to_pylist(), _arrays(batch.column("features"), np.int32), _arrays(batch.column("counts"), np.int32)
-            for kind, found, counts in zip(*columns):
+        for batch in _few_texts(batches):
+            for kind, text in zip(batch.column("toxic").to_pylist(), batch.column("text").to_pylist()):
+                found, counts = ngram_counts(text)
                 texts[kind, found] += 1
                 # Whole numbers add up to the same sum in any order.
                 billionths[kind, found] += counts * np.int64(10**9) // max(1, counts.sum(dtype=np.int64))
@@ -146,14 +145,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, most_per_class: int = MO
         )
 
     def telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_texts(batches):
             kept, values = [], []
-            for found, counts in zip(_arrays(batch.column("features"), np.int32), _arrays(batch.column("counts"), np.int32)):
+            for found, counts in map(ngram_counts, batch.column("text").to_pylist()):
                 tells = ratios[found] != 0
                 kept.append(found[tells].tobytes())
                 values.append(scaled(counts[tells], ratios[found[tells]]).astype(np.float32).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array(kept, pa.binary()), pa.array(values, pa.binary())],
+                [batch.column("doc_id"), batch.column("toxic"), pa.array(kept, pa.binary()), pa.array(values, pa.binary())],
                 names=["doc_id", "toxic", "features", "scaled"],
             )
 
@@ -172,7 +171,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, most_per_class: int = MO
 
     # The sample is bounded, so it fits into a broadcast and, without the features that tell little, one task.
     sample = in_small_batches(docs).select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    known = staged(sample.mapInArrow(features, "doc_id long, toxic int, features binary, counts binary"), "toxicity-features")
+    # Its texts are kept and their n-grams counted twice, since those take many times the memory.
+    known = staged(sample, "toxicity-sample")
     texts = dict.fromkeys((0, 1), 0) | {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     odds = float(np.log((totals[1] + 0.5) / (totals[0] + 0.5)))
     if not texts[0] or not texts[1]:
@@ -209,7 +209,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         return float(scaled(counts, model.ratios[found]) @ model.weights[found])
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_texts(batches):
             sums = np.array([evidence(text) for text in batch.column("text").to_pylist()])
             score = 1 / (1 + np.exp(-np.clip(sums + model.intercept, -30, 30)))
             yield pa.RecordBatch.from_arrays(

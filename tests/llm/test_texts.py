@@ -233,6 +233,27 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.score_toxicity(docs, unlabelled).count() == 401
 
 
+def test_toxicity_fit_writes_no_more_than_its_texts(spark, tmp_path, monkeypatch):
+    dice = random.Random(6)
+    texts = ["".join(dice.choices("abcdefghijklmnop", k=5_000)) for _ in range(40)]
+    docs = spark.createDataFrame([(i, text, 0, "") for i, text in enumerate(texts)], DOCS)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    monkeypatch.setattr("recordflow.llm.staging.run_folder", lambda spark, name: f"{tmp_path}/{name}")
+    toxicity.fit_toxicity(docs, labels)
+    written = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet") if path.is_file())
+    assert 0 < written < 2 * sum(map(len, texts))
+
+
+def test_scoring_toxicity_frees_what_encoders_keep(tokenizer, monkeypatch):
+    monkeypatch.delitem(sys.modules, "recordflow_worker_state", raising=False)
+    tokens.TextEncoder(tokenizer).encode(["some words to keep"])
+    kept = sys.modules["recordflow_worker_state"].vocabularies
+    assert kept
+    batch = pa.RecordBatch.from_pydict({"text": ["one", None]})
+    assert [part.num_rows for part in toxicity._few_texts(iter([batch]))] == [2] and not kept
+    assert tokens.TextEncoder(tokenizer).encode(["some words"]) and kept
+
+
 def test_wide_rows_reach_python_a_few_at_a_time(spark):
     wide = spark.range(60, numPartitions=1).select(F.repeat(F.lit("x"), 1_000_000).alias("text"))
 
