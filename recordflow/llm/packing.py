@@ -119,7 +119,7 @@ def token_pieces(
         encoder = TextEncoder(tokenizer_json, end_id)
         for batch in text_batches(batches):
             rows = []
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
                 total = len(ids) // 4
                 end = total - (total - 1) // capacity * capacity
                 start = piece = 0

@@ -102,7 +102,7 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(tokenizer_json, end_id)
         for batch in text_batches(batches):
-            ids = [np.frombuffer(held, "<u4") for held in encoder.encode(batch.column("text").to_pylist())]
+            ids = [np.frombuffer(held, "<u4") for held in encoder.encode(batch.column("text"))]
             doc_ids = batch.column("doc_id")
             lowest = int(borders[0]) - 1 if len(borders) else 0
             yield pa.RecordBatch.from_arrays(

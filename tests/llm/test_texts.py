@@ -55,6 +55,28 @@ def test_marks_at_the_end_of_words_are_known_apart(tokenizer, monkeypatch):
     assert "word" in encoder._words and not {"word,", "word.", "word!"} & encoder._words.keys()
 
 
+def test_only_the_pieces_between_sure_token_starts_are_kept(tokenizer, monkeypatch):
+    monkeypatch.delitem(sys.modules, "recordflow_worker_state", raising=False)
+    encoder = tokens.TextEncoder(tokenizer)
+    texts = ["Caf\u00e9, a word;\n\nA word:a word2  word", "A word", "x" * 100]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == plain_ids(tokenizer, texts)
+    assert encoder._words.keys() == {"", "a", "word"}
+    assert encoder._inner.keys() == {"Caf\u00e9", ",", ";", "\n", "A", ":", "a", "2"}
+
+
+@pytest.mark.parametrize("marks", [["<|start|>", "<|end|>"], ["[\u00e9]", "end,x"]])
+def test_special_tokens_are_never_cut(tokenizer, marks):
+    from tokenizers import AddedToken, Tokenizer
+
+    plain = Tokenizer.from_str(tokenizer)
+    plain.add_special_tokens([AddedToken(mark, special=True, normalized=False) for mark in marks])
+    pieces = [*marks, *" \n\t',.<|>[]1a", "end", "\u00e9", "\u00a0", "\u2003", "\u00d7", "\u201d", "\u0416", "\u6f22", "  "]
+    dice = random.Random(5)
+    texts = ["".join(dice.choices(pieces, k=dice.randint(0, 12))) for _ in range(5_000)]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in tokens.TextEncoder(tokenizer, None, marks).encode(texts)]
+    assert found == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 13, 16, 17, 24, 32])
 def test_packed_ids_come_back_from_any_place(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1_001, dtype=np.uint64).astype(np.uint32)
